@@ -13,13 +13,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def order_range(df: DataFrame, order: str) -> tuple[int, int]:
+    """(min, max) of the ordering column: two scalars that fix the block width."""
+    lo, hi = df.agg(F.min(order), F.max(order)).first()
+    return int(lo or 0), int(hi or 0)
+
+
 def exclusive_running_sums(df: DataFrame, key: str, order: str, values: dict[str, str],
-                           blocks: int = 256) -> DataFrame:
+                           blocks: int = 256, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over earlier rows of the same
-    ``key`` in ``order`` (strictly before; ``order`` must be unique within a key)."""
-    # Two scalars (the order range) decide the block width; nothing else reaches the driver.
-    lo, hi = df.agg(F.min(order), F.max(order)).first()
-    lo = lo or 0
+    ``key`` in ``order`` (strictly before; ``order`` must be unique within a key).
+    ``bounds`` is the (min, max) of ``order`` when the caller already knows it."""
+    lo, hi = bounds if bounds is not None else order_range(df, order)
     width = max(1, -(-((hi or 0) - lo + 1) // blocks))
     with_block = df.withColumn("_block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     totals = with_block.groupBy(key, "_block").agg(

@@ -63,3 +63,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the checkpoint root."""
     return f"{checkpoint_root(spark)}/brickyard/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` as Parquet below the checkpoint root and read it back.
+
+    Cuts the lineage of iterative jobs in one pass (a reliable ``checkpoint()`` of an
+    unpersisted plan computes it twice) and survives executor loss: the rows live in the
+    shared folder, not in executor memory.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, f"stage/{label}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
