@@ -41,3 +41,24 @@ def exclusive_running_sums(df: DataFrame, key: str, order: str, values: dict[str
         *df.columns,
         *[(F.col(f"_off_{out}") + F.coalesce(F.sum(v).over(inside), F.lit(0))).alias(out)
           for out, v in values.items()])
+
+
+def carry_last(df: DataFrame, key: str, order: str, value: str, out: str,
+               blocks: int = 256, bounds: tuple[int, int] | None = None) -> DataFrame:
+    """Add ``out``: the last non-NULL ``value`` of the same ``key`` at or before each row in
+    ``order`` (a forward fill), computed block-wise like the running sums above."""
+    lo, hi = bounds if bounds is not None else order_range(df, order)
+    width = max(1, -(-(hi - lo + 1) // blocks))
+    with_block = df.withColumn("_block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
+    last_in_block = with_block.groupBy(key, "_block").agg(
+        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_bl"))
+    before_block = Window.partitionBy(key).orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    carried = last_in_block.select(key, "_block",
+                                   F.last("_bl", ignorenulls=True).over(before_block)
+                                   .alias("_carry"))
+    inside = Window.partitionBy(key, "_block").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (with_block.join(carried, [key, "_block"])
+            .select(*df.columns, F.coalesce(F.last(value, ignorenulls=True).over(inside),
+                                            F.col("_carry")).alias(out)))
