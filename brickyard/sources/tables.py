@@ -7,6 +7,7 @@ type fails at the scan instead of deep inside a job.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType, _parse_datatype_string
 
 SCHEMAS = {
     "materials": (
@@ -72,3 +73,8 @@ def distinct_seq(log: DataFrame) -> DataFrame:
 def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A log with replays collapsed to one row per seq."""
     return distinct_seq(read_table(spark, data_dir, name))
+
+
+def table_schema(name: str) -> StructType:
+    """The declared schema of ``name`` as a StructType."""
+    return _parse_datatype_string(SCHEMAS[name])
