@@ -85,8 +85,13 @@ def candidate_lines(checked: DataFrame) -> DataFrame:
 
 
 def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame,
-                 orders: DataFrame, items: DataFrame) -> Intake:
-    """Run intake over ``requests`` (one row per distinct seq)."""
+                 orders: DataFrame | int, items: DataFrame | int,
+                 second_counts: DataFrame | None = None) -> Intake:
+    """Run intake over ``requests`` (one row per distinct seq).
+
+    ``orders`` and ``items`` serve only for their largest ids; a caller that carries those
+    between runs may pass the ids themselves.  ``second_counts`` (second, accepted) counts
+    requests accepted by earlier runs per arrival second, for order numbers."""
     checked = materialize(checked_requests(requests), "intake-checked")
     allocation = allocate_stock(materials, candidate_lines(checked))
     decided = checked.join(allocation.decisions, "seq", "left")
@@ -99,7 +104,7 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
     accepted = materialize(full.filter(F.col("_ok")).drop("accepted", "reason", "_ok", "_why"),
                            "intake-accepted")
     new_customers = upsert_customers(customers, accepted)
-    orders_added = append_orders(orders, accepted, new_customers)
+    orders_added = append_orders(orders, accepted, new_customers, second_counts)
     items_added = append_order_items(items, accepted, orders_added)
     return Intake(outcomes, allocation, accepted, new_customers, orders_added, items_added,
                   allocation.materials)
@@ -145,7 +150,12 @@ def payment_method(sent: Column) -> Column:
     return F.when(F.lower(trim_ws(sent)) == "online", F.lit("online")).otherwise(F.lit("cod"))
 
 
-def append_orders(orders: DataFrame, accepted: DataFrame, customers: DataFrame) -> DataFrame:
+def _id_base(table: DataFrame | int) -> int:
+    return table if isinstance(table, int) else largest_id(table)
+
+
+def append_orders(orders: DataFrame | int, accepted: DataFrame, customers: DataFrame,
+                  second_counts: DataFrame | None = None) -> DataFrame:
     """One pending order per accepted request.  Ids continue above the largest order id in
     seq order; the order number is 'ORD' + arrival second + (100 + earlier accepted requests
     in that second)."""
@@ -156,8 +166,13 @@ def append_orders(orders: DataFrame, accepted: DataFrame, customers: DataFrame)
     ids = customers.groupBy("phone").agg(F.min("id").alias("customer_id"))
     shaped = numbered.withColumn("_k", F.row_number().over(in_second) - 1).join(
         ids, "phone", "left")
+    if second_counts is not None:
+        earlier = second_counts.select(F.col("second").alias("_second"),
+                                       F.col("accepted").alias("_earlier"))
+        shaped = (shaped.join(earlier, "_second", "left")
+                  .withColumn("_k", F.col("_k") + F.coalesce("_earlier", F.lit(0))))
     return shaped.select(
-        "seq", (F.lit(largest_id(orders)) + F.col("_n")).cast("bigint").alias("id"),
+        "seq", (F.lit(_id_base(orders)) + F.col("_n")).cast("bigint").alias("id"),
         F.concat(F.lit(ORDER_PREFIX), F.col("_second"),
                  (F.col("_k") + 100).cast("string")).alias("order_number"),
         "customer_id", F.col("name").alias("customer_name"),
@@ -171,14 +186,14 @@ def append_orders(orders: DataFrame, accepted: DataFrame, customers: DataFrame)
         F.col("received_at").alias("created_at"), F.col("received_at").alias("updated_at"))
 
 
-def append_order_items(items: DataFrame, accepted: DataFrame,
+def append_order_items(items: DataFrame | int, accepted: DataFrame,
                        orders_added: DataFrame) -> DataFrame:
     """One line per cart item of each accepted request, ids in (seq, position) order."""
     lines = accepted.select("seq", F.posexplode("items").alias("_pos", "i"))
     numbered = with_position(lines, [F.col("seq").asc(), F.col("_pos").asc()], name="_n")
     heads = orders_added.select("seq", F.col("id").alias("order_id"))
     return numbered.join(heads, "seq").select(
-        (F.lit(largest_id(items)) + F.col("_n")).cast("bigint").alias("id"), "order_id",
+        (F.lit(_id_base(items)) + F.col("_n")).cast("bigint").alias("id"), "order_id",
         F.col("i.id").alias("material_id"), F.col("i.name").alias("material_name"),
         F.col("i.qty").alias("quantity"), F.col("i.unit").alias("unit"),
         F.col("i.price").cast("decimal(10,2)").alias("price"))
