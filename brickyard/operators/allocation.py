@@ -12,7 +12,14 @@ the demand of earlier accepted-or-undecided ones.  A request is accepted when
 ``hi + qty <= stock`` on all of its materials (whatever the undecided ones do, it fits) and
 rejected when ``lo + qty > stock`` on any (it cannot fit).  The earliest undecided request
 has ``lo == hi`` on every material, so each round decides at least one request, and the
-result equals the serial one exactly.  Each round's state is checkpointed to the shared
+result equals the serial one exactly.
+
+Each round also settles a head chunk serially: the earliest undecided requests, up to
+``CHUNK_LINES`` demand lines, are replayed one at a time in a single pandas task.  Every
+undecided request before a chunk member is itself in the chunk, so the member's stock is
+exactly ``stock - lo - (demand accepted earlier in the chunk)``.  Long dependency chains
+(which would otherwise cost one round per link) are settled a chunk at a time, while the
+chunk's size stays bounded whatever the table size.  Each round's state is checkpointed to the shared
 checkpoint folder, cutting lineage and surviving executor loss.  If the round limit is hit
 the job fails instead of returning a partial allocation.
 """
@@ -21,6 +28,9 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +38,7 @@ from brickyard.operators.running import exclusive_running_sums, order_range
 from brickyard.session import materialize
 
 MAX_ROUNDS = 10_000
+CHUNK_LINES = 200_000
 
 
 class AllocationDidNotConverge(RuntimeError):
@@ -50,8 +61,31 @@ def demand_lines(requests: DataFrame) -> DataFrame:
     return lines.groupBy("seq", "material_id").agg(F.sum("qty").alias("qty"))
 
 
+def _settle_chunk(lines: pd.DataFrame) -> pd.DataFrame:
+    """Replay the head chunk one request at a time.  ``lines`` holds, per (seq, material),
+    qty, stock and lo (demand of accepted requests before the chunk member)."""
+    lines = lines.sort_values(["seq", "material_id"], kind="stable")
+    seq = lines["seq"].to_numpy()
+    mat = lines["material_id"].to_numpy().tolist()
+    free = (lines["stock"].to_numpy() - lines["lo"].to_numpy()).tolist()
+    qty = lines["qty"].to_numpy().tolist()
+    starts = np.flatnonzero(np.r_[True, seq[1:] != seq[:-1]]).tolist() + [len(seq)]
+    taken: dict[int, int] = {}
+    out_seq, out_ok = [], []
+    for a, b in zip(starts[:-1], starts[1:]):
+        fits = all(free[i] - taken.get(mat[i], 0) >= qty[i] for i in range(a, b))
+        if fits:
+            for i in range(a, b):
+                taken[mat[i]] = taken.get(mat[i], 0) + qty[i]
+        out_seq.append(int(seq[a]))
+        out_ok.append(fits)
+    return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
+                         "_serial": pd.Series(out_ok, dtype="bool")})
+
+
 def _round(state: DataFrame, bounds: tuple[int, int]) -> DataFrame:
-    """One bounds pass: decide every undecided request whose fate is already fixed."""
+    """One pass: decide every undecided request whose fate the bounds fix, and replay the
+    head chunk of undecided requests serially."""
     accepted, undecided = F.col("accepted") == F.lit(True), F.col("accepted").isNull()
     sums = exclusive_running_sums(
         state.withColumn("_lo_q", F.when(accepted, F.col("qty")).otherwise(F.lit(0)))
@@ -59,15 +93,24 @@ def _round(state: DataFrame, bounds: tuple[int, int]) -> DataFrame:
                          .otherwise(F.lit(0))),
         key="material_id", order="seq", values={"_lo": "_lo_q", "_hi": "_hi_q"},
         bounds=bounds)
-    verdicts = (sums.filter(F.col("accepted").isNull())
+    # The sums feed the chunk head, the chunk and the bounds verdicts: write them once.
+    sums = materialize(sums.filter(F.col("accepted").isNull()), "allocation-sums")
+    open_lines = sums
+    head = open_lines.select("seq").orderBy("seq").limit(CHUNK_LINES).agg(F.max("seq")).first()[0]
+    chunk = (open_lines.filter(F.col("seq") < F.lit(head))
+             .select("seq", "material_id", "qty", "stock", F.col("_lo").alias("lo"))
+             .groupBy(F.lit(0).alias("_chunk"))
+             .applyInPandas(lambda pdf: _settle_chunk(pdf), "seq bigint, _serial boolean"))
+    verdicts = (open_lines
                 .groupBy("seq")
                 .agg(F.bool_and(F.col("_hi") + F.col("qty") <= F.col("stock")).alias("_fits"),
                      F.bool_or(F.col("_lo") + F.col("qty") > F.col("stock")).alias("_fails"))
                 .select("seq", F.when(F.col("_fits"), F.lit(True))
                         .when(F.col("_fails"), F.lit(False)).alias("_new")))
-    return (state.join(verdicts, "seq", "left")
+    return (state.join(verdicts, "seq", "left").join(chunk, "seq", "left")
             .select("seq", "material_id", "qty", "stock",
-                    F.coalesce(F.col("accepted"), F.col("_new")).alias("accepted")))
+                    F.coalesce(F.col("accepted"), F.col("_serial"), F.col("_new"))
+                    .alias("accepted")))
 
 
 def allocate_stock(materials: DataFrame, lines: DataFrame,

@@ -153,3 +153,19 @@ def test_payment_method_and_customer_upsert(spark):
     (cust,) = result.customers.collect()
     assert (cust.name, cust.email, cust.lat, cust.id) == ("Renamed Buyer", "first@example.com",
                                                           None, 1)
+
+
+@pytest.mark.parametrize("chunk", [1, 7, 50])
+def test_allocation_is_exact_for_any_chunk_size(spark, sf0001, monkeypatch, chunk):
+    from brickyard.operators import allocation
+    monkeypatch.setattr(allocation, "CHUNK_LINES", chunk)
+    outcomes, *_ = _serial(sf0001)
+    checked = intake.checked_requests(read_log(spark, sf0001, "order_requests"))
+    result = allocation.allocate_stock(read_table(spark, sf0001, "materials"),
+                                       intake.candidate_lines(checked))
+    got = {r.seq: r.accepted for r in result.decisions.collect()}
+    want = {s: o[0] for s, o in outcomes.items()
+            if o[1] in (None, "insufficient_stock")}
+    assert got == want
+    if chunk == 1:
+        assert result.rounds > 1
