@@ -76,11 +76,15 @@ def _item(x: Column) -> Column:
     qty = _integral(qtyv).try_cast("int")
     name, unit = _text(namev), _text(unitv)
     price, price_dbl = _price(pricev)
-    ok = (item_id.isNotNull() & name.isNotNull() & qty.isNotNull() & (qty >= 0)
-          & unit.isNotNull() & price_dbl.isNotNull())
     return F.struct(item_id.alias("id"), name.alias("name"), qty.alias("qty"),
-                    unit.alias("unit"), price.alias("price"), price_dbl.alias("price_dbl"),
-                    F.coalesce(ok, F.lit(False)).alias("ok"))
+                    unit.alias("unit"), price.alias("price"), price_dbl.alias("price_dbl"))
+
+
+def _item_ok(i: Column) -> Column:
+    """A typed item is well formed when every field decoded and qty is not negative."""
+    return F.coalesce(i["id"].isNotNull() & i["name"].isNotNull() & i["qty"].isNotNull()
+                      & (i["qty"] >= 0) & i["unit"].isNotNull() & i["price_dbl"].isNotNull(),
+                      F.lit(False))
 
 
 def decode_requests(requests: DataFrame) -> DataFrame:
@@ -110,14 +114,15 @@ def decode_requests(requests: DataFrame) -> DataFrame:
         F.transform(raw_items, _item).alias("_items"))
     malformed = ~(F.col("_obj") & F.col("name").isNotNull() & F.col("phone").isNotNull()
                   & F.col("address").isNotNull() & F.col("_items").isNotNull()
-                  & F.forall("_items", lambda i: i["ok"]))
-    malformed = F.coalesce(malformed, F.lit(True))
+                  & F.forall("_items", _item_ok))
+    flagged = typed.withColumn("_bad", F.coalesce(malformed, F.lit(True)))
+    malformed = F.col("_bad")
     keep = ["name", "phone", "address", "email", "notes", "payment_method", "lat", "lng",
             "lat_exact", "lng_exact"]
     items = F.transform("_items", lambda i: F.struct(
         i["id"].alias("id"), i["name"].alias("name"), i["qty"].alias("qty"),
         i["unit"].alias("unit"), i["price"].alias("price"), i["price_dbl"].alias("price_dbl")))
-    return typed.select(
+    return flagged.select(
         "seq", "received_at", malformed.alias("malformed"),
         *[F.when(~malformed, F.col(c)).alias(c) for c in keep],
         F.when(~malformed, items).alias("items"))
