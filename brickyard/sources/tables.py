@@ -78,3 +78,41 @@ def read_log(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_schema(name: str) -> StructType:
     """The declared schema of ``name`` as a StructType."""
     return _parse_datatype_string(SCHEMAS[name])
+
+
+# Column defaults of the snapshot tables, used when a writer omits a column.  "now" columns
+# take the caller's run time.
+DEFAULTS = {
+    "materials": {"unit": "'bag'", "stock": "0", "active": "1", "created_at": None,
+                  "updated_at": None},
+    "customers": {"created_at": None},
+    "shop_orders": {"payment_method": "'cod'", "status": "'pending'", "created_at": None,
+                    "updated_at": None},
+    "order_items": {},
+    "staff_users": {"approved": "0", "requested_at": None},
+}
+
+
+def with_defaults(df: DataFrame, name: str, now) -> DataFrame:
+    """Shape ``df`` as table ``name``: omitted columns take their default (``now`` for the
+    time columns, NULL where none is declared); a present column keeps its values, NULL
+    included.  Columns are cast to the declared types."""
+    from pyspark.sql import functions as F
+    out = []
+    for field in table_schema(name).fields:
+        if field.name in df.columns:
+            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
+            continue
+        default = DEFAULTS[name].get(field.name, "NULL")
+        value = now if default is None else F.expr(default)
+        out.append(value.cast(field.dataType).alias(field.name))
+    return df.select(*out)
+
+
+def write_table(df: DataFrame, path: str, name: str, now, partition_by: list[str] | None = None,
+                mode: str = "append") -> None:
+    """Persist rows of table ``name`` under ``path`` with omitted columns defaulted."""
+    writer = with_defaults(df, name, now).write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
