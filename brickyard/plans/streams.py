@@ -37,9 +37,8 @@ def stream_order_state(spark: SparkSession, data_dir: str, source: str | None =
     order_state.run_order_state_stream(
         spark, source or table_path(data_dir, "order_events"), root, orders, False,
         files_per_batch)
-    current = order_state.current_table(spark, root, "orders")
-    current = orders if current is None else current
-    return current.select("id", "status", "notes", "updated_at")
+    return order_state.current_orders(spark, root, orders).select(
+        "id", "status", "notes", "updated_at")
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -49,7 +48,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, source: str | None
     order_state.run_order_state_stream(
         spark, source or table_path(data_dir, "order_events"), root, orders, True,
         files_per_batch)
-    daily = order_state.current_table(spark, root, "daily")
+    daily = order_state.current_daily(spark, root)
     if daily is None:
         daily = daily_totals(orders.filter(billable(F.col("status"))))
     return daily.select("date", "revenue", "orders")
@@ -62,5 +61,5 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str, source: str | Non
     catalog_stream.run_catalog_stream(
         spark, source or table_path(data_dir, "material_changes"), root, materials,
         files_per_batch)
-    current = order_state.current_table(spark, root, "materials")
+    current = catalog_stream.current_materials(spark, root)
     return materials if current is None else current

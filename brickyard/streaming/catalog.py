@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickyard.operators.catalog import maintain_catalog
 from brickyard.sources.tables import SCHEMAS
-from brickyard.streaming.common import StateTables, run_snapshot_stream
+from brickyard.sources import publish as pub
+from brickyard.streaming.common import StateTables, latest_version, run_snapshot_stream
 
 
 def catalog_step(materials: DataFrame):
@@ -20,3 +21,8 @@ def run_catalog_stream(spark: SparkSession, source: str, root: str, materials: D
                        files_per_batch: int = 1):
     return run_snapshot_stream(spark, source, SCHEMAS["material_changes"], root,
                                ["materials"], catalog_step(materials), files_per_batch)
+
+
+def current_materials(spark: SparkSession, root: str) -> DataFrame | None:
+    version = latest_version(spark, root)
+    return None if version is None else pub.read_published(spark, root, version, "materials")

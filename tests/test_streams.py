@@ -11,7 +11,8 @@ from brickyard.operators.catalog import maintain_catalog
 from brickyard.operators.order_events import apply_order_events
 from brickyard.sources.tables import SCHEMAS
 from brickyard.streaming.catalog import run_catalog_stream
-from brickyard.streaming.order_state import current_table, run_order_state_stream
+from brickyard.streaming.catalog import current_materials
+from brickyard.streaming.order_state import current_orders, run_order_state_stream
 from tests.compare import canonical
 
 T0 = dt.datetime(2025, 1, 1, 9, 0, 0)
@@ -51,7 +52,7 @@ def test_order_state_stream_survives_restart_and_replays(spark):
     run_order_state_stream(spark, source, root, orders)
     _events(spark, second).coalesce(1).write.mode("append").parquet(source)
     run_order_state_stream(spark, source, root, orders)     # restart on the same checkpoint
-    got = current_table(spark, root, "orders").select("id", "status", "notes", "updated_at")
+    got = current_orders(spark, root, orders).select("id", "status", "notes", "updated_at")
     want = apply_order_events(orders, _events(spark, first + second).dropDuplicates(["seq"]))
     assert _same(got, want.select("id", "status", "notes", "updated_at"))
     row = {r.id: r for r in got.collect()}[1]
@@ -73,7 +74,7 @@ def test_catalog_stream_continues_ids_across_batches(spark):
         spark.createDataFrame(p, SCHEMAS["material_changes"]).coalesce(1).write.mode(
             "append").parquet(source)
     run_catalog_stream(spark, source, root, materials)
-    got = current_table(spark, root, "materials")
+    got = current_materials(spark, root)
     every = spark.createDataFrame([c for p in parts for c in p], SCHEMAS["material_changes"])
     assert _same(got, maintain_catalog(materials, every.dropDuplicates(["seq"])))
     names = {r.id: (r.name, r.active) for r in got.collect()}
