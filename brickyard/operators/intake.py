@@ -228,3 +228,16 @@ def request_totals(checked: DataFrame) -> DataFrame:
     return ok.select("seq", F.size("items").alias("items_count"),
                      F.col("total").cast("decimal(38,6)").alias("total"),
                      (F.col("total") >= MINIMUM_ORDER_AMOUNT).alias("meets_minimum"))
+
+
+def material_demand_daily(checked: DataFrame, allocation: Allocation) -> DataFrame:
+    """Per material and arrival date: valid requests naming it, quantity asked, granted and
+    refused - to watch which materials run short, and when."""
+    arrivals = checked.select("seq", F.to_date("received_at").alias("date"))
+    lines = allocation.lines.join(arrivals, "seq")
+    return (lines.groupBy("material_id", "date")
+            .agg(F.count(F.lit(1)).alias("requests"),
+                 F.sum("qty").cast("bigint").alias("requested"),
+                 F.coalesce(F.sum(F.when(F.col("accepted"), F.col("qty"))), F.lit(0))
+                 .cast("bigint").alias("granted"))
+            .withColumn("refused", (F.col("requested") - F.col("granted")).cast("bigint")))

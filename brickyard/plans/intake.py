@@ -42,11 +42,12 @@ def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         "seq", "accepted", "reason", "total")
 
 
-def _candidates(spark: SparkSession, data_dir: str):
+def _candidates(spark: SparkSession, data_dir: str, with_checked: bool = False):
     checked = materialize(ops.checked_requests(read_log(spark, data_dir, "order_requests")),
                           "intake-checked")
     materials = read_table(spark, data_dir, "materials")
-    return materials, allocate(materials, ops.candidate_lines(checked))
+    allocation = allocate(materials, ops.candidate_lines(checked))
+    return (materials, allocation, checked) if with_checked else (materials, allocation)
 
 
 def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,3 +83,9 @@ def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_intake(spark, data_dir).items_added
+
+
+def material_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per material and arrival date: quantity asked, granted and refused by intake."""
+    _, allocation, checked = _candidates(spark, data_dir, with_checked=True)
+    return ops.material_demand_daily(checked, allocation)

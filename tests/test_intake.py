@@ -169,3 +169,16 @@ def test_allocation_is_exact_for_any_chunk_size(spark, sf0001, monkeypatch, chun
     assert got == want
     if chunk == 1:
         assert result.rounds > 1
+
+
+def test_daily_demand_adds_up_to_the_shortfall(spark, sf0001):
+    from brickyard.plans import intake as plan
+    daily = plan.material_demand_daily(spark, sf0001)
+    per_material = {r.material_id: (r.requested, r.accepted_qty)
+                    for r in plan.stock_shortfall(spark, sf0001).collect()}
+    sums = {}
+    for r in daily.collect():
+        a, b = sums.get(r.material_id, (0, 0))
+        sums[r.material_id] = (a + r.requested, b + r.granted)
+        assert r.refused == r.requested - r.granted >= 0
+    assert sums == per_material
