@@ -1,77 +1,36 @@
 """Staff access upkeep: logins, approvals, revocations and deletions applied in ``seq``
 order to the staff table, and the access queue listing.
 
-Per email the rules form a small state machine - a login inserts an absent email (new id,
-unapproved), refreshes ``requested_at`` of an unapproved one and sets ``last_login`` of an
-approved one; a decision acts only on the id it names while that row exists.  Each email's
-events are replayed in order inside one pandas group (``applyInPandas``).  New ids are
-global - one above the largest so far in seq order of inserting logins - and decisions may
-name those new ids, so the id assignment is iterated until it no longer changes; every
-pass fixes at least the earliest disagreement, and passes are few because a decision only
-reaches ids inserted before it.
+Per email, a login inserts an absent email (new id, unapproved), refreshes ``requested_at``
+of an unapproved one and sets ``last_login`` of an approved one; a decision acts only on the
+id it names while that row exists.  The job is built from grouped aggregates:
+
+* An email's rows form a chain of *epochs*: the snapshot row (if any), then a new row born
+  at the first login after the previous row was deleted.  A row ends at the first delete
+  naming its id.  Epochs are found in rounds, one link per email per round (rounds = the
+  most deletions of one email, plus one), with ``min`` aggregates per email.
+* New ids are global - one above the largest so far in seq order of inserting logins - and
+  decisions may name those new ids, so the id assignment is iterated until it no longer
+  changes; every pass fixes at least the earliest disagreement.
+* The live row's approval state at each login is a forward fill over seq, computed block-wise
+  so one very busy email is spread over many tasks.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import clean_key, timestamp_text
 from brickyard.operators.catalog import largest_id
 from brickyard.operators.ranking import with_position
+from brickyard.operators.running import carry_last
 from brickyard.session import materialize
 
 EMAIL_MAX = 120
 DECISIONS = ("approve", "revoke", "delete")
 MAX_PASSES = 1000
-
-_EVENTS = ("email string, seq bigint, ts timestamp_ntz, kind string, ref_kind string, "
-           "ref bigint, approved int, requested_at timestamp_ntz, approved_at timestamp_ntz, "
-           "last_login timestamp_ntz")
-_STATE = ("email string, kind string, ref_kind string, ref bigint, approved int, "
-          "requested_at timestamp_ntz, approved_at timestamp_ntz, last_login timestamp_ntz")
-_COLS = ["email", "kind", "ref_kind", "ref", "approved", "requested_at", "approved_at",
-         "last_login"]
-
-
-def _none(v):
-    return None if pd.isna(v) else v
-
-
-def replay_email(events: pd.DataFrame) -> pd.DataFrame:
-    """Replay one email's events in seq order.  Emits the inserting logins ('insert') and
-    the row that exists at the end ('row'), if any."""
-    out, live = [], None
-    email = events["email"].iloc[0]
-    for e in events.sort_values("seq").itertuples(index=False):
-        if e.kind == "snapshot":
-            live = {"ref_kind": "old", "ref": e.ref, "approved": _none(e.approved),
-                    "requested_at": _none(e.requested_at), "approved_at": _none(e.approved_at),
-                    "last_login": _none(e.last_login)}
-        elif e.kind == "login":
-            if live is None:
-                if len(email) > EMAIL_MAX:
-                    continue
-                live = {"ref_kind": "new", "ref": e.seq, "approved": 0, "requested_at": e.ts,
-                        "approved_at": None, "last_login": None}
-                out.append([email, "insert", "new", e.seq, None, None, None, None])
-            elif live["approved"] != 1:
-                live["requested_at"] = e.ts
-            else:
-                live["last_login"] = e.ts
-        elif live is not None and (live["ref_kind"], live["ref"]) == (e.ref_kind, e.ref):
-            if e.kind == "approve":
-                live.update(approved=1, approved_at=e.ts)
-            elif e.kind == "revoke":
-                live.update(approved=0, approved_at=None)
-            elif e.kind == "delete":
-                live = None
-    if live is not None:
-        out.append([email, "row", live["ref_kind"], live["ref"], live["approved"],
-                    live["requested_at"], live["approved_at"], live["last_login"]])
-    frame = pd.DataFrame(out, columns=_COLS)
-    return frame.astype({"ref": "int64"}) if len(frame) else frame
+MAX_EPOCHS = 100_000
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -81,42 +40,118 @@ def _same(a: DataFrame, b: DataFrame) -> bool:
             and b.select(*cols).exceptAll(a.select(*cols)).limit(1).count() == 0)
 
 
+def _epochs(snapshot: DataFrame, logins: DataFrame, deletes: DataFrame) -> DataFrame:
+    """Every row an email has over the log: (email, ref_kind, ref, born, ended).
+
+    ``snapshot``: (email, id); ``logins``: (email, seq) of logins that may insert;
+    ``deletes``: (seq, ref_kind, ref) of deletes naming a row.
+    """
+    first_delete = deletes.groupBy("ref_kind", "ref").agg(F.min("seq").alias("ended"))
+    current = (snapshot.select("email", F.lit("old").alias("ref_kind"), F.col("id").alias("ref"),
+                               F.lit(-1).cast("bigint").alias("born"))
+               .join(first_delete, ["ref_kind", "ref"], "left"))
+    current = materialize(current, "staff-epochs")
+    epochs = current
+    # Emails without a snapshot row start dead.
+    dead_from_start = (logins.select("email").distinct()
+                       .join(snapshot.select("email"), "email", "left_anti")
+                       .select("email", F.lit(-1).cast("bigint").alias("ended")))
+    frontier = (current.filter(F.col("ended").isNotNull()).select("email", "ended")
+                .unionByName(dead_from_start))
+    for _ in range(MAX_EPOCHS):
+        births = (logins.join(frontier, "email")
+                  .filter(F.col("seq") > F.col("ended"))
+                  .groupBy("email").agg(F.min("seq").alias("born")))
+        born = (births.select("email", F.lit("new").alias("ref_kind"),
+                              F.col("born").alias("ref"), "born")
+                .join(first_delete, ["ref_kind", "ref"], "left"))
+        born = materialize(born, "staff-epochs")
+        if born.limit(1).count() == 0:
+            return epochs
+        epochs = epochs.unionByName(born)
+        frontier = born.filter(F.col("ended").isNotNull()).select("email", "ended")
+    raise RuntimeError("staff rows kept being re-created beyond the epoch limit")
+
+
+def _final_rows(staff: DataFrame, epochs: DataFrame, logins: DataFrame,
+                decisions: DataFrame, login_ts: DataFrame) -> DataFrame:
+    """Values of every live row after replaying its logins and approval decisions."""
+    live = epochs.filter(F.col("ended").isNull())
+    start = (live.alias("e").join(
+        staff.select(F.col("id").alias("_sid"), F.col("approved").alias("_a0"),
+                     F.col("requested_at").alias("_r0"), F.col("approved_at").alias("_t0"),
+                     F.col("last_login").alias("_l0")).alias("s"),
+        (F.col("e.ref_kind") == "old") & (F.col("e.ref") == F.col("s._sid")), "left")
+        .join(login_ts.select(F.col("seq").alias("_bseq"), F.col("ts").alias("_bts")),
+              (F.col("e.ref_kind") == "new") & (F.col("e.born") == F.col("_bseq")), "left")
+        .select("email", "ref_kind", "ref", "born",
+                F.when(F.col("ref_kind") == "old", F.col("_a0")).otherwise(F.lit(0))
+                .alias("a0"),
+                F.when(F.col("ref_kind") == "old", F.col("_r0")).otherwise(F.col("_bts"))
+                .alias("r0"),
+                F.when(F.col("ref_kind") == "old", F.col("_t0")).alias("t0"),
+                F.when(F.col("ref_kind") == "old", F.col("_l0")).alias("l0")))
+    on_row = decisions.filter(F.col("kind") != "delete").join(
+        live.select("ref_kind", "ref", "born"), ["ref_kind", "ref"])
+    on_row = on_row.filter(F.col("seq") > F.col("born"))
+    later_logins = (logins.join(live.select("email", "born"), "email")
+                    .filter(F.col("seq") > F.col("born")))
+    decision_value = F.struct(F.when(F.col("kind") == "approve", F.lit(1)).otherwise(F.lit(0))
+                              .alias("a"))
+    events = (on_row.select("email", "seq", "ts", F.lit(False).alias("is_login"),
+                      decision_value.alias("_set"))
+              .unionByName(later_logins.select(
+                  "email", "seq", "ts", F.lit(True).alias("is_login"),
+                  F.lit(None).cast("struct<a:int>").alias("_set"))))
+    filled = carry_last(events, "email", "seq", "_set", "_state")
+    approved_now = F.when(F.col("_state").isNull(), F.col("a0")).otherwise(F.col("_state.a"))
+    per_email = (filled.join(start.select("email", "a0"), "email")
+                 .withColumn("_approved", approved_now)
+                 .groupBy("email").agg(
+                     F.max_by(F.struct(F.col("_set.a").alias("a"), F.col("ts")),
+                              F.when(~F.col("is_login"), F.col("seq"))).alias("_last_decision"),
+                     F.max_by("ts", F.when(F.col("is_login")
+                                           & F.coalesce(F.col("_approved") != 1, F.lit(True)),
+                                           F.col("seq"))).alias("_req"),
+                     F.max_by("ts", F.when(F.col("is_login") & (F.col("_approved") == 1),
+                                           F.col("seq"))).alias("_login")))
+    rows = start.join(per_email, "email", "left")
+    decided = F.col("_last_decision").isNotNull()
+    return rows.select(
+        "email", "ref_kind", "ref",
+        F.when(decided, F.col("_last_decision.a")).otherwise(F.col("a0")).alias("approved"),
+        F.coalesce(F.col("_req"), F.col("r0")).alias("requested_at"),
+        F.when(decided, F.when(F.col("_last_decision.a") == 1, F.col("_last_decision.ts")))
+        .otherwise(F.col("t0")).alias("approved_at"),
+        F.coalesce(F.col("_login"), F.col("l0")).alias("last_login"))
+
+
 def maintain_staff(staff: DataFrame, events: DataFrame) -> DataFrame:
     """The staff table after the event log (one row per distinct seq)."""
     base_id = largest_id(staff)
-    snapshot = staff.select(
-        "email", F.lit(-1).cast("bigint").alias("seq"), F.lit(None).cast("timestamp_ntz")
-        .alias("ts"), F.lit("snapshot").alias("kind"), F.lit("old").alias("ref_kind"),
-        F.col("id").alias("ref"), "approved", "requested_at", "approved_at", "last_login")
-    logins = events.filter(F.col("kind") == "login").select(
-        clean_key(F.col("email"), case="lower").alias("email"), "seq", "ts", "kind",
-        F.lit(None).cast("string").alias("ref_kind"), F.lit(None).cast("bigint").alias("ref"))
-    logins = logins.filter(F.col("email").isNotNull())
+    login_rows = events.filter(F.col("kind") == "login").select(
+        clean_key(F.col("email"), case="lower").alias("email"), "seq", "ts")
+    login_rows = materialize(login_rows.filter(F.col("email").isNotNull()), "staff-logins")
+    insertable = login_rows.filter(F.length("email") <= EMAIL_MAX).select("email", "seq")
     decisions = events.filter(F.col("kind").isin(*DECISIONS)).select("seq", "ts", "kind",
                                                                      "staff_id")
     old_ids = staff.select(F.col("id").alias("staff_id"), "email",
                            F.lit("old").alias("ref_kind"), F.col("id").alias("ref"),
                            F.lit(None).cast("bigint").alias("born"))
-    nulls = [F.lit(None).cast(t).alias(c) for c, t in (
-        ("approved", "int"), ("requested_at", "timestamp_ntz"), ("approved_at", "timestamp_ntz"),
-        ("last_login", "timestamp_ntz"))]
-    assigned = None  # DataFrame (born seq -> id, email) of inserting logins
-    previous = None
+    assigned, previous = None, None
     for _ in range(MAX_PASSES):
         ids = old_ids
         if assigned is not None:
             ids = ids.unionByName(assigned.select(
                 F.col("id").alias("staff_id"), "email", F.lit("new").alias("ref_kind"),
                 F.col("born").alias("ref"), "born"))
-        mapped = (decisions.join(ids, "staff_id")
-                  .filter(F.col("born").isNull() | (F.col("born") < F.col("seq")))
-                  .select("email", "seq", "ts", "kind", "ref_kind", "ref"))
-        stream = (snapshot.unionByName(logins.select(*logins.columns, *nulls))
-                  .unionByName(mapped.select(*mapped.columns, *nulls)))
-        state = materialize(stream.groupBy("email").applyInPandas(replay_email, _STATE),
-                            "staff")
-        inserts = state.filter(F.col("kind") == "insert").select("email",
-                                                                 F.col("ref").alias("born"))
+        mapped = materialize(
+            decisions.join(ids, "staff_id")
+            .filter(F.col("born").isNull() | (F.col("born") < F.col("seq")))
+            .select("email", "seq", "ts", "kind", "ref_kind", "ref"), "staff-decisions")
+        epochs = _epochs(staff.select("email", "id"), insertable,
+                         mapped.filter(F.col("kind") == "delete"))
+        inserts = epochs.filter(F.col("ref_kind") == "new").select("email", "born")
         numbered = with_position(inserts, [F.col("born").asc()], name="_n")
         assigned = materialize(numbered.select(
             "email", "born", (F.lit(base_id) + F.col("_n")).cast("bigint").alias("id")),
@@ -126,7 +161,7 @@ def maintain_staff(staff: DataFrame, events: DataFrame) -> DataFrame:
         previous = assigned
     else:
         raise RuntimeError("staff id assignment did not settle")
-    rows = state.filter(F.col("kind") == "row")
+    rows = _final_rows(staff, epochs, login_rows, mapped, login_rows)
     new_ids = assigned.select(F.col("born").alias("ref"), F.col("id").alias("_new_id"))
     resolved = rows.join(new_ids, "ref", "left")
     return resolved.select(

@@ -62,3 +62,31 @@ def test_staff_matches_serial_model(spark, which):
                                read_log(spark, data_dir, "staff_events"))
     assert {r.id: tuple(r) for r in got.collect()} == {
         k: tuple(v[c] for c in cols) for k, v in want.items()}
+
+
+def test_delete_relogin_and_stale_ids(spark):
+    import datetime as dt
+    from brickyard.sources.tables import SCHEMAS
+    t = lambda d: dt.datetime(2025, 1, d)
+    # Made-up staff accounts and events for the test.
+    users = [(1, "a@x.io", 1, t(1), t(1), None), (2, "b@x.io", 0, t(1), None, None)]
+    events = [(1, t(2), "login", " A@X.io ", None),      # approved: last_login
+              (2, t(3), "delete", None, 1),
+              (3, t(4), "login", "a@x.io", None),        # re-inserted as id 3
+              (4, t(5), "approve", None, 1),             # stale id: nothing
+              (5, t(6), "approve", None, 3),
+              (6, t(7), "login", "a@x.io", None),        # now approved: last_login
+              (7, t(8), "login", "c@x.io", None),        # new: id 4
+              (8, t(9), "revoke", None, 2),
+              (9, t(10), "login", "b@x.io", None),       # unapproved: requested_at
+              (10, t(11), "delete", None, 4),
+              (11, t(12), "approve", None, 4)]           # deleted: nothing
+    cols = ["id", "email", "approved", "requested_at", "approved_at", "last_login"]
+    want = serial([dict(zip(cols, u)) for u in users],
+                  [dict(zip(["seq", "ts", "kind", "email", "staff_id"], e)) for e in events])
+    got = staff.maintain_staff(spark.createDataFrame(users, SCHEMAS["staff_users"]),
+                               spark.createDataFrame(events, SCHEMAS["staff_events"]))
+    rows = {r.id: tuple(r) for r in got.collect()}
+    assert rows == {k: tuple(v[c] for c in cols) for k, v in want.items()}
+    assert sorted(rows) == [2, 3]
+    assert rows[3][2:] == (1, t(4), t(6), t(7))
