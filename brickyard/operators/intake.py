@@ -103,8 +103,9 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
         F.round("total", 2).cast("decimal(20,2)").alias("total"))
     accepted = materialize(full.filter(F.col("_ok")).drop("accepted", "reason", "_ok", "_why"),
                            "intake-accepted")
-    new_customers = upsert_customers(customers, accepted)
-    orders_added = append_orders(orders, accepted, new_customers, second_counts)
+    new_customers, phone_ids = customer_upsert(customers, accepted)
+    orders_added = materialize(append_orders(orders, accepted, phone_ids, second_counts),
+                               "intake-orders")
     items_added = append_order_items(items, accepted, orders_added)
     return Intake(outcomes, allocation, accepted, new_customers, orders_added, items_added,
                   allocation.materials)
@@ -119,6 +120,11 @@ def upsert_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     name, address and coordinates of its latest accepted request (even NULL); a new phone
     becomes one row with the next id (in order of first accepted request), email from that
     first request ('' when absent) and created_at its arrival time."""
+    return customer_upsert(customers, accepted)[0]
+
+
+def customer_upsert(customers: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(customers after intake, (phone, customer_id) of every accepted phone)."""
     per_phone = accepted.groupBy("phone").agg(
         F.max_by(F.struct(
             F.col("name"), F.col("address"),
@@ -142,7 +148,10 @@ def upsert_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
         F.col("last.name").alias("name"), "phone", F.col("first.email").alias("email"),
         F.col("last.address").alias("address"), F.col("last.lat").alias("lat"),
         F.col("last.lng").alias("lng"), F.col("first.received_at").alias("created_at"))
-    return updated.unionByName(inserted)
+    known_ids = (customers.join(per_phone.select("phone"), "phone")
+                 .groupBy("phone").agg(F.min("id").alias("customer_id")))
+    phone_ids = known_ids.unionByName(inserted.select("phone", F.col("id").alias("customer_id")))
+    return updated.unionByName(inserted), phone_ids
 
 
 def payment_method(sent: Column) -> Column:
@@ -154,7 +163,7 @@ def _id_base(table: DataFrame | int) -> int:
     return table if isinstance(table, int) else largest_id(table)
 
 
-def append_orders(orders: DataFrame | int, accepted: DataFrame, customers: DataFrame,
+def append_orders(orders: DataFrame | int, accepted: DataFrame, phone_ids: DataFrame,
                   second_counts: DataFrame | None = None) -> DataFrame:
     """One pending order per accepted request.  Ids continue above the largest order id in
     seq order; the order number is 'ORD' + arrival second + (100 + earlier accepted requests
@@ -163,9 +172,8 @@ def append_orders(orders: DataFrame | int, accepted: DataFrame, customers: DataF
     in_second = Window.partitionBy("_second").orderBy("seq")
     numbered = with_position(accepted.withColumn("_second", second), [F.col("seq").asc()],
                              name="_n")
-    ids = customers.groupBy("phone").agg(F.min("id").alias("customer_id"))
     shaped = numbered.withColumn("_k", F.row_number().over(in_second) - 1).join(
-        ids, "phone", "left")
+        phone_ids, "phone", "left")
     if second_counts is not None:
         earlier = second_counts.select(F.col("second").alias("_second"),
                                        F.col("accepted").alias("_earlier"))
