@@ -7,14 +7,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall clock for TIMESTAMP_NTZ arithmetic, adaptive
-# execution for partition coalescing and skew splitting, and duplicate map keys tolerated
-# while decoding form bodies.
+# execution for partition coalescing and skew splitting, and JSON objects with a repeated
+# key read (last value wins) instead of rejected.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.variant.allowDuplicateKeys": "true",
@@ -50,10 +49,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     from the session and never invented here: a cluster must name a folder every executor
     can reach.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
     spark.sparkContext.setCheckpointDir(root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import json
 import re
-from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+from decimal import ROUND_HALF_UP, Decimal
 
 WS = "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0       " \
      "         　"

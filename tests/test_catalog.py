@@ -1,5 +1,4 @@
 import datetime as dt
-import json
 import os
 from decimal import Decimal
 

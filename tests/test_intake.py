@@ -5,7 +5,6 @@ from decimal import Decimal
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from brickyard.operators import intake
 from brickyard.sources.tables import SCHEMAS, read_log, read_table

@@ -5,7 +5,6 @@ import os
 import tempfile
 from decimal import Decimal
 
-from pyspark.sql import functions as F
 
 from brickyard.operators.catalog import maintain_catalog
 from brickyard.operators.order_events import apply_order_events
