@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.operators.running import exclusive_running_sums, order_range
-from brickyard.session import materialize
+from brickyard.session import discard, materialize_at
 
 MAX_ROUNDS = 10_000
 CHUNK_LINES = 200_000
@@ -83,9 +83,10 @@ def _settle_chunk(lines: pd.DataFrame) -> pd.DataFrame:
                          "_serial": pd.Series(out_ok, dtype="bool")})
 
 
-def _round(state: DataFrame, bounds: tuple[int, int]) -> DataFrame:
+def _round(state: DataFrame, bounds: tuple[int, int]) -> tuple[DataFrame, str]:
     """One pass: decide every undecided request whose fate the bounds fix, and replay the
-    head chunk of undecided requests serially."""
+    head chunk of undecided requests serially.  Returns the new state and the folder of the
+    round's running sums (no longer needed once the new state is written)."""
     accepted, undecided = F.col("accepted") == F.lit(True), F.col("accepted").isNull()
     sums = exclusive_running_sums(
         state.withColumn("_lo_q", F.when(accepted, F.col("qty")).otherwise(F.lit(0)))
@@ -94,7 +95,8 @@ def _round(state: DataFrame, bounds: tuple[int, int]) -> DataFrame:
         key="material_id", order="seq", values={"_lo": "_lo_q", "_hi": "_hi_q"},
         bounds=bounds)
     # The sums feed the chunk head, the chunk and the bounds verdicts: write them once.
-    sums = materialize(sums.filter(F.col("accepted").isNull()), "allocation-sums")
+    sums, sums_path = materialize_at(sums.filter(F.col("accepted").isNull()),
+                                     "allocation-sums")
     open_lines = sums
     head = open_lines.select("seq").orderBy("seq").limit(CHUNK_LINES).agg(F.max("seq")).first()[0]
     chunk = (open_lines.filter(F.col("seq") < F.lit(head))
@@ -110,7 +112,7 @@ def _round(state: DataFrame, bounds: tuple[int, int]) -> DataFrame:
     return (state.join(verdicts, "seq", "left").join(chunk, "seq", "left")
             .select("seq", "material_id", "qty", "stock",
                     F.coalesce(F.col("accepted"), F.col("_serial"), F.col("_new"))
-                    .alias("accepted")))
+                    .alias("accepted"))), sums_path
 
 
 def allocate_stock(materials: DataFrame, lines: DataFrame,
@@ -126,14 +128,20 @@ def allocate_stock(materials: DataFrame, lines: DataFrame,
              .select("seq", "material_id", "qty", "stock",
                      F.when(F.col("_missing"), F.lit(False)).otherwise(
                          F.lit(None).cast("boolean")).alias("accepted")))
-    state = materialize(state, "allocation")
+    spark = lines.sparkSession
+    state, state_path = materialize_at(state, "allocation")
     bounds = order_range(state, "seq")
     rounds = 0
     while state.filter(F.col("accepted").isNull()).limit(1).count() > 0:
         if rounds >= max_rounds:
             raise AllocationDidNotConverge(
                 f"stock allocation still undecided after {rounds} rounds")
-        state = materialize(_round(state, bounds), "allocation")
+        next_state, sums_path = _round(state, bounds)
+        state, new_path = materialize_at(next_state, "allocation")
+        # The new state is written; the previous round's folders are read by nothing.
+        discard(spark, state_path)
+        discard(spark, sums_path)
+        state_path = new_path
         rounds += 1
     decisions = state.groupBy("seq").agg(F.bool_and("accepted").alias("accepted"))
     taken = (state.filter(F.col("accepted"))

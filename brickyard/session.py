@@ -68,7 +68,20 @@ def materialize(df, label: str):
     unpersisted plan computes it twice) and survives executor loss: the rows live in the
     shared folder, not in executor memory.
     """
+    return materialize_at(df, label)[0]
+
+
+def materialize_at(df, label: str):
+    """``materialize`` that also returns the folder written, for a caller that discards it
+    once a later stage replaces it."""
     spark = df.sparkSession
     path = new_run_dir(spark, f"stage/{label}")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path), path
+
+
+def discard(spark: SparkSession, path: str) -> None:
+    """Delete a stage folder this run wrote and no longer reads."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
