@@ -19,13 +19,22 @@ def order_range(df: DataFrame, order: str) -> tuple[int, int]:
     return int(lo or 0), int(hi or 0)
 
 
+def block_count(df: DataFrame, blocks: int | None) -> int:
+    """Blocks along the order axis: at least 256, and four per shuffle partition, so a hot
+    key is cut finer on a larger cluster."""
+    if blocks:
+        return blocks
+    return max(256, 4 * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 def exclusive_running_sums(df: DataFrame, key: str, order: str, values: dict[str, str],
-                           blocks: int = 256, bounds: tuple[int, int] | None = None) -> DataFrame:
+                           blocks: int | None = None,
+                           bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add, for each ``out: value`` pair, the sum of ``value`` over earlier rows of the same
     ``key`` in ``order`` (strictly before; ``order`` must be unique within a key).
     ``bounds`` is the (min, max) of ``order`` when the caller already knows it."""
     lo, hi = bounds if bounds is not None else order_range(df, order)
-    width = max(1, -(-((hi or 0) - lo + 1) // blocks))
+    width = max(1, -(-(hi - lo + 1) // block_count(df, blocks)))
     with_block = df.withColumn("_block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     totals = with_block.groupBy(key, "_block").agg(
         *[F.sum(v).alias(f"_bt_{out}") for out, v in values.items()])
@@ -44,11 +53,11 @@ def exclusive_running_sums(df: DataFrame, key: str, order: str, values: dict[str
 
 
 def carry_last(df: DataFrame, key: str, order: str, value: str, out: str,
-               blocks: int = 256, bounds: tuple[int, int] | None = None) -> DataFrame:
+               blocks: int | None = None, bounds: tuple[int, int] | None = None) -> DataFrame:
     """Add ``out``: the last non-NULL ``value`` of the same ``key`` at or before each row in
     ``order`` (a forward fill), computed block-wise like the running sums above."""
     lo, hi = bounds if bounds is not None else order_range(df, order)
-    width = max(1, -(-(hi - lo + 1) // blocks))
+    width = max(1, -(-(hi - lo + 1) // block_count(df, blocks)))
     with_block = df.withColumn("_block", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)))
     last_in_block = with_block.groupBy(key, "_block").agg(
         F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_bl"))

@@ -68,3 +68,24 @@ def test_pack_unpack_laws(spark):
         unpack_items(F.col("t")).alias("i")).collect()
     assert [tuple(x) for x in out[0].i] == [("b", "2", "cft", "2.50"), ("fine", "-4", "kg", "0.10")]
     assert out[1].i == []
+
+
+def test_blocked_running_sums_match_a_plain_window(spark):
+    from pyspark.sql import Window
+
+    from brickyard.operators.running import carry_last, exclusive_running_sums
+    rows = [(k % 3 if k % 5 else 0, k, k % 7, (k * 3) % 11 if k % 4 else None)
+            for k in range(1, 400)]
+    df = spark.createDataFrame(rows, "key int, seq bigint, v bigint, f int")
+    w = Window.partitionBy("key").orderBy("seq")
+    want = {r.seq: (r.s, r.c) for r in df.select(
+        "seq", F.coalesce(F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, -1)),
+                          F.lit(0)).alias("s"),
+        F.last("f", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("c")).collect()}
+    for blocks in (1, 7, 1000):
+        sums = exclusive_running_sums(df, "key", "seq", {"s": "v"}, blocks=blocks)
+        filled = carry_last(df, "key", "seq", "f", "c", blocks=blocks)
+        got_s = {r.seq: r.s for r in sums.collect()}
+        got_c = {r.seq: r.c for r in filled.collect()}
+        assert {k: (got_s[k], got_c[k]) for k in got_s} == want
