@@ -12,6 +12,7 @@ Outcome of a request, first failing check wins:
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,10 +72,22 @@ class Intake:
     allocation: Allocation
     accepted: DataFrame       # decoded accepted requests
     customers: DataFrame
-    orders_added: DataFrame   # with seq
-    items_added: DataFrame
+    phone_ids: DataFrame      # (phone, customer_id) of every accepted phone
+    order_base: DataFrame | int
+    item_base: DataFrame | int
+    second_counts: DataFrame | None
     materials: DataFrame
 
+    @cached_property
+    def orders_added(self) -> DataFrame:
+        """Appended order headers (with seq), written once: the lines read them too."""
+        return materialize(append_orders(self.order_base, self.accepted, self.phone_ids,
+                                         self.second_counts), "intake-orders")
+
+    @cached_property
+    def items_added(self) -> DataFrame:
+        return append_order_items(self.item_base, self.accepted, self.orders_added)
+
     def rejects(self) -> DataFrame:
         return self.outcomes.filter(~F.col("accepted")).select("seq", "received_at", "reason",
                                                                "total")
@@ -104,11 +117,8 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
     accepted = materialize(full.filter(F.col("_ok")).drop("accepted", "reason", "_ok", "_why"),
                            "intake-accepted")
     new_customers, phone_ids = customer_upsert(customers, accepted)
-    orders_added = materialize(append_orders(orders, accepted, phone_ids, second_counts),
-                               "intake-orders")
-    items_added = append_order_items(items, accepted, orders_added)
-    return Intake(outcomes, allocation, accepted, new_customers, orders_added, items_added,
-                  allocation.materials)
+    return Intake(outcomes, allocation, accepted, new_customers, phone_ids, orders, items,
+                  second_counts, allocation.materials)
 
 
 def _coordinate(col: str, kind: str) -> Column:
