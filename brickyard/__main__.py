@@ -24,6 +24,7 @@ JOBS = {
     "customer_profiles": customers.customer_profiles,
     "normalize_phones": customers.normalize_phones,
     "phone_duplicate_customers": customers.phone_duplicate_customers,
+    "customer_reorder_gaps": customers.customer_reorder_gaps,
     "daily_revenue": revenue.daily_revenue,
     "admin_dashboard": revenue.admin_dashboard,
     "track_orders": order_views.track_orders,

@@ -93,3 +93,40 @@ def phone_duplicate_customers(customers: DataFrame) -> DataFrame:
               .filter(F.col("_spellings") > 1))
     return dialed.join(groups, "dial").select("dial", "id", "phone", "name", "group_size",
                                               "keep_id")
+
+
+SECONDS_PER_DAY = 86_400.0
+
+
+def customer_reorder_gaps(orders: DataFrame, as_of) -> DataFrame:
+    """Per customer with billable orders: how often they reorder and how long since the last.
+
+    Orders without customer_id or created_at are left out.  Consecutive orders are paired
+    through a global position over (customer, created_at, id) - the previous order is the
+    row at position - 1 when it belongs to the same customer - so a customer holding a large
+    share of all orders is still spread over many tasks.
+    """
+    placed = orders.filter(billable(F.col("status")) & F.col("customer_id").isNotNull()
+                           & F.col("created_at").isNotNull()).select(
+        "customer_id", "id", "created_at")
+    positioned = with_position(placed, [F.col("customer_id"), F.col("created_at"),
+                                        F.col("id")], name="_pos")
+    previous = positioned.select((F.col("_pos") + 1).alias("_pos"),
+                                 F.col("customer_id").alias("_prev_customer"),
+                                 F.col("created_at").alias("_prev_at"))
+    paired = positioned.join(previous, "_pos", "left")
+    seconds = lambda a, b: (F.unix_micros(F.col(a).cast("timestamp"))
+                            - F.unix_micros(F.col(b).cast("timestamp"))) / 1e6
+    gap = F.when(F.col("_prev_customer") == F.col("customer_id"),
+                 seconds("created_at", "_prev_at") / SECONDS_PER_DAY)
+    per_customer = paired.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.min("created_at").alias("first_order_at"),
+        F.max("created_at").alias("last_order_at"),
+        F.avg(gap).alias("mean_gap_days"),
+        F.max(gap).alias("longest_gap_days"))
+    since = ((F.unix_micros(as_of.cast("timestamp"))
+              - F.unix_micros(F.col("last_order_at").cast("timestamp"))) / 1e6 / SECONDS_PER_DAY)
+    return per_customer.select(
+        "customer_id", F.col("orders").cast("bigint"), "first_order_at", "last_order_at",
+        "mean_gap_days", "longest_gap_days", since.alias("days_since_last"))

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickyard.operators import customers as ops
 from brickyard.sources.tables import read_table
@@ -30,3 +33,11 @@ def normalize_phones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def phone_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.phone_duplicate_customers(read_table(spark, data_dir, "customers"))
+
+
+def customer_reorder_gaps(spark: SparkSession, data_dir: str,
+                          as_of: dt.datetime = dt.datetime(2025, 12, 30, 12, 0, 0)) -> DataFrame:
+    """Reorder rhythm per customer: orders, first and last order, mean and longest gap in
+    days between consecutive billable orders, and days since the last one at ``as_of``."""
+    stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    return ops.customer_reorder_gaps(read_table(spark, data_dir, "shop_orders"), stamp)

@@ -73,3 +73,38 @@ def test_defaults_fill_only_omitted_columns(spark):
                                "id bigint, name string, price decimal(10,2), stock int")
     (row,) = with_defaults(df, "materials", F.lit(T).cast("timestamp_ntz")).collect()
     assert (row.unit, row.stock, row.active, row.created_at) == ("bag", None, 1, T)
+
+
+def test_reorder_gaps_match_a_direct_computation(spark, sf0001):
+    import duckdb
+    from brickyard.plans.customers import customer_reorder_gaps
+    rows = duckdb.connect().execute(
+        f"SELECT customer_id, id, created_at FROM read_parquet('{sf0001}/shop_orders.parquet') "
+        "WHERE status IS NOT NULL AND status NOT IN ('cancelled', 'rejected') "
+        "AND customer_id IS NOT NULL AND created_at IS NOT NULL").fetchall()
+    per = {}
+    for c, i, t in sorted(rows, key=lambda r: (r[0], r[2], r[1])):
+        per.setdefault(c, []).append(t)
+    got = {r.customer_id: r for r in customer_reorder_gaps(spark, sf0001).collect()}
+    assert set(got) == set(per)
+    for c, times in per.items():
+        gaps = [(b - a).total_seconds() / 86400 for a, b in zip(times, times[1:])]
+        r = got[c]
+        assert (r.orders, r.first_order_at, r.last_order_at) == (len(times), times[0], times[-1])
+        if gaps:
+            assert abs(r.mean_gap_days - sum(gaps) / len(gaps)) < 1e-6
+            assert abs(r.longest_gap_days - max(gaps)) < 1e-6
+        else:
+            assert r.mean_gap_days is None and r.longest_gap_days is None
+
+
+def test_reorder_gaps_with_a_dominant_customer(spark):
+    from brickyard.operators.customers import customer_reorder_gaps
+    rows = [(i, 1 if i % 3 else 2, "p", "100", "pending", T + dt.timedelta(days=i * (i % 4 + 1)))
+            for i in range(1, 60)]
+    out = {r.customer_id: r for r in customer_reorder_gaps(
+        _orders(spark, rows), F.lit(T).cast("timestamp_ntz")).collect()}
+    for cust in (1, 2):
+        times = sorted(t for i, c, _, _, _, t in rows if c == cust)
+        gaps = [(b - a).days for a, b in zip(times, times[1:])]
+        assert out[cust].orders == len(times) and out[cust].longest_gap_days == max(gaps)
