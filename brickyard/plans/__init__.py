@@ -10,7 +10,7 @@ from pathlib import Path
 SQL_DIR = Path(__file__).parent
 
 
-def reference_sql(name: str) -> str:
+def job_sql(name: str) -> str:
     """The SQL statement stored beside the plans for job ``name``."""
     return (SQL_DIR / f"{name}.sql").read_text()
 
