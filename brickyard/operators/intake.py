@@ -99,12 +99,15 @@ def candidate_lines(checked: DataFrame) -> DataFrame:
 
 def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame,
                  orders: DataFrame | int, items: DataFrame | int,
-                 second_counts: DataFrame | None = None) -> Intake:
+                 second_counts: DataFrame | None = None,
+                 customer_base: int | None = None) -> Intake:
     """Run intake over ``requests`` (one row per distinct seq).
 
     ``orders`` and ``items`` serve only for their largest ids; a caller that carries those
     between runs may pass the ids themselves.  ``second_counts`` (second, accepted) counts
-    requests accepted by earlier runs per arrival second, for order numbers."""
+    requests accepted by earlier runs per arrival second, for order numbers.  A caller that
+    passes only the customers it may touch gives the largest customer id so far as
+    ``customer_base``."""
     checked = materialize(checked_requests(requests), "intake-checked")
     allocation = allocate_stock(materials, candidate_lines(checked))
     decided = checked.join(allocation.decisions, "seq", "left")
@@ -116,7 +119,7 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
         F.round("total", 2).cast("decimal(20,2)").alias("total"))
     accepted = materialize(full.filter(F.col("_ok")).drop("accepted", "reason", "_ok", "_why"),
                            "intake-accepted")
-    new_customers, phone_ids = customer_upsert(customers, accepted)
+    new_customers, phone_ids = customer_upsert(customers, accepted, customer_base)
     return Intake(outcomes, allocation, accepted, new_customers, phone_ids, orders, items,
                   second_counts, allocation.materials)
 
@@ -133,8 +136,10 @@ def upsert_customers(customers: DataFrame, accepted: DataFrame) -> DataFrame:
     return customer_upsert(customers, accepted)[0]
 
 
-def customer_upsert(customers: DataFrame, accepted: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(customers after intake, (phone, customer_id) of every accepted phone)."""
+def customer_upsert(customers: DataFrame, accepted: DataFrame,
+                    customer_base: int | None = None) -> tuple[DataFrame, DataFrame]:
+    """(customers after intake, (phone, customer_id) of every accepted phone).  New ids start
+    above ``customer_base`` (default: the largest id in ``customers``)."""
     per_phone = accepted.groupBy("phone").agg(
         F.max_by(F.struct(
             F.col("name"), F.col("address"),
@@ -154,7 +159,8 @@ def customer_upsert(customers: DataFrame, accepted: DataFrame) -> tuple[DataFram
     fresh = per_phone.join(customers.select("phone"), "phone", "left_anti")
     numbered = with_position(fresh, [F.col("first_seq").asc()], name="_n")
     inserted = numbered.select(
-        (F.lit(largest_id(customers)) + F.col("_n")).cast("bigint").alias("id"),
+        (F.lit(largest_id(customers) if customer_base is None else customer_base)
+         + F.col("_n")).cast("bigint").alias("id"),
         F.col("last.name").alias("name"), "phone", F.col("first.email").alias("email"),
         F.col("last.address").alias("address"), F.col("last.lat").alias("lat"),
         F.col("last.lng").alias("lng"), F.col("first.received_at").alias("created_at"))

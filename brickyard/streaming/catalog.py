@@ -11,7 +11,7 @@ from brickyard.streaming.common import StateTables, latest_version, run_snapshot
 
 
 def catalog_step(materials: DataFrame):
-    def step(batch: DataFrame, state: StateTables | None) -> StateTables:
+    def step(batch: DataFrame, state: StateTables | None, batch_id: int) -> StateTables:
         current = materials if state is None else state["materials"]
         return {"materials": maintain_catalog(current, batch)}
     return step

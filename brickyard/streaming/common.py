@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from brickyard.sources import publish as pub
 
 StateTables = dict[str, DataFrame]
-Step = Callable[[DataFrame, StateTables | None], StateTables]
+Step = Callable[[DataFrame, StateTables | None, int], StateTables]
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -34,9 +34,9 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str
                         available_now: bool = True):
     """Run ``step`` over the log files in ``source`` until they are consumed.
 
-    ``step(batch, state)`` gets the batch (one row per new seq) and the previous published
-    tables (None before the first batch) and returns the tables to publish; those named in
-    ``state_names`` are handed to the next batch.
+    ``step(batch, state, batch_id)`` gets the batch (one row per new seq), the previous
+    published tables (None before the first batch) and the batch id, and returns the tables
+    to publish; those named in ``state_names`` are handed to the next batch.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -49,7 +49,7 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str
         session = batch.sparkSession
         prev = previous_version(session, root, batch_id)
         state = read_state(session, root, prev, state_names) if prev is not None else None
-        pub.publish(session, step(batch, state), root, batch_id)
+        pub.publish(session, step(batch, state, batch_id), root, batch_id)
 
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{root}/_checkpoint"))

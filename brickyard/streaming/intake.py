@@ -1,5 +1,11 @@
 """Continuous order intake: each micro-batch of order requests is placed against the stock,
-customers and ids left by the batches before it."""
+customers and ids left by the batches before it.
+
+Only the customers a batch can touch are read: those whose phone appears in the batch,
+taken from the starting snapshot overlaid by earlier batches' customer changes.  Each batch
+publishes its customer changes (updated and inserted rows), the appended orders and lines,
+the new stock, the carried ids and order-number counters, and every request's outcome.
+"""
 
 from __future__ import annotations
 
@@ -12,26 +18,58 @@ from brickyard.sources import publish as pub
 from brickyard.sources.tables import SCHEMAS
 from brickyard.streaming.common import StateTables, run_snapshot_stream
 
-STATE = ["materials", "customers", "ids", "second_counts"]
+STATE = ["materials", "ids", "second_counts"]
+CUSTOMER_COLUMNS = ["id", "name", "phone", "email", "address", "lat", "lng", "created_at"]
+
+
+def _customer_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """Customer changes of the published batches (older than ``before``), with their batch."""
+    versions = [v for v in pub.published_versions(spark, root)
+                if before is None or int(v) < before]
+    if not versions:
+        return None
+    return spark.read.parquet(*[f"{pub.version_path(root, v)}/customer_changes"
+                                for v in versions]).withColumn(
+        "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
+
+
+def _overlay(base: DataFrame, changes: DataFrame | None) -> DataFrame:
+    """Base rows overlaid by each customer's latest change (new customers included)."""
+    if changes is None:
+        return base.select(*CUSTOMER_COLUMNS)
+    stacked = (base.select(*CUSTOMER_COLUMNS).withColumn("_v", F.lit(-1).cast("bigint"))
+               .unionByName(changes.select(*CUSTOMER_COLUMNS, "_v")))
+    latest = stacked.groupBy("id").agg(F.max_by(F.struct(*CUSTOMER_COLUMNS[1:]), "_v")
+                                       .alias("_c"))
+    return latest.select("id", *[F.col(f"_c.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
 
 
 def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
-                items: DataFrame):
+                items: DataFrame, root: str):
     """The batch function, closed over the snapshot tables the stream starts from."""
 
-    def step(batch: DataFrame, state: StateTables | None) -> StateTables:
+    def step(batch: DataFrame, state: StateTables | None, batch_id: int) -> StateTables:
         spark = batch.sparkSession
         if state is None:
             state = {
-                "materials": materials, "customers": customers,
+                "materials": materials,
                 "ids": spark.createDataFrame(
-                    [(largest_id(orders), largest_id(items))],
-                    "order_id bigint, item_id bigint"),
+                    [(largest_id(orders), largest_id(items), largest_id(customers))],
+                    "order_id bigint, item_id bigint, customer_id bigint"),
                 "second_counts": spark.createDataFrame([], "second string, accepted bigint"),
             }
-        order_base, item_base = state["ids"].first()
-        result = intake.place_orders(batch, state["materials"], state["customers"],
-                                     int(order_base), int(item_base), state["second_counts"])
+        order_base, item_base, customer_base = (int(v) for v in state["ids"].first())
+        phones = (batch.select(F.try_variant_get(F.try_parse_json("body"), "$.phone", "string")
+                               .alias("phone"))
+                  .filter(F.col("phone").isNotNull()).distinct())
+        changes = _customer_changes(spark, root, before=batch_id)
+        touched = _overlay(
+            customers.join(phones, "phone", "left_semi"),
+            None if changes is None else changes.join(phones, "phone", "left_semi"))
+        result = intake.place_orders(batch, state["materials"], touched, order_base,
+                                     item_base, state["second_counts"], customer_base)
+        changed = result.customers.join(result.phone_ids.select("phone"), "phone",
+                                        "left_semi").select(*CUSTOMER_COLUMNS)
         added = result.orders_added
         counts = (state["second_counts"].unionByName(
             added.groupBy(F.substring("order_number", 4, 14).alias("second"))
@@ -39,10 +77,13 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
             .groupBy("second").agg(F.sum("accepted").alias("accepted")))
         max_order = added.agg(F.max("id")).first()[0]
         max_item = result.items_added.agg(F.max("id")).first()[0]
-        ids = spark.createDataFrame([(int(max_order or order_base), int(max_item or item_base))],
-                                    "order_id bigint, item_id bigint")
-        return {"materials": result.materials, "customers": result.customers, "ids": ids,
-                "second_counts": counts, "orders_added": added,
+        max_customer = changed.agg(F.max("id")).first()[0]
+        ids = spark.createDataFrame(
+            [(int(max_order or order_base), int(max_item or item_base),
+              max(int(max_customer or 0), customer_base))],
+            "order_id bigint, item_id bigint, customer_id bigint")
+        return {"materials": result.materials, "ids": ids, "second_counts": counts,
+                "customer_changes": changed, "orders_added": added,
                 "order_items_added": result.items_added, "rejects": result.rejects(),
                 "outcomes": result.outcomes}
 
@@ -53,10 +94,15 @@ def run_order_intake_stream(spark: SparkSession, source: str, root: str, materia
                             customers: DataFrame, orders: DataFrame, items: DataFrame,
                             files_per_batch: int = 1):
     return run_snapshot_stream(spark, source, SCHEMAS["order_requests"], root, STATE,
-                               intake_step(materials, customers, orders, items),
+                               intake_step(materials, customers, orders, items, root),
                                files_per_batch)
 
 
+def current_customers(spark: SparkSession, root: str, customers: DataFrame) -> DataFrame:
+    """The starting customers overlaid by every published batch's customer changes."""
+    return _overlay(customers, _customer_changes(spark, root))
+
+
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Every request's outcome over all published batches."""
     versions = pub.published_versions(spark, root)
