@@ -21,11 +21,13 @@ def run_intake(spark: SparkSession, data_dir: str) -> ops.Intake:
 
 
 def publish_intake(spark: SparkSession, result: ops.Intake, root: str, version: str | int = 0) -> str:
-    """Write the intake's tables as one version: the new customers and materials snapshots,
-    the orders and lines appended, the rejected requests with their reason and every
-    request's outcome.  The version becomes visible only once all are written."""
+    """Write the intake's tables as one version: the customers it inserted or updated
+    (overlaying the customers table by id), the new materials snapshot, the orders and lines
+    appended, the rejected requests with their reason and every request's outcome.  The
+    version becomes visible only once all are written."""
+    changed = result.customers.join(result.phone_ids.select("phone"), "phone", "left_semi")
     return pub.publish(spark, {
-        "customers": result.customers,
+        "customer_changes": changed,
         "materials": result.materials,
         "orders_added": result.orders_added,
         "order_items_added": result.items_added,

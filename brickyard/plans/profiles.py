@@ -16,14 +16,18 @@ def _decisions(spark: SparkSession, data_dir: str):
 
 
 def update_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the edits to customers and their orders, publish both tables (with the rejected
-    edits) as one version, and return the new customers."""
+    """Apply the edits to customers and their orders, publish both (with the rejected edits)
+    as one version, and return the new customers.  Only the orders of edited customers
+    change, so only those rows are published (``order_changes``, overlaying the orders
+    table by id)."""
     customers, decisions = _decisions(spark, data_dir)
     orders = read_table(spark, data_dir, "shop_orders")
+    edited = decisions.filter(decisions["accepted"]).select("customer_id").distinct()
     root = new_run_dir(spark, "profiles")
     pub.publish(spark, {
         "customers": ops.apply_profile_edits(customers, decisions),
-        "shop_orders": ops.cascade_to_orders(orders, decisions),
+        "order_changes": ops.cascade_to_orders(orders, decisions).join(
+            edited, "customer_id", "left_semi"),
         "rejects": decisions.filter(~decisions["accepted"]).select("seq", "customer_id",
                                                                    "reason"),
     }, root, 0)

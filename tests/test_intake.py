@@ -181,3 +181,21 @@ def test_daily_demand_adds_up_to_the_shortfall(spark, sf0001):
         sums[r.material_id] = (a + r.requested, b + r.granted)
         assert r.refused == r.requested - r.granted >= 0
     assert sums == per_material
+
+
+def test_published_intake_version(spark, sf0001):
+    import tempfile
+    from brickyard.plans import intake as plan
+    from brickyard.sources import publish as pub
+    result = plan.run_intake(spark, sf0001)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    plan.publish_intake(spark, result, root, 0)
+    assert pub.published_versions(spark, root) == ["0"]
+    changed = {r.id: tuple(r) for r in pub.read_published(spark, root, 0, "customer_changes").collect()}
+    full = {r.id: tuple(r) for r in result.customers.collect()}
+    accepted_phones = {r.phone for r in result.accepted.select("phone").collect()}
+    assert {v[2] for v in changed.values()} == accepted_phones
+    assert all(full[k] == v for k, v in changed.items())
+    outcomes = pub.read_published(spark, root, 0, "outcomes")
+    assert outcomes.filter("accepted").count() == pub.read_published(
+        spark, root, 0, "orders_added").count()
