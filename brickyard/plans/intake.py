@@ -25,7 +25,8 @@ def publish_intake(spark: SparkSession, result: ops.Intake, root: str, version:
     (overlaying the customers table by id), the new materials snapshot, the orders and lines
     appended, the rejected requests with their reason and every request's outcome.  The
     version becomes visible only once all are written."""
-    changed = result.customers.join(result.phone_ids.select("phone"), "phone", "left_semi")
+    changed = result.customers.join(result.phone_ids.select("phone"), "phone",
+                                    "left_semi").select(*result.customers.columns)
     return pub.publish(spark, {
         "customer_changes": changed,
         "materials": result.materials,

@@ -27,7 +27,7 @@ def update_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     pub.publish(spark, {
         "customers": ops.apply_profile_edits(customers, decisions),
         "order_changes": ops.cascade_to_orders(orders, decisions).join(
-            edited, "customer_id", "left_semi"),
+            edited, "customer_id", "left_semi").select(*orders.columns),
         "rejects": decisions.filter(~decisions["accepted"]).select("seq", "customer_id",
                                                                    "reason"),
     }, root, 0)
