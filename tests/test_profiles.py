@@ -69,3 +69,21 @@ def test_profile_edits_match_serial_model(spark, which):
         if s and "_ts" in s:
             assert (r.customer_name, r.customer_phone, r.delivery_address, r.updated_at) == \
                    (s["name"], s["phone"], s["address"], s["_ts"])
+
+
+def test_update_profiles_publishes_only_edited_orders(spark, sf0001):
+    from brickyard.plans import profiles as plan
+    from brickyard.session import checkpoint_root
+    from brickyard.sources import publish as pub
+    new_customers = plan.update_profiles(spark, sf0001)
+    assert new_customers.count() == read_table(spark, sf0001, "customers").count()
+    runs = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{checkpoint_root(spark)}/brickyard/profiles")
+    fs = runs.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    latest = max(fs.listStatus(runs), key=lambda s: s.getModificationTime()).getPath().toString()
+    changes = pub.read_published(spark, latest, 0, "order_changes")
+    decisions = profiles.decide_edits(read_table(spark, sf0001, "customers"),
+                                      read_log(spark, sf0001, "profile_edits"))
+    edited = {r.customer_id for r in decisions.filter("accepted").collect()}
+    assert {r.customer_id for r in changes.select("customer_id").collect()} <= edited
+    assert changes.columns == read_table(spark, sf0001, "shop_orders").columns
