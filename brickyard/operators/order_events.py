@@ -56,6 +56,13 @@ def event_effects(orders: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def order_status_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
+    """Every applied event with the order's status before and after it.
+
+    ``status_after`` is a forward fill of status-setting events per order (block-wise over
+    seq, so an order with a very long history is spread over many tasks).  ``status_before``
+    is the same fill over strictly earlier events: events are placed at 2*seq+1 and probes
+    at 2*seq, so each probe sees exactly the events before it.  The snapshot status stands
+    in where no earlier event set one."""
     effects = event_effects(orders, events)
     bounds = order_range(effects, "seq")
     setting = F.when(F.col("sets_status"), F.struct(F.col("new_status").alias("s")))
