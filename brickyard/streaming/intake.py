@@ -1,10 +1,11 @@
 """Continuous order intake: each micro-batch of order requests is placed against the stock,
 customers and ids left by the batches before it.
 
-Only the customers a batch can touch are read: those whose phone appears in the batch,
-taken from the starting snapshot overlaid by earlier batches' customer changes.  Each batch
-publishes its customer changes (updated and inserted rows), the appended orders and lines,
-the new stock, the carried ids and order-number counters, and every request's outcome.
+Only the rows a batch can touch are read: the customers whose phone appears in the batch
+and the materials its requests name, each taken from the starting snapshot overlaid by
+earlier batches' changes.  Each batch publishes its customer changes (updated and inserted
+rows), the new stock of the materials it named, the appended orders and lines, the carried
+ids and order-number counters, and every request's outcome.
 """
 
 from __future__ import annotations
@@ -15,33 +16,35 @@ from pyspark.sql import functions as F
 from brickyard.operators import intake
 from brickyard.operators.catalog import largest_id
 from brickyard.sources import publish as pub
+from brickyard.sources.requests import decode_requests
 from brickyard.sources.tables import SCHEMAS
 from brickyard.streaming.common import StateTables, run_snapshot_stream
 
-STATE = ["materials", "ids", "second_counts"]
+STATE = ["ids", "second_counts"]
 CUSTOMER_COLUMNS = ["id", "name", "phone", "email", "address", "lat", "lng", "created_at"]
 
 
-def _customer_changes(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """Customer changes of the published batches (older than ``before``), with their batch."""
+def _changes(spark: SparkSession, root: str, table: str,
+             before: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` published by the batches older than ``before``, with their batch."""
     versions = [v for v in pub.published_versions(spark, root)
                 if before is None or int(v) < before]
     if not versions:
         return None
-    return spark.read.parquet(*[f"{pub.version_path(root, v)}/customer_changes"
+    return spark.read.parquet(*[f"{pub.version_path(root, v)}/{table}"
                                 for v in versions]).withColumn(
         "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
 
 
-def _overlay(base: DataFrame, changes: DataFrame | None) -> DataFrame:
-    """Base rows overlaid by each customer's latest change (new customers included)."""
+def _overlay(base: DataFrame, changes: DataFrame | None,
+             columns: list[str] = CUSTOMER_COLUMNS) -> DataFrame:
+    """Base rows overlaid by each id's latest change (new ids included)."""
     if changes is None:
-        return base.select(*CUSTOMER_COLUMNS)
-    stacked = (base.select(*CUSTOMER_COLUMNS).withColumn("_v", F.lit(-1).cast("bigint"))
-               .unionByName(changes.select(*CUSTOMER_COLUMNS, "_v")))
-    latest = stacked.groupBy("id").agg(F.max_by(F.struct(*CUSTOMER_COLUMNS[1:]), "_v")
-                                       .alias("_c"))
-    return latest.select("id", *[F.col(f"_c.{c}").alias(c) for c in CUSTOMER_COLUMNS[1:]])
+        return base.select(*columns)
+    stacked = (base.select(*columns).withColumn("_v", F.lit(-1).cast("bigint"))
+               .unionByName(changes.select(*columns, "_v")))
+    latest = stacked.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), "_v").alias("_c"))
+    return latest.select("id", *[F.col(f"_c.{c}").alias(c) for c in columns[1:]])
 
 
 def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
@@ -52,7 +55,6 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
         spark = batch.sparkSession
         if state is None:
             state = {
-                "materials": materials,
                 "ids": spark.createDataFrame(
                     [(largest_id(orders), largest_id(items), largest_id(customers))],
                     "order_id bigint, item_id bigint, customer_id bigint"),
@@ -66,7 +68,14 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
         touched = _overlay(
             customers.join(phones, "phone", "left_semi"),
             None if changes is None else changes.join(phones, "phone", "left_semi"))
-        result = intake.place_orders(batch, state["materials"], touched, order_base,
+        named = (decode_requests(batch).select(F.explode("items").alias("i"))
+                 .select(F.col("i.id").alias("id")).filter(F.col("id").isNotNull()).distinct())
+        stock_changes = _changes(spark, root, "material_changes", before=batch_id)
+        stock = _overlay(
+            materials.join(named, "id", "left_semi"),
+            None if stock_changes is None else stock_changes.join(named, "id", "left_semi"),
+            materials.columns)
+        result = intake.place_orders(batch, stock, touched, order_base,
                                      item_base, state["second_counts"], customer_base)
         changed = result.customers.join(result.phone_ids.select("phone"), "phone",
                                         "left_semi").select(*CUSTOMER_COLUMNS)
@@ -82,7 +91,7 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
             [(int(max_order or order_base), int(max_item or item_base),
               max(int(max_customer or 0), customer_base))],
             "order_id bigint, item_id bigint, customer_id bigint")
-        return {"materials": result.materials, "ids": ids, "second_counts": counts,
+        return {"material_changes": result.materials, "ids": ids, "second_counts": counts,
                 "customer_changes": changed, "orders_added": added,
                 "order_items_added": result.items_added, "rejects": result.rejects(),
                 "outcomes": result.outcomes}
@@ -98,11 +107,21 @@ def run_order_intake_stream(spark: SparkSession, source: str, root: str, materia
                                files_per_batch)
 
 
+def _customer_changes(spark: SparkSession, root: str,
+                      before: int | None = None) -> DataFrame | None:
+    return _changes(spark, root, "customer_changes", before)
+
+
 def current_customers(spark: SparkSession, root: str, customers: DataFrame) -> DataFrame:
     """The starting customers overlaid by every published batch's customer changes."""
     return _overlay(customers, _customer_changes(spark, root))
 
 
+def current_materials(spark: SparkSession, root: str, materials: DataFrame) -> DataFrame:
+    """The starting materials overlaid by every published batch's new stock."""
+    return _overlay(materials, _changes(spark, root, "material_changes"), materials.columns)
+
+
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Every request's outcome over all published batches."""
     versions = pub.published_versions(spark, root)
