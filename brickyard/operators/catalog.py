@@ -86,20 +86,24 @@ def _valid_listing(changes: DataFrame) -> Column:
             & (F.coalesce(F.length("unit"), F.lit(0)) <= UNIT_MAX))
 
 
-def maintain_catalog(materials: DataFrame, changes: DataFrame) -> DataFrame:
+def maintain_catalog(materials: DataFrame, changes: DataFrame,
+                     id_base: int | None = None) -> DataFrame:
     """Apply a change log (one row per distinct ``seq``) to the materials snapshot.
 
     The result equals applying the changes one at a time in ``seq`` order: valid adds get
     ids above the largest so far in seq order; an edit or hide only reaches a material that
     exists when it is applied (in the snapshot, or added by an earlier change); the last
     edit sets the listing fields, the last edit-or-hide sets ``active`` and ``updated_at``.
+    ``id_base`` is the largest id so far, for a caller that passes only the rows the
+    changes name.
     """
     base = materials.select(*MATERIAL_COLUMNS)
     valid = _valid_listing(changes)
     adds = changes.filter((F.col("action") == "add") & valid)
     numbered = with_position(adds, [F.col("seq").asc()], name="_n")
     added = numbered.select(
-        (F.lit(largest_id(materials)) + F.col("_n")).cast("bigint").alias("id"),
+        (F.lit(largest_id(materials) if id_base is None else id_base)
+         + F.col("_n")).cast("bigint").alias("id"),
         "name", "category", "price", "unit", "stock",
         F.coalesce("image_url", F.lit("")).alias("image_url"),
         F.coalesce("description", F.lit("")).alias("description"),

@@ -61,5 +61,4 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str, source: str | Non
     catalog_stream.run_catalog_stream(
         spark, source or table_path(data_dir, "material_changes"), root, materials,
         files_per_batch)
-    current = catalog_stream.current_materials(spark, root)
-    return materials if current is None else current
+    return catalog_stream.current_materials(spark, root, materials)

@@ -1,28 +1,49 @@
-"""Catalog upkeep kept current from the material change stream."""
+"""Catalog upkeep kept current from the material change stream.
+
+Each batch reads only the materials its changes name (the starting snapshot overlaid by
+earlier batches' changes), continues ids above the largest so far (carried between
+batches), and publishes only the rows it edited, hid or added.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from brickyard.operators.catalog import maintain_catalog
+from brickyard.operators.catalog import largest_id, maintain_catalog
 from brickyard.sources.tables import SCHEMAS
-from brickyard.sources import publish as pub
-from brickyard.streaming.common import StateTables, latest_version, run_snapshot_stream
+from brickyard.streaming.common import StateTables, run_snapshot_stream
+from brickyard.streaming.intake import _changes, _overlay
 
 
-def catalog_step(materials: DataFrame):
+def catalog_step(materials: DataFrame, root: str):
     def step(batch: DataFrame, state: StateTables | None, batch_id: int) -> StateTables:
-        current = materials if state is None else state["materials"]
-        return {"materials": maintain_catalog(current, batch)}
+        spark = batch.sparkSession
+        base = largest_id(materials) if state is None else int(state["ids"].first()[0])
+        named = (batch.select(F.col("material_id").alias("id"))
+                 .filter(F.col("id").isNotNull()).distinct())
+        earlier = _changes(spark, root, "materials", before=batch_id)
+        touched = _overlay(materials.join(named, "id", "left_semi"),
+                           None if earlier is None else earlier.join(named, "id", "left_semi"),
+                           materials.columns)
+        result = maintain_catalog(touched, batch, id_base=base)
+        changed = result.exceptAll(touched)
+        top = changed.agg(F.max("id")).first()[0]
+        ids = spark.createDataFrame([(max(base, int(top or 0)),)], "material_id bigint")
+        return {"materials": changed, "ids": ids}
     return step
 
 
 def run_catalog_stream(spark: SparkSession, source: str, root: str, materials: DataFrame,
                        files_per_batch: int = 1):
-    return run_snapshot_stream(spark, source, SCHEMAS["material_changes"], root,
-                               ["materials"], catalog_step(materials), files_per_batch)
+    return run_snapshot_stream(spark, source, SCHEMAS["material_changes"], root, ["ids"],
+                               catalog_step(materials, root), files_per_batch)
 
 
-def current_materials(spark: SparkSession, root: str) -> DataFrame | None:
-    version = latest_version(spark, root)
-    return None if version is None else pub.read_published(spark, root, version, "materials")
+def current_materials(spark: SparkSession, root: str,
+                      materials: DataFrame | None = None) -> DataFrame | None:
+    """The starting materials overlaid by every published batch's changed rows."""
+    changes = _changes(spark, root, "materials")
+    if materials is None:
+        return None if changes is None else changes.drop("_v")
+    return _overlay(materials, changes, materials.columns)

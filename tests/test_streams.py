@@ -73,7 +73,7 @@ def test_catalog_stream_continues_ids_across_batches(spark):
         spark.createDataFrame(p, SCHEMAS["material_changes"]).coalesce(1).write.mode(
             "append").parquet(source)
     run_catalog_stream(spark, source, root, materials)
-    got = current_materials(spark, root)
+    got = current_materials(spark, root, materials)
     every = spark.createDataFrame([c for p in parts for c in p], SCHEMAS["material_changes"])
     assert _same(got, maintain_catalog(materials, every.dropDuplicates(["seq"])))
     names = {r.id: (r.name, r.active) for r in got.collect()}
