@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.llm.nearest_vectors import nearest_by_inner_product
+from brickyard.llm.similar_vectors import similar_vectors
 from brickyard.llm.simhash import near_duplicates
 
 
@@ -26,3 +27,9 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(F.col("id").alias("doc_id"),
                         F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                         "component_id")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links and near-duplicate group of every embedding at a cosine of 0.9 or more."""
+    found = similar_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
+    return found.withColumnRenamed("id", "vec_id")
