@@ -3,12 +3,20 @@ table, applies one operator to a whole table and returns one DataFrame."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.llm.main_text import extract_main_text
+from brickyard.llm.mixing import copies_to_take
 from brickyard.llm.nearest_vectors import nearest_by_inner_product
+from brickyard.llm.packing import pack_documents
+from brickyard.llm.personal_data import find_personal_data, learn_patterns
+from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.similar_vectors import similar_vectors
 from brickyard.llm.simhash import near_duplicates
+from brickyard.llm.token_counts import count_tokens
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -33,3 +41,52 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and near-duplicate group of every embedding at a cosine of 0.9 or more."""
     found = similar_vectors(_table(spark, data_dir, "embeddings"), min_cosine=0.9)
     return found.withColumnRenamed("id", "vec_id")
+
+
+#: Weights that the sources of a mix take in turn.
+SOURCE_WEIGHTS = [5.0, 2.0, 1.0]
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, and its source's target."""
+    plan = copies_to_take(_table(spark, data_dir, "documents"), SOURCE_WEIGHTS, share=1.5, most=2.0)
+    return plan.select(F.col("id").alias("doc_id"), "size", "source_size", "target",
+                       (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def vocabulary_file(name: str) -> str:
+    """A file of the folder of public vocabularies that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences of at most 1024 tokens."""
+    return pack_documents(_table(spark, data_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"),
+                          capacity=1024)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document from its text, its source and its language in that source."""
+    documents = _table(spark, data_dir, "documents")
+    weights = learn_quality(documents, _table(spark, data_dir, "labels"))
+    judged = judge_quality(documents.select("doc_id", "text", "source", "lang"), weights,
+                           F.col("source"), F.col("lang"))
+    return judged.select("doc_id", "evidence", "prior", "quality", "kept")
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words and unigram tokens of every document."""
+    found = count_tokens(_table(spark, data_dir, "documents"), vocabulary_file("piece_bpe_32k.model"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document, of fixed form and announced by learned patterns."""
+    documents = _table(spark, data_dir, "documents")
+    return find_personal_data(documents, learn_patterns(documents)).withColumnRenamed("id", "doc_id")
+
+
+def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
