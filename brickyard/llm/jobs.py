@@ -16,6 +16,7 @@ from brickyard.llm.personal_data import find_personal_data, learn_patterns
 from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.similar_vectors import similar_vectors
 from brickyard.llm.simhash import near_duplicates
+from brickyard.llm.site_trust import Rule, judge_urls
 from brickyard.llm.token_counts import count_tokens
 
 
@@ -90,3 +91,14 @@ def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page."""
     pages = extract_main_text(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+#: Sites whose standing is known.  The verdict of all others follows from links.
+URL_RULES = [Rule("org", "/", "allow"), Rule("example.org", "/es/", "block"),
+             Rule("example.org", "/en/1", "block"), Rule("com", "/fr/", "allow"), Rule("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, fitting rule and verdict of every page's url."""
+    judged = judge_urls(_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
