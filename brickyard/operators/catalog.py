@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.operators.ranking import with_position
+from brickyard.operators.ranking import report_pos, with_position
 
 MATERIAL_COLUMNS = ["id", "name", "category", "price", "unit", "stock", "image_url",
                     "description", "active", "created_at", "updated_at"]
@@ -54,14 +54,14 @@ def browse_catalog(materials: DataFrame, category: str = "", search: str = "") -
     if search:
         kept = kept.filter(F.col("name").like(like_pattern(search)))
     cols = ["id", "name", "category", "price", "unit", "stock", "image_url", "description"]
-    return with_position(kept.select(*cols), catalog_order()).select("pos", *cols)
+    return with_position(kept.select(*cols), catalog_order()).select(report_pos(), *cols)
 
 
 def list_categories(materials: DataFrame) -> DataFrame:
     """Distinct categories of listed materials, NULL kept as one value, numbered ascending
     by code point with NULL last."""
     cats = materials.filter(F.col("active") == 1).select("category").distinct()
-    return with_position(cats, [F.col("category").asc_nulls_last()]).select("pos", "category")
+    return with_position(cats, [F.col("category").asc_nulls_last()]).select(report_pos(), "category")
 
 
 def inventory_listing(materials: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def inventory_listing(materials: DataFrame) -> DataFrame:
     order = [F.col("active").desc_nulls_first(), F.col("category").asc_nulls_last(),
              F.col("name").asc(), F.col("id").asc()]
     return with_position(materials.select(*MATERIAL_COLUMNS), order).select(
-        "pos", *MATERIAL_COLUMNS)
+        report_pos(), *MATERIAL_COLUMNS)
 
 
 def low_stock(materials: DataFrame, threshold: int = 50) -> DataFrame:

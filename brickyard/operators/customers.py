@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from brickyard.functions.phones import dial_number
 from brickyard.functions.text import billable, rupee_text, timestamp_text
 from brickyard.operators.nesting import attach_lines
-from brickyard.operators.ranking import newest_first, top_n_per_key, with_position
+from brickyard.operators.ranking import (newest_first, report_pos, top_n_per_key,
+                                         with_position)
 
 HISTORY_LIMIT = 30  # orders shown on a customer's profile page
 
@@ -30,7 +31,7 @@ def customer_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce(F.col("_spent").cast("double"), F.lit(0.0)).alias("total_spent"))
     positioned = with_position(report, newest_first("_created"))
-    return positioned.select("pos", "id", "name", "phone", "email", "address", "lat", "lng",
+    return positioned.select(report_pos(), "id", "name", "phone", "email", "address", "lat", "lng",
                              "created_at", "order_count", "total_spent")
 
 

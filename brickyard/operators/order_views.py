@@ -10,7 +10,8 @@ from brickyard.functions import labels
 from brickyard.functions.items import PIECE_SEPARATOR, packed_piece, unpack_items
 from brickyard.functions.text import clean_key, indian_grouping, round_half_up_whole
 from brickyard.operators.nesting import attach_lines
-from brickyard.operators.ranking import newest_first, top_n_per_key, with_position
+from brickyard.operators.ranking import (newest_first, report_pos, top_n_per_key,
+                                         with_position)
 
 TRACKING_LIMIT = 10  # orders returned per tracking lookup
 MISSING_KEY = "__"   # placeholder for an absent lookup key; matches no stored value
@@ -54,8 +55,9 @@ def order_board(orders: DataFrame, items: DataFrame, status: str = "") -> DataFr
     chosen = orders.select(*ORDER_COLUMNS)
     if status:
         chosen = chosen.filter(F.col("status") == F.lit(status))
-    positioned = with_position(attach_lines(chosen, items), newest_first())
-    return positioned.select("pos", *ORDER_COLUMNS, "items")
+    # Only the sort keys are sorted; the wide rows meet their position by id.
+    places = with_position(chosen.select("id", "created_at"), newest_first()).select("id", report_pos())
+    return attach_lines(chosen, items).join(places, "id").select("pos", *ORDER_COLUMNS, "items")
 
 
 def order_lines_flat(orders: DataFrame, items: DataFrame) -> DataFrame:

@@ -12,14 +12,15 @@ holds a third of the table ships at most N rows per map task.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brickyard.session import materialize
+
 
 def with_position(df: DataFrame, order: list[Column], name: str = "pos",
                   partitions: int | None = None) -> DataFrame:
-    """Add a 1-based position column in the total order ``order``.
+    """Add a 1-based bigint position column in the total order ``order``.
 
     ``order`` must end in a unique key so the order is total and a recomputed partition
     produces the same numbers.
@@ -27,15 +28,12 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    # Row counts and rows must come from the same partitioning: the range bounds are sampled
-    # from the input, so the tagged rows are kept (memory, spilling to disk) and both the
-    # counts and the numbering read them.  A lost block is rebuilt from the same shuffle
-    # output, with the same bounds and the same total order inside the partition.
-    tagged = (ranged
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_row", F.monotonically_increasing_id()
-                          - F.shiftleft(F.spark_partition_id().cast("bigint"), 33))
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    # Row counts and rows must come from the same partitioning, whose bounds Spark samples from
+    # the input, so the tagged rows are written once to the shared folder and both read them.
+    tagged = materialize(
+        ranged.withColumn("_part", F.spark_partition_id())
+        .withColumn("_row", F.monotonically_increasing_id()
+                    - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)), "positions")
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
         "_part",
@@ -43,10 +41,15 @@ def with_position(df: DataFrame, order: list[Column], name: str = "pos",
             Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     # One row per partition: the broadcast side is bounded by the partition count.
     return (tagged.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.col("_offset") + F.col("_row") + 1).cast("int"))
+            .withColumn(name, F.col("_offset") + F.col("_row") + 1)
             .drop("_part", "_row", "_offset"))
 
 
+def report_pos() -> Column:
+    """The position as the int that reports show."""
+    return F.col("pos").cast("int").alias("pos")
+
+
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int,
                   rank_col: str = "rank") -> DataFrame:
     """Keep the first ``n`` rows per ``keys`` in ``order`` and number them 1..n."""

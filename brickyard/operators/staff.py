@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from brickyard.functions.text import clean_key, timestamp_text
 from brickyard.operators.catalog import largest_id
-from brickyard.operators.ranking import with_position
+from brickyard.operators.ranking import report_pos, with_position
 from brickyard.operators.running import carry_last
 from brickyard.session import materialize
 
@@ -176,6 +176,6 @@ def staff_queue(staff: DataFrame) -> DataFrame:
     positioned = with_position(staff.select("id", "email", "approved", "requested_at",
                                             "approved_at", "last_login"), order)
     return positioned.select(
-        "pos", "id", "email", "approved",
+        report_pos(), "id", "email", "approved",
         *[timestamp_text(F.col(c), "").alias(c) for c in ("requested_at", "approved_at",
                                                           "last_login")])

@@ -43,16 +43,15 @@ def apply_job_conf(spark: SparkSession) -> None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for lineage cuts and published tables.
 
-    Jobs that cut lineage or publish intermediate tables write below it.  The setting is read
-    from the session and never invented here: a cluster must name a folder every executor
-    can reach.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  A session that names none
+    uses one below its warehouse, which every executor can reach as well.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job output")
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

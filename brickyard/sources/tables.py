@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType, _parse_datatype_string
 
+from brickyard.session import apply_job_conf
+
 SCHEMAS = {
     "materials": (
         "id BIGINT, name STRING, category STRING, price DECIMAL(10,2), unit STRING, stock INT, "
@@ -61,7 +63,11 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one snapshot table or log from ``data_dir`` under its declared schema."""
+    """Read one snapshot table or log from ``data_dir`` under its declared schema.
+
+    Jobs start here, so the runtime settings they rely on are applied to the session as well.
+    """
+    apply_job_conf(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 

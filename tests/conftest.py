@@ -13,9 +13,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("brickyard-tests", master="local[4]", shuffle_partitions=8,
-                            extra={"spark.driver.memory": "4g"})
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+                            extra={"spark.driver.memory": "4g", "spark.checkpoint.dir":
+                                   tempfile.mkdtemp(prefix="run-", dir="/tmp")})
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
