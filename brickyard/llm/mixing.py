@@ -159,7 +159,8 @@ def mix_sources(documents: DataFrame, weights: list[float], share: float = 1.5,
     own, source, copies = (unused(documents, x) for x in ("_own_id", "_own_source", "_copies"))
     plan = materialize(plan.filter("copies > 0").select(
         F.col("id").alias(own), F.col("source").alias(source), F.col("copies").alias(copies)).distinct(), "mix")
-    taken = documents.join(plan, F.col(id_col).cast("bigint").eqNullSafe(F.col(own))
+    # The plan has a row per document, so it is merged and never broadcast, at any size.
+    taken = documents.join(plan.hint("merge"), F.col(id_col).cast("bigint").eqNullSafe(F.col(own))
                            & F.col(source_col).cast("string").eqNullSafe(F.col(source)))
     again = unused(documents, "_again")
     return (taken.withColumn(again, F.explode(F.sequence(F.lit(1), F.col(copies))))
