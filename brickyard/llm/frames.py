@@ -22,6 +22,15 @@ def unused(df: DataFrame, name: str) -> str:
     return name
 
 
+def in_small_batches(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to hand rows to Python in batches of 500.
+
+    Whole texts are long; the default of 10,000 rows holds hundreds of megabytes in a worker.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+    return df
+
+
 def usable_vector(vector: Column) -> Column:
     """True for vectors that have a direction: not null, not empty, every component present
     and finite, and at least one of them not zero."""

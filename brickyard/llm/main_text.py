@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.frames import unused
+from brickyard.llm.frames import in_small_batches, unused
 from brickyard.llm.urls import host_of
 from brickyard.session import materialize
 
@@ -190,7 +190,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     inside an article or main element never are.  Pages without a host form one together.
     The added name gets an underscore where ``pages`` has it already.
     """
-    templates = materialize(site_templates(pages, url_col, html_col, min_pages, min_share), "templates")
+    templates = materialize(site_templates(in_small_batches(pages), url_col, html_col, min_pages, min_share), "templates")
     host, found, text = (unused(pages, c) for c in ("_host", "_templates", "text"))
 
     @F.arrow_udf("string")

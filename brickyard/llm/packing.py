@@ -26,6 +26,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.llm.frames import in_small_batches
+
 #: How byte-level BPE of this vocabulary cuts a text before it merges.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
@@ -128,6 +130,6 @@ def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = 1024,
         packer.finish()
         yield packer.take()
 
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"),
+    texts = in_small_batches(documents).select(F.col(id_col).cast("bigint").alias("id"),
                              F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(pack, PIECES)

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.llm.frames import in_small_batches
 from brickyard.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -128,7 +129,7 @@ def all_spans(text: str, patterns: dict[str, int]) -> list[Span]:
 
 
 def _texts(documents: DataFrame, text_col: str) -> DataFrame:
-    return documents.select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
+    return in_small_batches(documents).select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
 
 
 def learn_patterns(documents: DataFrame, text_col: str = "text", min_share: float = 1e-3,
@@ -212,7 +213,7 @@ def find_personal_data(documents: DataFrame, patterns: dict[str, int], id_col: s
             yield pa.record_batch(out)
 
     counts = ", ".join(f"n_{kind} bigint" for kind in KINDS)
-    return documents.select(F.col(id_col).cast("bigint").alias("id"),
+    return in_small_batches(documents).select(F.col(id_col).cast("bigint").alias("id"),
                             F.col(text_col).cast("string").alias("text")).mapInArrow(
         search, f"id bigint, {counts}, base_sha256 string, spans string")
 
@@ -234,4 +235,4 @@ def hide_personal_data(documents: DataFrame, patterns: dict[str, int], text_col:
     def hidden(texts: pa.Array) -> pa.Array:
         return pa.array([hide(x) for x in texts.to_pylist()], pa.string())
 
-    return documents.withColumn(text_col, hidden(F.col(text_col).cast("string")))
+    return in_small_batches(documents).withColumn(text_col, hidden(F.col(text_col).cast("string")))

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.frames import unused
+from brickyard.llm.frames import in_small_batches, unused
 from brickyard.session import materialize
 
 
@@ -89,7 +89,7 @@ def learn_quality(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
     known = labels.filter(F.col(label_col).isin(0, 1)).select(
         F.col(id_col).alias("id"), F.col(label_col).cast("double").alias("good"))
     known = materialize(known.orderBy(F.xxhash64("id"), "id", "good").limit(sample_rows), "labels")
-    texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+    texts = in_small_batches(documents).select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     # Bounded by sample_rows, so its texts are read once and only their features leave.
     sample = texts.join(known, "id").select(features("text").alias("x"), "good").collect()
     rows = np.array([r["x"] for r in sample]).reshape(-1, FEATURES)
@@ -130,7 +130,7 @@ def judge_quality(documents: DataFrame, weights: np.ndarray, site: Column, secti
 
     own = evidence(F.col(text_col).cast("string"))
     site, section = site.cast("string"), section.cast("string")
-    scored = documents.select(site.alias("site"), section.alias("section"), own.alias("p"))
+    scored = in_small_batches(documents).select(site.alias("site"), section.alias("section"), own.alias("p"))
     sections = materialize(scored.groupBy("site", "section").agg(
         F.count(F.lit(1)).alias("n"), F.sum("p").alias("sum"), F.sum(F.col("p") ** 2).alias("squares")),
         "sections")

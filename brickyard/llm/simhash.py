@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.llm.components import linked_components
-from brickyard.llm.frames import unused
+from brickyard.llm.frames import in_small_batches, unused
 from brickyard.session import materialize
 
 ALL_BITS = (1 << 64) - 1
@@ -64,7 +64,7 @@ def fingerprints(documents: DataFrame, words_per_shingle: int, id_col: str = "do
             yield pa.record_batch({"id": batch.column("id"),
                                    "fingerprint": pa.array(np.array(found, np.uint64).view(np.int64))})
 
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"),
+    texts = in_small_batches(documents).select(F.col(id_col).cast("bigint").alias("id"),
                              F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(hash_texts, "id bigint, fingerprint bigint")
 

@@ -22,6 +22,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from brickyard.llm.frames import in_small_batches
+
 #: Stands for the blank before a word.
 SPACE = "▁"
 
@@ -99,6 +101,6 @@ def count_tokens(documents: DataFrame, model_path: str, id_col: str = "doc_id",
             yield pa.record_batch({"id": batch.column("id"), "n_words": pa.array(words, pa.int64()),
                                    "n_tokens": pa.array(tokens, pa.int64())})
 
-    texts = documents.select(F.col(id_col).cast("bigint").alias("id"),
+    texts = in_small_batches(documents).select(F.col(id_col).cast("bigint").alias("id"),
                              F.col(text_col).cast("string").alias("text"))
     return texts.mapInArrow(count, "id bigint, n_words bigint, n_tokens bigint")
