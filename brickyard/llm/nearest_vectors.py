@@ -123,11 +123,11 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int, id_co
     # Fill cells with whole buckets, in bucket order; a crowded bucket is dealt over several.
     layout: dict[tuple, list] = {}
     homes: dict[tuple, tuple[int, int]] = {}
-    cell, room = 0, cell_rows
+    cell, room, size = 0, cell_rows, None
     for r in sorted(counts, key=lambda r: (r["size"], r["t"], r["b"])):
         parts = math.ceil(r["count"] / cell_rows)
-        if r["count"] > room:
-            cell, room = cell + 1, cell_rows
+        if r["count"] > room or r["size"] != size:  # a cell is one matrix
+            cell, room, size = cell + 1, cell_rows, r["size"]
         homes[(r["size"], r["t"], *r["b"])] = (cell, parts)
         layout.setdefault((r["size"], r["t"]), []).append((r["b"], cell, parts, r["count"]))
         cell, room = cell + parts - 1, room - r["count"] if parts == 1 else 0
