@@ -49,15 +49,16 @@ def checked_requests(requests: DataFrame) -> DataFrame:
     stock allocation (NULL for candidates)."""
     decoded = decode_requests(requests)
     total = exact_total(F.col("items"))
+    # Values are compared as their columns round them, or one could pass and then not fit.
     constraint = (
         _too_long(F.col("name"), NAME_MAX) | _too_long(F.col("email"), EMAIL_MAX)
         | _too_long(F.col("phone"), PHONE_MAX)
         | F.exists("items", lambda i: _too_long(i["name"], NAME_MAX)
                    | _too_long(i["unit"], UNIT_MAX)
-                   | (F.abs(i["price_dbl"]) >= MONEY_LIMIT))
-        | (F.abs(F.col("total")) >= MONEY_LIMIT)
-        | F.coalesce(F.abs(F.col("lat")) >= LAT_LIMIT, F.lit(False))
-        | F.coalesce(F.abs(F.col("lng")) >= LNG_LIMIT, F.lit(False)))
+                   | (F.abs(F.round(i["price_dbl"], 2)) >= MONEY_LIMIT))
+        | (F.abs(F.round(F.col("total"), 2)) >= MONEY_LIMIT)
+        | F.coalesce(F.abs(F.round(F.col("lat"), 8)) >= LAT_LIMIT, F.lit(False))
+        | F.coalesce(F.abs(F.round(F.col("lng"), 8)) >= LNG_LIMIT, F.lit(False)))
     with_total = decoded.withColumn("total", total)
     return with_total.withColumn(
         "reason",
