@@ -6,49 +6,32 @@ requests covers the request's total quantity of that material.  A rejected reque
 nothing, so later requests may still fit - which is why a plain running sum (counting
 demand of rejected requests too) is wrong.
 
-The serial process is computed in rounds of whole-table DataFrame passes.  For every
-undecided request and material, ``lo`` is the demand of earlier accepted requests and ``hi``
-the demand of earlier accepted-or-undecided ones.  A request is accepted when
-``hi + qty <= stock`` on all of its materials (whatever the undecided ones do, it fits) and
-rejected when ``lo + qty > stock`` on any (it cannot fit).  The earliest undecided request
-has ``lo == hi`` on every material, so each round decides at least one request, and the
-result equals the serial one exactly.
-
-Each round also settles a head chunk serially: the earliest undecided requests, up to
-``CHUNK_LINES`` demand lines, are replayed one at a time in a single pandas task.  Every
-undecided request before a chunk member is itself in the chunk, so the member's stock is
-exactly ``stock - lo - (demand accepted earlier in the chunk)``.  Long dependency chains
-(which would otherwise cost one round per link) are settled a chunk at a time, while the
-chunk's size stays bounded whatever the table size.  Each round's state is checkpointed to the shared
-checkpoint folder, cutting lineage and surviving executor loss.  If the round limit is hit
-the job fails instead of returning a partial allocation.
+The serial process is computed in rounds over the lines still open.  Every open line carries
+``free``, the stock that earlier accepted requests leave it.  A request is rejected when it
+asks for more than ``free`` of any material, and accepted when all its lines fit even if every
+open request before it is accepted.  What a round accepts is taken from the ``free`` of later
+lines in the next one; decided lines are then left behind.  The earliest open request has no
+open one before it, so each round decides at least that request, and the result equals the
+serial one exactly.  Requests that each wait for the one before cost a round per link.
+
+Each round is written to the shared folder, which cuts lineage and survives executor loss.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
-import pandas as pd
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.operators.running import exclusive_running_sums, order_range
-from brickyard.session import discard, materialize_at
-
-MAX_ROUNDS = 10_000
-CHUNK_LINES = 200_000
-
-
-class AllocationDidNotConverge(RuntimeError):
-    """Raised when the round limit is reached with requests still undecided."""
+from brickyard.operators.running import block_edges, exclusive_running_sums
+from brickyard.session import materialize_at
 
 
 @dataclass
 class Allocation:
     decisions: DataFrame  # seq, accepted
-    lines: DataFrame      # seq, material_id, qty, stock, accepted  (one row per material)
+    lines: DataFrame      # seq, material_id, qty, accepted  (one row per request and material)
     materials: DataFrame  # the materials table with stock reduced by accepted demand
     rounds: int
 
@@ -61,93 +44,52 @@ def demand_lines(requests: DataFrame) -> DataFrame:
     return lines.groupBy("seq", "material_id").agg(F.sum("qty").alias("qty"))
 
 
-def _settle_chunk(lines: pd.DataFrame) -> pd.DataFrame:
-    """Replay the head chunk one request at a time.  ``lines`` holds, per (seq, material),
-    qty, stock and lo (demand of accepted requests before the chunk member)."""
-    lines = lines.sort_values(["seq", "material_id"], kind="stable")
-    seq = lines["seq"].to_numpy()
-    mat = lines["material_id"].to_numpy().tolist()
-    free = (lines["stock"].to_numpy() - lines["lo"].to_numpy()).tolist()
-    qty = lines["qty"].to_numpy().tolist()
-    starts = np.flatnonzero(np.r_[True, seq[1:] != seq[:-1]]).tolist() + [len(seq)]
-    taken: dict[int, int] = {}
-    out_seq, out_ok = [], []
-    for a, b in zip(starts[:-1], starts[1:]):
-        fits = all(free[i] - taken.get(mat[i], 0) >= qty[i] for i in range(a, b))
-        if fits:
-            for i in range(a, b):
-                taken[mat[i]] = taken.get(mat[i], 0) + qty[i]
-        out_seq.append(int(seq[a]))
-        out_ok.append(fits)
-    return pd.DataFrame({"seq": pd.Series(out_seq, dtype="int64"),
-                         "_serial": pd.Series(out_ok, dtype="bool")})
-
-
-def _round(state: DataFrame, bounds: tuple[int, int]) -> tuple[DataFrame, str]:
-    """One pass: decide every undecided request whose fate the bounds fix, and replay the
-    head chunk of undecided requests serially.  Returns the new state and the folder of the
-    round's running sums (no longer needed once the new state is written)."""
-    accepted, undecided = F.col("accepted") == F.lit(True), F.col("accepted").isNull()
+def _next_round(lines: DataFrame, edges: list[float]) -> DataFrame:
+    """The open lines of ``lines``, with what the last round accepted taken from their ``free``
+    and ``accepted`` set where that decides their request."""
     sums = exclusive_running_sums(
-        state.withColumn("_lo_q", F.when(accepted, F.col("qty")).otherwise(F.lit(0)))
-             .withColumn("_hi_q", F.when(accepted | undecided, F.col("qty"))
-                         .otherwise(F.lit(0))),
-        key="material_id", order="seq", values={"_lo": "_lo_q", "_hi": "_hi_q"},
-        bounds=bounds)
-    # The sums feed the chunk head, the chunk and the bounds verdicts: write them once.
-    sums, sums_path = materialize_at(sums.filter(F.col("accepted").isNull()),
-                                     "allocation-sums")
-    open_lines = sums
-    head = open_lines.select("seq").orderBy("seq").limit(CHUNK_LINES).agg(F.max("seq")).first()[0]
-    chunk = (open_lines.filter(F.col("seq") < F.lit(head))
-             .select("seq", "material_id", "qty", "stock", F.col("_lo").alias("lo"))
-             .groupBy(F.lit(0).alias("_chunk"))
-             .applyInPandas(lambda pdf: _settle_chunk(pdf), "seq bigint, _serial boolean"))
-    verdicts = (open_lines
-                .groupBy("seq")
-                .agg(F.bool_and(F.col("_hi") + F.col("qty") <= F.col("stock")).alias("_fits"),
-                     F.bool_or(F.col("_lo") + F.col("qty") > F.col("stock")).alias("_fails"))
-                .select("seq", F.when(F.col("_fits"), F.lit(True))
-                        .when(F.col("_fails"), F.lit(False)).alias("_new")))
-    return (state.join(verdicts, "seq", "left").join(chunk, "seq", "left")
-            .select("seq", "material_id", "qty", "stock",
-                    F.coalesce(F.col("accepted"), F.col("_serial"), F.col("_new"))
-                    .alias("accepted"))), sums_path
-
-
-def allocate_stock(materials: DataFrame, lines: DataFrame,
-                   max_rounds: int = MAX_ROUNDS) -> Allocation:
+        lines.withColumn("_new", F.when(F.col("accepted"), F.col("qty")).otherwise(F.lit(0))),
+        key="material_id", order="seq", values={"_taken": "_new", "_before": "qty"}, edges=edges)
+    still_open = sums.filter(F.col("accepted").isNull()).select(
+        "seq", "material_id", "qty", (F.col("free") - F.col("_taken")).alias("free"),
+        (F.col("_before") - F.col("_taken")).alias("_waiting"))
+    request = Window.partitionBy("seq")
+    fits = F.bool_and(F.col("_waiting") + F.col("qty") <= F.col("free")).over(request)
+    fails = F.bool_or(F.col("qty") > F.col("free")).over(request)
+    return still_open.select("seq", "material_id", "qty", "free",
+                             F.when(fits, F.lit(True)).when(fails, F.lit(False)).alias("accepted"))
+
+
+def allocate_stock(materials: DataFrame, lines: DataFrame) -> Allocation:
     """Decide every request in ``lines`` (seq, material_id, qty) against ``materials``.
 
     Requests naming an unknown material or one with NULL stock are rejected up front.
     """
-    stock = materials.select(F.col("id").alias("material_id"), "stock")
-    known = lines.join(stock, "material_id", "left")
-    missing = known.groupBy("seq").agg(F.bool_or(F.col("stock").isNull()).alias("_missing"))
-    state = (known.join(missing, "seq")
-             .select("seq", "material_id", "qty", "stock",
-                     F.when(F.col("_missing"), F.lit(False)).otherwise(
-                         F.lit(None).cast("boolean")).alias("accepted")))
-    spark = lines.sparkSession
-    state, state_path = materialize_at(state, "allocation")
-    bounds = order_range(state, "seq")
-    rounds = 0
-    while state.filter(F.col("accepted").isNull()).limit(1).count() > 0:
-        if rounds >= max_rounds:
-            raise AllocationDidNotConverge(
-                f"stock allocation still undecided after {rounds} rounds")
-        next_state, sums_path = _round(state, bounds)
-        state, new_path = materialize_at(next_state, "allocation")
-        # The new state is written; the previous round's folders are read by nothing.
-        discard(spark, state_path)
-        discard(spark, sums_path)
-        state_path = new_path
-        rounds += 1
-    decisions = state.groupBy("seq").agg(F.bool_and("accepted").alias("accepted"))
-    taken = (state.filter(F.col("accepted"))
+    stock = materials.select(F.col("id").alias("material_id"), F.col("stock").cast("bigint").alias("free"))
+    missing = F.bool_or(F.col("free").isNull()).over(Window.partitionBy("seq"))
+    state, path = materialize_at(
+        lines.join(stock, "material_id", "left").select(
+            "seq", "material_id", "qty", "free", F.when(missing, F.lit(False)).alias("accepted")),
+        "allocation")
+    paths, undecided = [path], F.count_if(F.col("accepted").isNull())
+    edges = block_edges(state, "seq")
+    left = state.agg(undecided).first()[0]
+    while left:
+        # Rejected lines take nothing; those accepted earlier are already taken from ``free``.
+        going_on = state.filter(F.coalesce("accepted", F.lit(True)))
+        state, path = materialize_at(_next_round(going_on, edges), "allocation")
+        paths.append(path)
+        before, left = left, state.agg(undecided).first()[0]
+        if left == before:
+            raise RuntimeError(f"stock allocation is stuck with {left} undecided lines")
+    # Every line is decided in one round only, and no later one writes it again.
+    decided = (lines.sparkSession.read.parquet(*paths).filter(F.col("accepted").isNotNull())
+               .select("seq", "material_id", "qty", "accepted"))
+    decisions = decided.groupBy("seq").agg(F.bool_and("accepted").alias("accepted"))
+    taken = (decided.filter(F.col("accepted"))
              .groupBy("material_id").agg(F.sum("qty").alias("_taken")))
     new_materials = (materials.join(taken, materials["id"] == taken["material_id"], "left")
                      .withColumn("stock", F.when(F.col("_taken").isNull(), F.col("stock"))
                                  .otherwise((F.col("stock") - F.col("_taken")).cast("int")))
                      .select(*materials.columns))
-    return Allocation(decisions, state, new_materials, rounds)
+    return Allocation(decisions, decided, new_materials, len(paths) - 1)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.operators.running import carry_last, order_range
+from brickyard.operators.running import block_edges, carry_last
 from brickyard.sources.callbacks import parse_callbacks
 
 STATUS_MAX = 20
@@ -64,10 +64,10 @@ def order_status_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
     at 2*seq, so each probe sees exactly the events before it.  The snapshot status stands
     in where no earlier event set one."""
     effects = event_effects(orders, events)
-    bounds = order_range(effects, "seq")
+    edges = block_edges(effects, "seq")
     setting = F.when(F.col("sets_status"), F.struct(F.col("new_status").alias("s")))
     with_after = carry_last(effects.withColumn("_set", setting), "order_id", "seq", "_set",
-                            "_after", bounds=bounds)
+                            "_after", edges=edges)
     # Status before = status after the previous applied event; computed as the forward fill
     # of status-setting events over strictly earlier rows (seq shifted by a half step).
     earlier = with_after.select(
@@ -76,8 +76,8 @@ def order_status_timeline(orders: DataFrame, events: DataFrame) -> DataFrame:
                                F.lit(None).cast(with_after.schema["_set"].dataType).alias("_v"),
                                F.col("seq").alias("_probe"))
     stacked = earlier.withColumn("_probe", F.lit(None).cast("bigint")).unionByName(probes)
-    lo, hi = bounds
-    filled = carry_last(stacked, "order_id", "_q", "_v", "_before", bounds=(2 * lo, 2 * hi + 1))
+    filled = carry_last(stacked, "order_id", "_q", "_v", "_before",
+                        edges=[2 * edge for edge in edges])
     before = filled.filter(F.col("_probe").isNotNull()).select(
         "order_id", F.col("_probe").alias("seq"), "_before")
     snapshot = orders.select(F.col("id").alias("order_id"), F.col("status").alias("_start"))

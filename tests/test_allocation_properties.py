@@ -26,9 +26,8 @@ def serial(stock, reqs):
 
 
 @settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(stock=stocks, reqs=requests, chunk=st.sampled_from([1, 3, 1000]))
-def test_allocation_equals_one_at_a_time(spark, monkeypatch, stock, reqs, chunk):
-    monkeypatch.setattr(allocation, "CHUNK_LINES", chunk)
+@given(stock=stocks, reqs=requests)
+def test_allocation_equals_one_at_a_time(spark, stock, reqs):
     materials = spark.createDataFrame([(m, s) for m, s in stock.items()], "id bigint, stock int")
     lines = spark.createDataFrame([(seq, m, q) for seq, ls in enumerate(reqs, start=1)
                                    for m, q in ls], "seq bigint, material_id bigint, qty bigint")
@@ -40,3 +39,16 @@ def test_allocation_equals_one_at_a_time(spark, monkeypatch, stock, reqs, chunk)
     assert new_stock == left
     for m, s in new_stock.items():
         assert s is None or stock[m] < 0 or s >= 0
+
+
+def test_requests_that_wait_for_each_other(spark):
+    # Each request shares a material with the one before, and the last comes much later.
+    stock = {m: 1 for m in range(1, 12)}
+    materials = spark.createDataFrame(list(stock.items()), "id bigint, stock int")
+    seqs = [*range(1, 10), 10 ** 12]
+    lines = spark.createDataFrame([(seq, m, 1) for i, seq in enumerate(seqs, start=1) for m in (i, i + 1)],
+                                  "seq bigint, material_id bigint, qty bigint")
+    result = allocation.allocate_stock(materials, lines)
+    assert {r.seq: r.accepted for r in result.decisions.collect()} == {
+        seq: i % 2 == 0 for i, seq in enumerate(seqs)}
+    assert result.lines.count() == 20

@@ -73,9 +73,9 @@ def test_pack_unpack_laws(spark):
 def test_blocked_running_sums_match_a_plain_window(spark):
     from pyspark.sql import Window
 
-    from brickyard.operators.running import carry_last, exclusive_running_sums
+    from brickyard.operators.running import block_edges, carry_last, exclusive_running_sums
     rows = [(k % 3 if k % 5 else 0, k, k % 7, (k * 3) % 11 if k % 4 else None)
-            for k in range(1, 400)]
+            for k in [*range(1, 400), 10 ** 15]]
     df = spark.createDataFrame(rows, "key int, seq bigint, v bigint, f int")
     w = Window.partitionBy("key").orderBy("seq")
     want = {r.seq: (r.s, r.c) for r in df.select(
@@ -83,9 +83,12 @@ def test_blocked_running_sums_match_a_plain_window(spark):
                           F.lit(0)).alias("s"),
         F.last("f", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
         .alias("c")).collect()}
+    # One value far from all others must not gather them in one block.
+    assert sum(edge < 400 for edge in block_edges(df, "seq", 7)) >= 7
     for blocks in (1, 7, 1000):
-        sums = exclusive_running_sums(df, "key", "seq", {"s": "v"}, blocks=blocks)
-        filled = carry_last(df, "key", "seq", "f", "c", blocks=blocks)
+        edges = block_edges(df, "seq", blocks)
+        sums = exclusive_running_sums(df, "key", "seq", {"s": "v"}, edges)
+        filled = carry_last(df, "key", "seq", "f", "c", edges)
         got_s = {r.seq: r.s for r in sums.collect()}
         got_c = {r.seq: r.c for r in filled.collect()}
         assert {k: (got_s[k], got_c[k]) for k in got_s} == want

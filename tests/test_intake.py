@@ -154,10 +154,8 @@ def test_payment_method_and_customer_upsert(spark):
                                                           None, 1)
 
 
-@pytest.mark.parametrize("chunk", [1, 7, 50])
-def test_allocation_is_exact_for_any_chunk_size(spark, sf0001, monkeypatch, chunk):
+def test_allocation_decides_like_the_serial_model(spark, sf0001):
     from brickyard.operators import allocation
-    monkeypatch.setattr(allocation, "CHUNK_LINES", chunk)
     outcomes, *_ = _serial(sf0001)
     checked = intake.checked_requests(read_log(spark, sf0001, "order_requests"))
     result = allocation.allocate_stock(read_table(spark, sf0001, "materials"),
@@ -165,9 +163,7 @@ def test_allocation_is_exact_for_any_chunk_size(spark, sf0001, monkeypatch, chun
     got = {r.seq: r.accepted for r in result.decisions.collect()}
     want = {s: o[0] for s, o in outcomes.items()
             if o[1] in (None, "insufficient_stock")}
-    assert got == want
-    if chunk == 1:
-        assert result.rounds > 1
+    assert got == want and result.rounds > 1
 
 
 def test_daily_demand_adds_up_to_the_shortfall(spark, sf0001):
