@@ -170,7 +170,7 @@ def seed_catalog(materials: DataFrame, seed: DataFrame, patches: DataFrame | Non
         return rows
     fix = patches.select(F.lower("name").alias("_key"), "new_image", "old_image",
                          F.col("description").alias("_desc"))
-    joined = rows.join(F.broadcast(fix), F.lower(rows["name"]) == fix["_key"], "left")
+    joined = rows.join(fix, F.lower(rows["name"]) == fix["_key"], "left")
     hit = F.col("_key").isNotNull() & (
         F.lit(force) | F.col("image_url").isNull() | (F.col("image_url") == "")
         | (F.col("image_url") == F.col("old_image")))

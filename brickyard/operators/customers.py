@@ -3,7 +3,7 @@ phone-spelling duplicates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.phones import dial_number
@@ -131,3 +131,31 @@ def customer_reorder_gaps(orders: DataFrame, as_of) -> DataFrame:
     return per_customer.select(
         "customer_id", F.col("orders").cast("bigint"), "first_order_at", "last_order_at",
         "mean_gap_days", "longest_gap_days", since.alias("days_since_last"))
+
+
+def customer_lifetime_value(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Cumulative billable spend per customer by months since the first order, beside that of
+    all customers who started in the same month.
+
+    Orders become one row per customer and month before any window, so that none holds more
+    rows than there are months."""
+    monthly = (orders.filter(billable(F.col("status")) & F.col("created_at").isNotNull())
+               .join(customers.select(F.col("id").alias("customer_id")), "customer_id", "left_semi")
+               .groupBy("customer_id", F.trunc("created_at", "month").alias("month"))
+               .agg(F.sum(F.coalesce("total_amount", F.lit(0))).alias("spend")))
+    own = Window.partitionBy("customer_id")
+    placed = (monthly.withColumn("cohort_month", F.min("month").over(own))
+              .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+              .withColumn("cumulative_spend", F.sum("spend").over(own.orderBy("month"))))
+    cohort = Window.partitionBy("cohort_month")
+    cohorts = (placed.groupBy("cohort_month", "months_since")
+               .agg(F.sum("spend").alias("_spend"), F.count(F.lit(1)).alias("_customers"))
+               .select("cohort_month", "months_since",
+                       F.max(F.when(F.col("months_since") == 0, F.col("_customers"))).over(cohort)
+                       .alias("cohort_customers"),
+                       F.sum("_spend").over(cohort.orderBy("months_since"))
+                       .alias("cohort_cumulative_spend")))
+    money = [F.col(c).cast("decimal(20,2)").alias(c) for c in ("spend", "cumulative_spend")]
+    return placed.join(cohorts, ["cohort_month", "months_since"]).select(
+        "customer_id", "cohort_month", "months_since", *money, "cohort_customers",
+        F.col("cohort_cumulative_spend").cast("decimal(20,2)").alias("cohort_cumulative_spend"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from brickyard.operators import catalog
+from brickyard.sources.publish import publish_tables
 from brickyard.sources.tables import read_log, read_table
 
 DEFAULT_SEARCH = "Sand"  # the storefront's sample search
@@ -28,5 +29,14 @@ def low_stock_report(spark: SparkSession, data_dir: str, threshold: int = 50) ->
 
 
 def maintain_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.maintain_catalog(read_table(spark, data_dir, "materials"),
-                                    read_log(spark, data_dir, "material_changes"))
+    """Apply the change log, publish the new materials table and return it."""
+    changed = catalog.maintain_catalog(read_table(spark, data_dir, "materials"),
+                                       read_log(spark, data_dir, "material_changes"))
+    return publish_tables(spark, "catalog", {"materials": changed})["materials"]
+
+
+def seed_catalog(spark: SparkSession, data_dir: str, seed: DataFrame, patches: DataFrame | None,
+                 run_time: Column, force: bool = False) -> DataFrame:
+    """Add missing starter materials, refresh pictures, publish the new table and return it."""
+    seeded = catalog.seed_catalog(read_table(spark, data_dir, "materials"), seed, patches, run_time, force)
+    return publish_tables(spark, "catalog-seed", {"materials": seeded})["materials"]

@@ -41,3 +41,9 @@ def customer_reorder_gaps(spark: SparkSession, data_dir: str,
     days between consecutive billable orders, and days since the last one at ``as_of``."""
     stamp = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
     return ops.customer_reorder_gaps(read_table(spark, data_dir, "shop_orders"), stamp)
+
+
+def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative spend by months since the first order, to compare customer cohorts."""
+    return ops.customer_lifetime_value(read_table(spark, data_dir, "customers"),
+                                       read_table(spark, data_dir, "shop_orders"))

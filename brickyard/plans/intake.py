@@ -39,8 +39,7 @@ def publish_intake(spark: SparkSession, result: ops.Intake, root: str, version:
 
 def place_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run intake, publish its tables together and return each request's outcome."""
-    root = new_run_dir(spark, "intake")
-    publish_intake(spark, run_intake(spark, data_dir), root)
+    _, root = _published_intake(spark, data_dir)
     return pub.read_published(spark, root, 0, "outcomes").select(
         "seq", "accepted", "reason", "total")
 
@@ -54,9 +53,10 @@ def _candidates(spark: SparkSession, data_dir: str, with_checked: bool = False):
 
 
 def allocate_stock(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decision of every valid request in arrival order."""
+    """Decision of every valid request in arrival order, published with the stock it leaves."""
     _, allocation = _candidates(spark, data_dir)
-    return allocation.decisions
+    return pub.publish_tables(spark, "allocation", {
+        "decisions": allocation.decisions, "materials": allocation.materials})["decisions"]
 
 
 def stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,16 +76,25 @@ def request_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.request_totals(ops.checked_requests(read_log(spark, data_dir, "order_requests")))
 
 
+def _published_intake(spark: SparkSession, data_dir: str) -> tuple[ops.Intake, str]:
+    result, root = run_intake(spark, data_dir), new_run_dir(spark, "intake")
+    publish_intake(spark, result, root)
+    return result, root
+
+
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_intake(spark, data_dir).customers
+    """All customers after intake, whose tables are published together."""
+    return _published_intake(spark, data_dir)[0].customers
 
 
 def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_intake(spark, data_dir).orders_added
+    """The orders that intake appends, whose tables are published together."""
+    return pub.read_published(spark, _published_intake(spark, data_dir)[1], 0, "orders_added")
 
 
 def append_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_intake(spark, data_dir).items_added
+    """The order lines that intake appends, whose tables are published together."""
+    return pub.read_published(spark, _published_intake(spark, data_dir)[1], 0, "order_items_added")
 
 
 def material_demand_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from brickyard.operators import order_events as ops
 from brickyard.sources.callbacks import parse_callbacks as parse
+from brickyard.sources.publish import publish_tables
 from brickyard.sources.tables import read_log, read_table
 
 
 def apply_order_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply the event log, publish the new orders table and return what events can change."""
     orders = read_table(spark, data_dir, "shop_orders")
-    return ops.apply_order_events(orders, read_log(spark, data_dir, "order_events")).select(
-        "id", "status", "notes", "updated_at")
+    changed = ops.apply_order_events(orders, read_log(spark, data_dir, "order_events"))
+    written = publish_tables(spark, "order-events", {"shop_orders": changed.select(*orders.columns)})
+    return written["shop_orders"].select("id", "status", "notes", "updated_at")
 
 
 def order_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from brickyard.session import new_run_dir
+
 MARKER = "_PUBLISHED"
 
 
@@ -37,6 +39,12 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
     return base
 
 
+def publish_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Publish ``tables`` together as a new version of ``job``, and return them as written."""
+    base = publish(spark, tables, new_run_dir(spark, job), 0)
+    return {name: spark.read.parquet(f"{base}/{name}") for name in tables}
+
+
 def is_published(spark: SparkSession, root: str, version: str | int) -> bool:
     fs, marker = _fs(spark, f"{version_path(root, version)}/{MARKER}")
     return bool(fs.exists(marker))

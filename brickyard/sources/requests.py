@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from brickyard.functions.text import WHITE_SPACE, trim_ws
 
 ITEM_TYPE = "array<struct<id:bigint,name:string,qty:int,unit:string,price:decimal(20,6)>>"
+# Wider than the view shows, so that a cart with an absurd price still has its exact total.
+PRICE_TYPE = "decimal(28,6)"
 _INT_LITERAL = f"^{WHITE_SPACE}*[+-]?[0-9]+{WHITE_SPACE}*$"
 _NUM_LITERAL = (f"^{WHITE_SPACE}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
                 f"{WHITE_SPACE}*$")
@@ -61,7 +63,7 @@ def _price(x: Column) -> tuple[Column, Column]:
     """(decimal value, double value) of a finite JSON number or numeric string."""
     s = F.try_variant_get(x, "$", "string")
     numeric_text = _is_string(x) & s.rlike(_NUM_LITERAL)
-    dec = (F.when(_is_number(x), F.try_variant_get(x, "$", "decimal(20,6)"))
+    dec = (F.when(_is_number(x), F.try_variant_get(x, "$", PRICE_TYPE))
            .when(numeric_text, trim_ws(s).try_cast("decimal(20,6)")))
     dbl = (F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
            .when(numeric_text, trim_ws(s).try_cast("double")))
@@ -92,7 +94,7 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
     Columns: seq, received_at, malformed, name, phone, address, email, notes,
     payment_method, lat, lng (doubles), lat_exact, lng_exact (decimals as sent), and items
-    (id, name, qty, unit, price decimal(20,6), price_dbl).  Fields are NULL when malformed.
+    (id, name, qty, unit, price as ``PRICE_TYPE``, price_dbl).  Fields are NULL when malformed.
     """
     v = F.try_parse_json(F.col("body"))
     parsed = requests.select("seq", "received_at", v.alias("_v"))
@@ -135,4 +137,4 @@ def decoded_view(decoded: DataFrame) -> DataFrame:
         "lat", "lng",
         F.transform("items", lambda i: F.struct(
             i["id"].alias("id"), i["name"].alias("name"), i["qty"].alias("qty"),
-            i["unit"].alias("unit"), i["price"].alias("price"))).cast(ITEM_TYPE).alias("items"))
+            i["unit"].alias("unit"), i["price"].try_cast("decimal(20,6)").alias("price"))).cast(ITEM_TYPE).alias("items"))

@@ -201,8 +201,11 @@ def test_values_that_round_over_their_column_are_refused_alone(spark):
     # Made-up requests: a latitude and a price that only fit before rounding, and a plain one.
     line = {"id": 1, "name": "m", "qty": 20, "unit": "bag", "price": 100}
     order = {"name": "A", "phone": "9876543210", "address": "x", "payment_method": "cod", "items": [line]}
-    bodies = [order | {"lat": 99.999999999}, order | {"items": [line | {"price": "99999999.996"}]}, order]
+    bodies = [order | {"lat": 99.999999999}, order | {"items": [line | {"price": "99999999.996"}]}, order,
+              order | {"items": [line | {"price": 10 ** 14}]}]
     rows = [(i, dt.datetime(2026, 1, 1), json.dumps(b)) for i, b in enumerate(bodies)]
     requests = spark.createDataFrame(rows, "seq bigint, received_at timestamp_ntz, body string")
-    found = {r["seq"]: r["reason"] for r in intake.checked_requests(requests).collect()}
-    assert found == {0: "constraint", 1: "constraint", 2: None}
+    found = {r["seq"]: (r["reason"], r["total"]) for r in intake.checked_requests(requests).collect()}
+    assert {seq: reason for seq, (reason, _) in found.items()} == {
+        0: "constraint", 1: "constraint", 2: None, 3: "constraint"}
+    assert found[3][1] == 20 * 10 ** 14
