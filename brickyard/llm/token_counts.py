@@ -3,8 +3,9 @@
 A word's tokens are the pieces with the largest sum of scores that spell it.  The forward
 score of a prefix depends on the prefix alone, so words that begin alike share it: distinct
 words enter a trie, each new node is scored once from its ancestors, and the node where a word
-ends stores the word's count.  Every task keeps a trie of its own across the texts it reads,
-emptied when it has ``max_nodes`` nodes; nothing is shuffled.
+ends holds the word's count.  Every task keeps a trie of its own across the texts it reads,
+emptied when it has ``max_nodes`` nodes, and the counts of the words it has met, emptied at
+``max_words``.  Either is only computed anew after that; nothing is shuffled.
 
 Vocabulary files of byte-pair pieces hold ranks, not probabilities.  By Zipf's law a piece's
 log probability falls with the logarithm of its rank, which is the score used here.
@@ -13,7 +14,7 @@ log probability falls with the logarithm of its rank, which is the score used he
 from __future__ import annotations
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,43 +39,52 @@ def piece_scores(model_path: str) -> dict[str, float]:
 
 
 class PieceTrie:
-    """Forward scores by prefix.  ``count`` gives the tokens of a word."""
+    """Forward scores by prefix.  ``count`` gives the tokens of a word.
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = 300_000):
-        self.scores, self.max_nodes = scores, max_nodes
-        self.longest = max(map(len, scores), default=1)
-        self.unknown = min(scores.values(), default=0.0) - 10
-        self.clear()
+    ``lengths`` holds how long the pieces with an ending of two letters are, so that a node
+    looks up only spans that may be pieces.
+    """
 
-    def clear(self) -> None:
-        self.root = (0.0, 0, {})
-        self.nodes, self.counts = 1, {}
+    def __init__(self, scores: dict[str, float], max_nodes: int = 300_000, max_words: int = 600_000):
+        self.scores, self.max_nodes, self.max_words = scores, max_nodes, max_words
+        lengths = defaultdict(lambda: {1})
+        for piece in scores:
+            lengths[piece[-2:]].add(len(piece))
+        self.lengths = {ending: tuple(found) for ending, found in lengths.items()}
+        self.unknown = min(scores.values(), default=0.0) - 10
+        self.root, self.nodes, self.counts = (0.0, 0, {}), 1, {}
 
-    def count(self, word: str) -> int:
+    def count(self, word: bytes) -> int:
+        """Tokens of a word in UTF-8."""
         found = self.counts.get(word)
         if found is None:
             if self.nodes > self.max_nodes:
-                self.clear()
-            found = self.counts[word] = self._insert(SPACE + word)
+                self.root, self.nodes = (0.0, 0, {}), 1
+            if len(self.counts) >= self.max_words:
+                self.counts.clear()
+            found = self.counts[word] = self._insert(SPACE + word.decode("utf-8", "replace"))
         return found
 
     def _insert(self, text: str) -> int:
-        path = [self.root]
+        node = self.root
+        path = [node]
         for end, letter in enumerate(text, 1):
-            node = path[-1][2].get(letter)
+            below = node[2]
+            node = below.get(letter)
             if node is None:
-                node = path[-1][2][letter] = self._score(text, end, path)
+                node = below[letter] = self._score(text, end, path)
                 self.nodes += 1
             path.append(node)
-        return path[-1][1]
+        return node[1]
 
     def _score(self, text: str, end: int, path: list) -> tuple[float, int, dict]:
         """The best way to spell ``text[:end]``: the larger score, then the fewer tokens.  A
         letter that no piece holds falls back to one token for each of its bytes."""
         letter, before = len(text[end - 1].encode("utf-8", "replace")), path[end - 1]
         best, tokens = before[0] + letter * self.unknown, before[1] + letter
-        for start in range(max(0, end - self.longest), end):
-            score = self.scores.get(text[start:end])
+        for length in self.lengths.get(text[max(0, end - 2):end], (1,)):
+            start = end - length
+            score = self.scores.get(text[start:end]) if start >= 0 else None
             if score is not None:
                 score += path[start][0]
                 if score > best or score == best and path[start][1] + 1 < tokens:
@@ -94,8 +104,8 @@ def count_tokens(documents: DataFrame, model_path: str, id_col: str = "doc_id",
         trie = PieceTrie(piece_scores(model_path), max_nodes)
         for batch in batches:
             words, tokens = [], []
-            for text in batch.column("text"):
-                seen = Counter(w.decode() for w in (text.as_py() or "").encode().split())
+            for text in batch.column("text").cast(pa.large_binary()):
+                seen = Counter((text.as_py() or b"").split())
                 words.append(seen.total())
                 tokens.append(sum(n * trie.count(word) for word, n in seen.items()))
             yield pa.record_batch({"id": batch.column("id"), "n_words": pa.array(words, pa.int64()),
