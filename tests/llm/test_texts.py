@@ -123,7 +123,7 @@ def test_quality_separates_held_out_documents(spark):
 def test_trie_counts_match_plain_forward_scores(spark):
     rng = random.Random(4)
     scores = {"".join(rng.choices("ab▁", k=rng.randrange(1, 4))): -rng.random() * 9 for _ in range(12)}
-    trie = PieceTrie(scores, max_nodes=50)
+    trie = PieceTrie(scores, max_nodes=50, max_words=40)
     for _ in range(300):
         word = "".join(rng.choices("abc", k=rng.randrange(1, 9)))
         text, best = "▁" + word, [(0.0, 0)]
@@ -132,7 +132,7 @@ def test_trie_counts_match_plain_forward_scores(spark):
             ways = [(best[end - 1][0] + size * trie.unknown, -best[end - 1][1] - size)]
             ways += [(best[a][0] + scores[text[a:end]], -best[a][1] - 1) for a in range(end) if text[a:end] in scores]
             best.append((max(ways)[0], -max(ways)[1]))
-        assert trie.count(word) == best[-1][1]
+        assert trie.count(word.encode()) == best[-1][1]
     rows = {r["id"]: r for r in count_tokens(documents(spark, ODD), vocabulary_file("piece_bpe_32k.model")).collect()}
     assert rows[0]["n_tokens"] == rows[2]["n_tokens"] == 0 and rows[5]["n_words"] == 30_000
 
