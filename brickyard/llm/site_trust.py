@@ -1,11 +1,10 @@
 """URL verdicts: rules where they fit, else trust and distrust that links carry between hosts.
 
-Trust starts at hosts of whose pages the rules allow more than half and follows links;
-distrust starts at hosts of whose pages they block more than half and goes against links, to
-who links there.  Both are personalised
-PageRank over the graph of hosts: a share of each host's score moves on along its edges, and
-the rest, with what hosts without edges cannot pass on, returns to the seeds.  A host is
-blocked if distrust makes up more than a threshold of its score.
+Trust starts at every host with the share of its pages that the rules allow and follows links;
+distrust starts with the share that they block and goes against links, to who links there.
+Both are personalised PageRank over the graph of hosts: a share of each host's score moves on
+along its edges, and the rest, with what hosts without edges cannot pass on, returns to the
+seeds.  A host is blocked if distrust makes up more than a threshold of its score.
 
 Everything is a DataFrame operation.  Pages are reduced to hosts and host edges before any
 iteration; counting combines ahead of the shuffle, and the joins are ones that Spark can split
@@ -126,8 +125,8 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url_col: str = "url", html_c
         F.count_if(F.col("ruled") == "allow").alias("allowed"),
         F.count_if(F.col("ruled") == "block").alias("blocked"), F.count(F.lit(1)).alias("n")), "hosts")
     seeds = counts.filter("host <> ''").select(
-        "host", (F.col("allowed") * 2 > F.col("n")).cast("double").alias("trust_seed"),
-        (F.col("blocked") * 2 > F.col("n")).cast("double").alias("distrust_seed"))
+        "host", (F.col("allowed") / F.col("n")).alias("trust_seed"),
+        (F.col("blocked") / F.col("n")).alias("distrust_seed"))
     scores = spread_scores(seeds, host_links(pages, url_col, html_col), damping)
     blocks = materialize(scores.filter(F.col("distrust") > threshold * (F.col("trust") + F.col("distrust")))
                          .select(F.col("host").alias("at")), "blocked-hosts")

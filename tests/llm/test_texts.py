@@ -161,3 +161,13 @@ def test_distrust_goes_against_links(spark):
     assert found[3] == ("x.net", "", None, "block") and found[6][3] == "block"
     assert found[4][2:] == ("bad.com/de/1", "allow") and found[5] == ("", "", None, "allow")
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_a_small_blocked_section_seeds_distrust(spark):
+    rows = [(i, f"http://mixed.com/{'de' if i < 2 else 'en'}/{i}", None) for i in range(9)]
+    rows += [(9, "http://mixed.com/fr/1", None), (10, "http://fan.net/", '<a href="http://mixed.com/de/0">'),
+             (11, "http://even.com/de/1", None), (12, "http://even.com/fr/1", None), (13, "http://even.com/", None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    rules = [Rule("com", "/de/", "block"), Rule("com", "/fr/", "allow")]
+    found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()}
+    assert found[10] == found[5] == "block" and found[9] == found[13] == "allow"
