@@ -2,8 +2,9 @@
 
 Menus, notices and footers repeat on many pages of a host; articles do not.  Every subtree of
 a page that stands beside its main content is hashed, with its tags, classes and text.  Spark
-counts the hashes per host, and subtrees found on many of the host's pages are deleted.  On
-small hosts nothing repeats often enough, so elements that say what they are, by their tag,
+counts per host beside how many different texts each one stands, and subtrees that stand on
+many of the host's pages are deleted.  Copies of one page count once, so they never make its
+article a template.  On small hosts nothing repeats often enough, so elements that say what they are, by their tag,
 role or class, go as well.
 
 A subtree counts as a template from a fixed share of its host's pages on, which bounds the
@@ -30,6 +31,8 @@ _NAME = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"
 _RAW = {t: re.compile(rf"</{t}\b[^>]*>", re.I) for t in
         ("script", "style", "noscript", "template", "textarea", "title", "iframe", "svg")}
 
+_BITS = 2 ** 63 - 1
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never belong to the running text of an article.
 BESIDE = frozenset("head nav footer aside form button select dialog menu object canvas".split())
@@ -54,10 +57,10 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 
 class Element:
-    __slots__ = ("tag", "parent", "beside", "main", "text", "pieces", "digest", "holds_main")
+    __slots__ = ("tag", "parent", "place", "beside", "main", "text", "pieces", "digest", "holds_main")
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None):
-        self.tag, self.parent = tag, parent
+    def __init__(self, tag: str, attributes: str, parent: Element | None, place: int = -1):
+        self.tag, self.parent, self.place = tag, parent, place
         self.main = tag in MAIN or parent is not None and parent.main
         self.beside = parent is not None and parent.beside or tag in BESIDE or \
             tag == "header" and not self.main or tag not in PAGE and self._named_beside(attributes)
@@ -129,7 +132,7 @@ def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
                     break
                 if stack[i].tag not in INLINE:
                     break
-            stack.append(Element(name, tag[3], stack[-1]))
+            stack.append(Element(name, tag[3], stack[-1], len(elements)))
             elements.append(stack[-1])
     say(html[at:])
     end_block()
@@ -145,6 +148,20 @@ def _may_repeat(element: Element) -> bool:
             and not (element.parent is not None and element.parent.beside))
 
 
+def page_subtrees(html: str) -> list[tuple[int, int]]:
+    """The subtrees of a page that may be templates, each with a hash of the text around it."""
+    blocks, elements = parse_page(html)
+    held = [0] * (len(elements) + 1)  # The last is the root's, whose place is -1.
+    for element, text in blocks:
+        digest, inside = xxhash.xxh64_intdigest(text.encode("utf-8", "replace")), element
+        while inside is not None:
+            held[inside.place] += digest
+            inside = inside.parent
+    around = {(e.digest, held[-1] - held[e.place] & _BITS) for e in elements if _may_repeat(e)}
+    # -1 stands for the page itself, so that one pass counts pages and subtrees.
+    return [*sorted(around), (-1, held[-1] & _BITS)]
+
+
 def main_text(html: str | None, templates: frozenset[int]) -> str:
     """The text of one page without subtrees whose hash is in ``templates``."""
     kept = []
@@ -162,15 +179,14 @@ def site_templates(pages: DataFrame, url_col: str, html_col: str, min_pages: int
     """``(host, templates)``: hashes of the subtrees that many pages of a host share."""
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sorted({e.digest for e in parse_page(html)[1] if _may_repeat(e)})
+            found = [[{"subtree": s, "around": a} for s, a in page_subtrees(html)]
                      for html in batch.column("html").to_pylist()]
-            yield pa.record_batch({"host": batch.column("host"),
-                                   "subtrees": pa.array(found, pa.list_(pa.int64()))})
+            kind = pa.list_(pa.struct({"subtree": pa.int64(), "around": pa.int64()}))
+            yield pa.record_batch({"host": batch.column("host"), "subtrees": pa.array(found, kind)})
 
     rows = (pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).cast("string").alias("html"))
-            .filter("html is not null").mapInArrow(subtrees, "host string, subtrees array<bigint>"))
-    # -1 stands for the page itself, so that one pass counts pages and subtrees.
-    each = rows.select("host", F.explode(F.array_append("subtrees", F.lit(-1).cast("bigint"))).alias("subtree"))
+            .filter("html is not null").mapInArrow(subtrees, "host string, subtrees array<struct<subtree: bigint, around: bigint>>"))
+    each = rows.select("host", F.inline("subtrees")).distinct()
     counts = materialize(each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
                          .filter(F.col("pages") >= min_pages), "subtrees")
     sizes = counts.filter("subtree = -1").select("host", F.col("pages").alias("all"))
@@ -186,7 +202,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     White space in a block becomes one blank and character references are decoded.  The text
     is empty for null or empty html and for pages without any.  A subtree is a template from
-    ``min_pages`` pages and ``min_share`` of its host's pages on; paragraphs and headings
+    ``min_pages`` pages and ``min_share`` of its host's pages on, where pages with the same text
+    around it are one; paragraphs and headings
     inside an article or main element never are.  Pages without a host form one together.
     The added name gets an underscore where ``pages`` has it already.
     """

@@ -150,6 +150,14 @@ def test_main_text_leaves_out_what_repeats_on_a_site(spark):
     assert found[9] == "" and len(found) == 11
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body><div>Our shop, open daily</div><div><p>Story {0}</p><div>told twice {0}</div></div>"
+    rows = [(i, "http://a.org/x", page.format(max(i, 6))) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found == {i: "Story {0}\n\ntold twice {0}".format(max(i, 6)) for i in range(12)}
+
+
 def test_distrust_goes_against_links(spark):
     rows = [(1, "http://good.org/a", '<a href="http://b.net/x">'), (2, "http://b.net/?q", "<a href=//c.net>"),
             (3, "http://X.net", '<a href="https://bad.com/de/">'), (4, "http://w.bad.com/de/1", None),
