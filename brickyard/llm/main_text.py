@@ -4,8 +4,9 @@ Menus, notices and footers repeat on many pages of a host; articles do not.  Eve
 a page that stands beside its main content is hashed, with its tags, classes and text.  Spark
 counts per host beside how many different texts each one stands, and subtrees that stand on
 many of the host's pages are deleted.  Copies of one page count once, so they never make its
-article a template.  On small hosts nothing repeats often enough, so elements that say what they are, by their tag,
-role or class, go as well.
+article a template.  On small hosts nothing repeats often enough, so elements that say what
+they are, by their tag, role or class, go as well.  Those that wrap the page's article stay, and
+their children are judged one by one.
 
 A subtree counts as a template from a fixed share of its host's pages on, which bounds the
 number of templates kept per host by the subtrees of a page divided by that share.
@@ -35,7 +36,7 @@ _BITS = 2 ** 63 - 1
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never belong to the running text of an article.
-BESIDE = frozenset("head nav footer aside form button select dialog menu object canvas".split())
+BESIDE = frozenset("head nav footer aside button select dialog menu object canvas".split())
 #: Elements that hold the main content, and those that only hold it among other things.
 MAIN = frozenset(["article", "main"])
 PAGE = frozenset(["html", "body"]) | MAIN
@@ -44,6 +45,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
 #: Text of an article stands in these, so they are never taken for a template inside one.
 TEXT = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li td th dt dd figcaption".split())
+#: Running text; menus rarely stand in these.
+PROSE = frozenset(["p", "pre", "blockquote"])
 #: Words in a class, id or role that name something beside the article.
 BESIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
@@ -57,14 +60,17 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 
 class Element:
-    __slots__ = ("tag", "parent", "place", "beside", "main", "text", "pieces", "digest", "holds_main")
+    __slots__ = ("tag", "parent", "place", "apart", "beside", "main", "text", "length", "pieces", "digest",
+                 "holds_main")
 
-    def __init__(self, tag: str, attributes: str, parent: Element | None, place: int = -1):
+    def __init__(self, tag: str, attributes: str, parent: Element | None, place: int = -1,
+                 wraps: bool = False):
         self.tag, self.parent, self.place = tag, parent, place
         self.main = tag in MAIN or parent is not None and parent.main
-        self.beside = parent is not None and parent.beside or tag in BESIDE or \
-            tag == "header" and not self.main or tag not in PAGE and self._named_beside(attributes)
-        self.text = tag in TEXT
+        self.apart = parent is not None and parent.apart or tag in BESIDE or tag == "header" and not self.main
+        self.beside = self.apart or parent is not None and parent.beside or not wraps and (
+            tag == "form" or tag not in PAGE and self._named_beside(attributes))
+        self.text, self.length = tag in TEXT, 0
         self.holds_main = tag in PAGE
         self.pieces, self.digest = [tag, attributes], 0
 
@@ -80,13 +86,48 @@ class Element:
         if self.parent is not None:
             self.parent.pieces.append(str(self.digest))
             self.parent.text |= self.text
+            self.parent.length += self.length
             self.parent.holds_main |= self.holds_main
         self.pieces = []
 
 
+def _hidden_article(blocks: list[tuple[Element, str]], elements: list[Element], tag: str) -> Element | None:
+    """The page's ``tag`` element if names or forms around it hide every one it has.
+
+    An article is the page's own only if it is longer than the running text that is left beside
+    it; else it is a comment or a teaser.  A form that holds most of a page without article and
+    main elements counts as one.
+    """
+    found = [e for e in elements if e.tag == tag and not e.apart]
+    if not found or not all(e.beside for e in found):
+        return None
+    best = max(found, key=lambda e: e.length)
+    if tag == "main":
+        return best
+    if tag == "form":
+        whole = sum(e.length for e in elements if e.parent.parent is None)
+        return best if best.length * 2 > whole and not any(e.tag in MAIN for e in elements) else None
+    left = sum(len(text) for e, text in blocks if e.tag in PROSE and (e.main or not best.parent.main))
+    return best if best.length > left else None
+
+
 def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     """The text blocks of a page, each with its innermost element that is not inline, and all
-    elements.  Broken markup never fails: end tags without a start are ignored, and open
+    elements.  The page is read again where an element that wraps its article had hidden it."""
+    wraps: set[int] = set()
+    blocks, elements = _parse(html, wraps)
+    for tag in ("main", "article", "form"):
+        around = _hidden_article(blocks, elements, tag)
+        if around is not None:
+            while around is not None:
+                wraps.add(around.place)
+                around = around.parent
+            blocks, elements = _parse(html, wraps)
+    return blocks, elements
+
+
+def _parse(html: str, wraps: set[int]) -> tuple[list[tuple[Element, str]], list[Element]]:
+    """``parse_page`` with the places of elements that neither name nor form tag removes.  Broken markup never fails: end tags without a start are ignored, and open
     elements end with their parent."""
     root = Element("html", "", None)
     stack, elements, blocks, line = [root], [], [], []
@@ -100,6 +141,7 @@ def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     def say(text: str) -> None:
         if text:
             stack[-1].pieces.append(text)
+            stack[-1].length += len(text)
             if not stack[-1].beside:
                 line.append(text)
 
@@ -132,7 +174,7 @@ def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
                     break
                 if stack[i].tag not in INLINE:
                     break
-            stack.append(Element(name, tag[3], stack[-1], len(elements)))
+            stack.append(Element(name, tag[3], stack[-1], len(elements), len(elements) in wraps))
             elements.append(stack[-1])
     say(html[at:])
     end_block()

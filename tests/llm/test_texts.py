@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brickyard.llm.jobs import vocabulary_file
-from brickyard.llm.main_text import extract_main_text
+from brickyard.llm.main_text import extract_main_text, parse_page
 from brickyard.llm.mixing import copies_to_take, mix_sources
 from brickyard.llm.packing import pack_documents
 from brickyard.llm.personal_data import find_personal_data, hide_personal_data, learn_patterns
@@ -158,6 +158,21 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {i: "Story {0}\n\ntold twice {0}".format(max(i, 6)) for i in range(12)}
 
 
+def test_wrappers_do_not_remove_the_article():
+    def text(html):
+        return [text for _, text in parse_page(html)[0]]
+
+    side = "<div class='sidebar'><p>Side</p></div><form>Search</form>"
+    assert text(f"<div class='content-sidebar-wrap'><main><p>Story</p></main>{side}</div>") == ["Story"]
+    assert text(f"<div class='page has-sidebar'><article><p>Story</p></article>{side}</div>") == ["Story"]
+    assert text(f"<main><div class='has-sidebar'><article>Story</article>{side}</div></main>") == ["Story"]
+    assert text("<body><form id='all'><div class='menu'>Menu</div><p>Story, told at length</p></form>") == [
+        "Story, told at length"]
+    comments = "<div class='comments'><article><p>I liked it</p></article></div>"
+    assert text(f"<div class='no-sidebar'><main><p>A longer story</p>{comments}</main></div>") == ["A longer story"]
+    assert text(f"<article>Story</article>{comments}<aside><article>More</article></aside>") == ["Story"]
+
+
 def test_distrust_goes_against_links(spark):
     rows = [(1, "http://good.org/a", '<a href="http://b.net/x">'), (2, "http://b.net/?q", "<a href=//c.net>"),
             (3, "http://X.net", '<a href="https://bad.com/de/">'), (4, "http://w.bad.com/de/1", None),
