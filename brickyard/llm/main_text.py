@@ -8,8 +8,8 @@ article a template.  On small hosts nothing repeats often enough, so elements th
 they are, by their tag, role or class, go as well.  Those that wrap the page's article stay, and
 their children are judged one by one.
 
-A subtree counts as a template from a fixed share of its host's pages on, which bounds the
-number of templates kept per host by the subtrees of a page divided by that share.
+The number of pages that make a template is the same for hosts of every size.  Each page is
+joined with those of its own subtrees that are templates, so no list per host is ever built.
 """
 
 from __future__ import annotations
@@ -190,7 +190,7 @@ def _may_repeat(element: Element) -> bool:
             and not (element.parent is not None and element.parent.beside))
 
 
-def page_subtrees(html: str) -> list[tuple[int, int]]:
+def page_subtrees(html: str) -> list[dict[str, int]]:
     """The subtrees of a page that may be templates, each with a hash of the text around it."""
     blocks, elements = parse_page(html)
     held = [0] * (len(elements) + 1)  # The last is the root's, whose place is -1.
@@ -199,68 +199,71 @@ def page_subtrees(html: str) -> list[tuple[int, int]]:
         while inside is not None:
             held[inside.place] += digest
             inside = inside.parent
-    around = {(e.digest, held[-1] - held[e.place] & _BITS) for e in elements if _may_repeat(e)}
-    # -1 stands for the page itself, so that one pass counts pages and subtrees.
-    return [*sorted(around), (-1, held[-1] & _BITS)]
+    around = {e.digest: held[-1] - held[e.place] & _BITS for e in elements if _may_repeat(e)}
+    return [{"subtree": s, "around": a} for s, a in around.items()]
 
 
-def main_text(html: str | None, templates: frozenset[int]) -> str:
-    """The text of one page without subtrees whose hash is in ``templates``."""
-    kept = []
+def text_blocks(html: str | None) -> list[dict]:
+    """The text blocks of a page, each with the subtrees around it that may be templates."""
+    found = []
     for element, text in parse_page(html or "")[0]:
-        inside: Element | None = element
-        while inside is not None and not (_may_repeat(inside) and inside.digest in templates):
+        within, inside = [], element
+        while inside is not None:
+            if _may_repeat(inside):
+                within.append(inside.digest)
             inside = inside.parent
-        if inside is None:
-            kept.append(text)
-    return "\n\n".join(kept)
+        found.append({"text": text, "within": within})
+    return found
 
 
-def site_templates(pages: DataFrame, url_col: str, html_col: str, min_pages: int,
-                   min_share: float) -> DataFrame:
-    """``(host, templates)``: hashes of the subtrees that many pages of a host share."""
+def page_templates(pages: DataFrame, url_col: str, html_col: str, min_pages: int) -> DataFrame:
+    """``(host, page, templates)``: the subtrees of a page that many pages of its host share.
+    ``page`` is the MD5 of the html."""
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct({"subtree": pa.int64(), "around": pa.int64()}))
         for batch in batches:
-            found = [[{"subtree": s, "around": a} for s, a in page_subtrees(html)]
-                     for html in batch.column("html").to_pylist()]
-            kind = pa.list_(pa.struct({"subtree": pa.int64(), "around": pa.int64()}))
-            yield pa.record_batch({"host": batch.column("host"), "subtrees": pa.array(found, kind)})
-
-    rows = (pages.select(host_of(F.col(url_col)).alias("host"), F.col(html_col).cast("string").alias("html"))
-            .filter("html is not null").mapInArrow(subtrees, "host string, subtrees array<struct<subtree: bigint, around: bigint>>"))
-    each = rows.select("host", F.inline("subtrees")).distinct()
-    counts = materialize(each.groupBy("host", "subtree").agg(F.count(F.lit(1)).alias("pages"))
-                         .filter(F.col("pages") >= min_pages), "subtrees")
-    sizes = counts.filter("subtree = -1").select("host", F.col("pages").alias("all"))
-    return (counts.filter("subtree <> -1").join(sizes, "host")
-            .filter(F.col("pages") >= min_share * F.col("all"))
-            .groupBy("host").agg(F.collect_list("subtree").alias("templates")))
+            found = [page_subtrees(html) for html in batch.column("html").to_pylist()]
+            yield pa.record_batch({"host": batch.column("host"), "page": batch.column("page"),
+                                   "subtrees": pa.array(found, kind)})
+
+    html = F.col(html_col).cast("string")
+    known = pages.select(host_of(F.col(url_col)).alias("host"), F.md5(html).alias("page"), html.alias("html"))
+    rows = materialize(known.filter("html is not null").mapInArrow(
+        subtrees, "host string, page string, subtrees array<struct<subtree: bigint, around: bigint>>"), "subtrees")
+    templates = (rows.select("host", F.inline("subtrees")).distinct().groupBy("host", "subtree")
+                 .agg(F.count(F.lit(1)).alias("pages")).filter(F.col("pages") >= min_pages).drop("pages"))
+    each = rows.select("host", "page", F.explode("subtrees.subtree").alias("subtree"))
+    # Both sides grow with the pages, so they are merged and never broadcast, at any size.
+    return (each.join(templates.hint("merge"), ["host", "subtree"])
+            .groupBy("host", "page").agg(F.collect_set("subtree").alias("templates")))
 
 
 def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
-                      min_pages: int = 5, min_share: float = 0.005) -> DataFrame:
+                      min_pages: int = 5) -> DataFrame:
     """``pages`` with the column ``text``: the main text, its blocks in page order with an
     empty line between them.
 
     White space in a block becomes one blank and character references are decoded.  The text
     is empty for null or empty html and for pages without any.  A subtree is a template from
-    ``min_pages`` pages and ``min_share`` of its host's pages on, where pages with the same text
-    around it are one; paragraphs and headings
-    inside an article or main element never are.  Pages without a host form one together.
-    The added name gets an underscore where ``pages`` has it already.
+    ``min_pages`` pages of its host on, where pages with the same text around it are one;
+    paragraphs and headings inside an article or main element never are.  Pages without a host
+    form one together.  The added name gets an underscore where ``pages`` has it already.
     """
-    templates = materialize(site_templates(in_small_batches(pages), url_col, html_col, min_pages, min_share), "templates")
-    host, found, text = (unused(pages, c) for c in ("_host", "_templates", "text"))
-
-    @F.arrow_udf("string")
-    def extract(html: pa.Array, templates: pa.Array) -> pa.Array:
-        sets: dict[tuple, frozenset] = {}
-        out = []
-        for page, known in zip(html.to_pylist(), templates.to_pylist(), strict=True):
-            key = tuple(known or ())
-            out.append(main_text(page, sets.setdefault(key, frozenset(key))))
-        return pa.array(out, pa.string())
-
-    templates = templates.select(F.col("host").alias(host), F.col("templates").alias(found))
-    return (pages.join(templates, host_of(F.col(url_col)) == F.col(host), "left")
-            .withColumn(text, extract(F.col(html_col).cast("string"), F.col(found))).drop(host, found))
+    templates = materialize(page_templates(in_small_batches(pages), url_col, html_col, min_pages), "templates")
+    host, page, found, blocks, text = (unused(pages, c) for c in ("_host", "_page", "_templates", "_blocks", "text"))
+
+    @F.arrow_udf("array<struct<text: string, within: array<bigint>>>")
+    def split(html: pa.Array) -> pa.Array:
+        kind = pa.list_(pa.struct({"text": pa.string(), "within": pa.list_(pa.int64())}))
+        return pa.array([text_blocks(x) for x in html.to_pylist()], kind)
+
+    templates = templates.select(F.col("host").alias(host), F.col("page").alias(page), F.col("templates").alias(found))
+    html = F.col(html_col).cast("string")
+    # Pages are split ahead of the join, so that it moves their text and not their markup.
+    parts = pages.withColumn(blocks, split(html)).withColumn("_at" + host, host_of(F.col(url_col))).withColumn(
+        "_at" + page, F.md5(html))
+    kept = F.filter(blocks, lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col(found)), F.lit(False)))
+    return (parts.join(templates.hint("merge"), (F.col("_at" + host) == F.col(host))
+                       & (F.col("_at" + page) == F.col(page)), "left")
+            .withColumn(text, F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"))
+            .select(*[F.col(f"`{c}`") for c in pages.columns], text))

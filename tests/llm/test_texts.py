@@ -158,6 +158,14 @@ def test_copies_of_a_page_keep_their_text(spark):
     assert found == {i: "Story {0}\n\ntold twice {0}".format(max(i, 6)) for i in range(12)}
 
 
+def test_a_section_of_a_large_site_has_templates(spark):
+    rows = [(i, "http://a.org/x", f"<div>{'Members only' if i < 6 else f'Note {i}'}</div><p>Story {i}</p>")
+            for i in range(2000)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    found = {r["page_id"]: r["text"] for r in extract_main_text(pages).collect()}
+    assert found[0] == "Story 0" and found[1999] == "Note 1999\n\nStory 1999" and len(found) == 2000
+
+
 def test_wrappers_do_not_remove_the_article():
     def text(html):
         return [text for _, text in parse_page(html)[0]]
