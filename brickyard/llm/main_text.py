@@ -127,8 +127,9 @@ def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
 
 
 def _parse(html: str, wraps: set[int]) -> tuple[list[tuple[Element, str]], list[Element]]:
-    """``parse_page`` with the places of elements that neither name nor form tag removes.  Broken markup never fails: end tags without a start are ignored, and open
-    elements end with their parent."""
+    """``parse_page`` with the places of elements that neither name nor form tag removes.  Broken
+    markup never fails: end tags without a start are ignored, and open elements end with their
+    parent."""
     root = Element("html", "", None)
     stack, elements, blocks, line = [root], [], [], []
 

@@ -8,7 +8,9 @@ about one small document of its target.
 
 A source is dealt over blocks that are rounded side by side; each leaves at most one
 fractional document.  These are rounded again by groups of blocks, up a tree whose depth is
-the logarithm of the number of blocks.  Blocks, order and random draws depend on the data
+the logarithm of the number of blocks.  What the last document, taken or left whole, puts a
+source off its target goes back to the blocks, where whole smaller documents change to make up
+for it.  Blocks, order and random draws depend on the data
 alone, so that a rerun takes the same documents.
 """
 
@@ -18,7 +20,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.llm.frames import WORD, unused
@@ -32,10 +34,8 @@ def round_fractions(sizes: np.ndarray, parts: np.ndarray, draws: np.ndarray, las
     """Move words between documents until each has 0 or all of its ``sizes``.
 
     ``parts`` are the words each one starts with; their sum stays.  One document may keep a
-    fraction, unless this is the ``last`` group, where it is rounded by chance as well and
-    others change places to make up for it.
+    fraction, unless this is the ``last`` group, where it is rounded by chance as well.
     """
-    wanted, free = parts.sum(), (parts > 0) & (parts < sizes)
     parts, sizes = parts.astype(float).tolist(), sizes.tolist()
     held = None
     for i, chance in enumerate(draws.tolist()):
@@ -56,14 +56,43 @@ def round_fractions(sizes: np.ndarray, parts: np.ndarray, draws: np.ndarray, las
         held = next((j for j in (held, i) if 0 < parts[j] < sizes[j]), None)
     if last and held is not None:
         parts[held] = float(sizes[held]) if draws[held] * sizes[held] < parts[held] else 0.0
-        over = sum(parts) - wanted
-        for i in np.flatnonzero(free).tolist():
-            change = -sizes[i] if parts[i] else sizes[i]
-            if i != held and abs(over + change) < abs(over):
-                parts[i], over = parts[i] + change, over + change
     return np.array(parts)
 
 
+def make_up(items: DataFrame, targets: DataFrame, blocks: Column) -> DataFrame:
+    """``items``, all whole, with documents changed so that every source meets its target.
+
+    Only documents no larger than the difference change.  Blocks take it up in turn, each as
+    much as its documents can, so at most one block per source is left with a remainder.
+    """
+    of = targets.select(F.col("source").alias("of"), "target", "documents")
+    items = items.join(of, F.col("source").eqNullSafe(F.col("of"))).withColumn("block", _group("block", blocks))
+    taken = F.sum(F.col("whole") * F.col("size") + F.col("part"))
+    off = items.groupBy("of").agg((taken - F.first("target")).alias("off"))
+    items = materialize(items.drop("of").join(off, F.col("source").eqNullSafe(F.col("of")))
+                        .select("id", "source", "size", "whole", "part", "block", "off"), "off-target")
+    fits = (F.col("size") <= F.abs("off")) & ((F.col("part") > 0) == (F.col("off") > 0))
+    room = items.groupBy("source", "block", "off").agg(F.sum(F.when(fits, F.col("size")).otherwise(0)).alias("room"))
+    before = F.sum("room").over(Window.partitionBy("source").orderBy("block")) - F.col("room")
+    due = F.signum("off") * F.greatest(F.lit(0.0), F.least(F.col("room"), F.abs("off") - before))
+    dues = room.select(F.col("source").alias("of"), F.col("block").alias("at"), due.alias("due"))
+    items = items.join(dues, F.col("source").eqNullSafe(F.col("of")) & (F.col("block") == F.col("at"))).drop("of", "at")
+
+    def change(group: pa.Table) -> pa.Table:
+        ids, sizes = group.column("id").fill_null(-1).to_numpy(), group.column("size").to_numpy()
+        parts, over = group.column("part").to_numpy().copy(), group.column("due")[0].as_py()
+        most = abs(group.column("off")[0].as_py())
+        for i in np.lexsort((ids, -sizes)).tolist() if over else ():
+            step = -sizes[i] if parts[i] > 0 else sizes[i]
+            if sizes[i] <= most and abs(over + step) < abs(over):
+                parts[i], over = parts[i] + step, over + step
+        group = group.set_column(group.schema.get_field_index("part"), "part", pa.array(parts))
+        return group.select(["id", "source", "size", "whole", "part"])
+
+    return items.groupBy("source", "block").applyInArrow(
+        change, "id bigint, source string, size bigint, whole int, part double")
+
+
 def source_targets(sized: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
     """``source, source_size, target, documents`` from rows ``(source, size)``.
 
@@ -145,6 +174,7 @@ def copies_to_take(documents: DataFrame, weights: list[float], share: float = 1.
             break
         items = items.filter(~whole).withColumn("block", F.floor(F.col("block") / FAN_IN))
         most_blocks, level = math.ceil(most_blocks / FAN_IN), level + 1
+    done = materialize(make_up(done, targets, blocks), "made-up")
     taken = (F.col("whole") + (F.col("part") > 0).cast("int")) * (F.col("size") > 0).cast("int")
     done = done.select(F.col("id").alias("id_"), F.col("source").alias("source_"), taken.alias("copies"))
     out = rows.join(done, rows["id"].eqNullSafe(done["id_"]) & rows["source"].eqNullSafe(done["source_"]))

@@ -91,6 +91,13 @@ def test_mix_comes_near_its_targets(spark):
     assert copies_to_take(docs.limit(0), [1.0]).count() == 0
 
 
+def test_mix_makes_up_for_a_very_long_document(spark):
+    docs = documents(spark, ["w " * (100 if i else 100_000) for i in range(5000)], lambda i: "a")
+    rows = copies_to_take(docs, [1.0], share=0.5).collect()
+    assert len(rows) == 5000 and rows[0]["target"] == 299_950
+    assert abs(sum(r["copies"] * r["size"] for r in rows) - 299_950) <= 100
+
+
 def test_personal_data_of_known_and_learned_form(spark):
     texts = [f"my badge: {n}{n}12{n}67{n} and mail a{n}@b{n}.org" for n in range(1, 9)]
     texts += [f"write to contact: user{n}@mail.org today" for n in range(20)]
