@@ -8,7 +8,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.llm.license_notices import LICENSE_NAMES, LICENSE_NOTICES
+from brickyard.llm.license_scan import scan_licenses
 from brickyard.llm.main_text import extract_main_text
+from brickyard.llm.manifest import fold, merkle_proofs, proof_text, record_digest
 from brickyard.llm.mixing import copies_to_take
 from brickyard.llm.nearest_vectors import nearest_by_inner_product
 from brickyard.llm.packing import pack_documents
@@ -18,6 +21,7 @@ from brickyard.llm.similar_vectors import similar_vectors
 from brickyard.llm.simhash import near_duplicates
 from brickyard.llm.site_trust import Rule, judge_urls
 from brickyard.llm.token_counts import count_tokens
+from brickyard.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +106,31 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's url."""
     judged = judge_urls(_table(spark, data_dir, "pages").select("page_id", "url", "html"), URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that every document names or quotes, and where it names them."""
+    found = scan_licenses(_table(spark, data_dir, "documents"), LICENSE_NAMES, LICENSE_NOTICES)
+    return found.select(F.col("id").alias("doc_id"), "n_words", F.col("n_names").alias("n_base"), "first_word",
+                        "last_word", F.col("name_labels").alias("base_labels"), "labels", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding along the four principal components of all, with unit variance."""
+    return whiten(_table(spark, data_dir, "embeddings"), components=4).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle root of all documents with each one's proof, checked after a drill that changes every
+    seventh document or so."""
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = [F.col("n_chars") + 1 if i == 3 else field for i, field in enumerate(fields)]
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = _table(spark, data_dir, "documents").select(
+        "doc_id", "lang", record_digest(*fields).alias("leaf"), F.when(tampered, record_digest(*changed)).alias("seen"))
+    proofs = merkle_proofs(leaves, "lang", ["doc_id"], "leaf")
+    folded = proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(proof_text(F.col("path")), 256).alias("proof_sha256"),
+                           fold(F.coalesce("seen", "leaf"), F.col("path")).alias("folded_root"))
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
