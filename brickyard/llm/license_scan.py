@@ -17,55 +17,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: What lies between words, in lower-case text: ASCII but for digits and letters.
-BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-#: A word where upper case is left as it is.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: What lies between words: ASCII but for digits and letters.
+BETWEEN = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 #: Words hashed together: short names need all their words, longer notices may differ a little.
 NAME_RUN, NOTICE_RUN = 2, 5
+RUN = [f"word{i}" for i in range(NOTICE_RUN)]
 #: Words of a text handled at a time.
 STRIDE = 4096
 
 Wording = Sequence[tuple[str, str]]  # (label, text)
 
 
-def _runs(text: str) -> tuple[int, list[str]]:
-    """The length of the runs that a notice is sought by, and these runs."""
-    words = re.findall(WORD, text.lower())
-    k = NAME_RUN if len(words) < NOTICE_RUN else NOTICE_RUN
-    if len(words) < k:
-        raise ValueError(f"a notice needs at least {k} words: {text!r}")
-    return k, [" ".join(words[i:i + k]) for i in range(len(words) - k + 1)]
+def _words(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), BETWEEN), "")
+
+
+def _run(k: Column) -> Column:
+    """The ``k`` words from a row's place on, as one text."""
+    return F.when(k == NAME_RUN, F.concat_ws(" ", *RUN[:NAME_RUN])).otherwise(F.concat_ws(" ", *RUN))
 
 
 def _wording_table(spark, wording: Wording, min_similarity: float) -> DataFrame:
+    """Every run of words of the wording, with its hash and its place there."""
     rows = []
     for notice, (_, text) in enumerate(wording):
-        k, runs = _runs(text)
+        words = [word for word in re.split(BETWEEN, text.lower()) if word]
+        k = NAME_RUN if len(words) < NOTICE_RUN else NOTICE_RUN
+        if len(words) < k:
+            raise ValueError(f"a notice needs at least {k} words: {text!r}")
+        runs = len(words) - k + 1
         # More words than this, put in or left out, would make a notice too different anyway.
-        drift = int(len(runs) * (1 / min_similarity - 1)) if k == NOTICE_RUN else 0
-        rows += [(notice, place, run, k, len(runs), drift) for place, run in enumerate(runs)]
-    table = spark.createDataFrame(rows, "notice int, place int, run string, k int, runs int, drift int")
-    return table.withColumn("hash", F.xxhash64("run"))
+        drift = int(runs * (1 / min_similarity - 1)) if k == NOTICE_RUN else 0
+        rows += [(notice, i, k, runs, drift, *words[i:i + k], *[None] * (NOTICE_RUN - k)) for i in range(runs)]
+    table = spark.createDataFrame(rows, "notice int, place int, k int, runs int, drift int, "
+                                  + ", ".join(f"{name} string" for name in RUN))
+    return table.select("notice", "place", "k", "runs", "drift", _run(F.col("k")).alias("run"),
+                        F.xxhash64(*RUN).alias("hash"))
 
 
 def text_runs(documents: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """``(id, text_md5, at, run)``: every run of ``NAME_RUN`` and ``NOTICE_RUN`` words, at its first."""
+    """``id, text_md5, at`` and a column of ``RUN`` for each of the words from there on, for every word
+    of every text.  Behind the last word they are null."""
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     text = F.col(text_col).cast("string")
-    split = documents.select(
-        F.col(id_col).alias("id"), F.md5(text).alias("text_md5"),
-        F.array_remove(F.split(F.translate(text, upper, lower), BETWEEN), "").alias("words"))
-    # A very long text goes on in parts, so that its runs are never all in memory.
+    split = documents.select(F.col(id_col).alias("id"), F.md5(text).alias("text_md5"),
+                             _words(F.translate(text, upper, lower)).alias("words"))
+    # A very long text goes on in parts, so that its runs are never all in memory.  Parts overlap.
     starts = F.sequence(F.lit(0), F.size("words"), F.lit(STRIDE))
+    length = STRIDE + NOTICE_RUN - 1
     parts = split.filter(F.size("words") > 0).select("id", "text_md5", F.inline(F.transform(starts, lambda s: F.struct(
-        s.alias("start"), F.slice("words", s + 1, F.lit(STRIDE + NOTICE_RUN - 1)).alias("part")))))
-
-    def runs(k: int) -> Column:
-        return F.transform(F.slice("part", 1, STRIDE), lambda _, i: F.struct(
-            (F.col("start") + i).alias("at"), F.array_join(F.slice("part", i + 1, F.lit(k)), " ").alias("run")))
-
-    return parts.select("id", "text_md5", F.inline(F.concat(runs(NAME_RUN), runs(NOTICE_RUN))))
+        s.alias("start"), F.slice("words", s + 1, F.lit(length)).alias("part")))))
+    shifted = F.arrays_zip(*[F.slice("part", i + 1, length).alias(name) for i, name in enumerate(RUN)])
+    each = parts.select("id", "text_md5", "start", F.posexplode(shifted).alias("_at", "_run"))
+    return each.select("id", "text_md5", (F.col("start") + F.col("_at")).alias("at"), "_run.*")
 
 
 def license_spans(documents: DataFrame, wording: Wording, min_similarity: float = 0.8, id_col: str = "doc_id",
@@ -77,9 +81,10 @@ def license_spans(documents: DataFrame, wording: Wording, min_similarity: float
     wording share must be at least ``min_similarity`` of all they have.  Null and empty texts have no
     rows.  Rows that agree in id and text count as one.
     """
-    table = _wording_table(documents.sparkSession, wording, min_similarity).withColumnRenamed("run", "_run")
-    hits = text_runs(documents, id_col, text_col).withColumn("hash", F.xxhash64("run"))
-    hits = hits.join(F.broadcast(table), "hash").filter(F.col("run") == F.col("_run"))
+    hashes = F.array(F.xxhash64(*RUN[:NAME_RUN]), F.xxhash64(*RUN))
+    hits = (text_runs(documents, id_col, text_col).select("*", F.explode(hashes).alias("hash"))
+            .join(F.broadcast(_wording_table(documents.sparkSession, wording, min_similarity)), "hash")
+            .filter(F.col("run") == _run(F.col("k"))))
     one_text = ["id", "text_md5", "notice", "k", "runs", "drift"]
     # A diagonal has as many hits as its notice has runs, however long the text is.
     diagonals = hits.groupBy(*one_text, (F.col("at") - F.col("place")).alias("diagonal")).agg(
@@ -122,7 +127,7 @@ def scan_licenses(documents: DataFrame, names: Wording, notices: Wording, min_si
     text = F.col(text_col).cast("string")
     counted = documents.select(
         F.col(id_col).alias("id"), F.md5(text).alias("_text_md5"),
-        F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint").alias("n_words"))
+        F.size(_words(text)).cast("bigint").alias("n_words"))
     # Only ids, checksums and counts move here, so the join is merged at every size.
     joined = counted.join(found.hint("merge"), F.col("id").eqNullSafe(F.col("_id"))
                           & (F.col("_text_md5") == F.col("_md5")), "left")
