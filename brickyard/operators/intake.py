@@ -35,35 +35,48 @@ NAME_MAX, PHONE_MAX, EMAIL_MAX, UNIT_MAX = 100, 15, 100, 20
 
 
 def exact_total(items: Column) -> Column:
-    """Exact cart total: sum of price x qty over the lines, in decimal."""
-    return F.aggregate(items, F.lit(0).cast("decimal(38,6)"),
-                       lambda acc, i: (acc + i["price"] * i["qty"]).cast("decimal(38,6)"))
+    """Exact cart total: sum of price x qty over the lines, with 18 decimals; NULL from 10^19 on.
+
+    Whole and fractional parts are added up apart, as no decimal holds the product of both."""
+    def add(sums: Column, item: Column) -> Column:
+        whole = F.floor(item["price"]).cast("decimal(21,0)")
+        part = (item["price"] - whole).cast("decimal(19,18)")
+        qty = item["qty"].cast("decimal(10,0)")
+        return F.struct((sums["whole"] + whole * qty).cast("decimal(37,0)").alias("whole"),
+                        (sums["part"] + part * qty).cast("decimal(36,18)").alias("part"))
+
+    nothing = F.struct(F.lit(0).cast("decimal(37,0)").alias("whole"), F.lit(0).cast("decimal(36,18)").alias("part"))
+    return F.aggregate(items, nothing, add, lambda sums: sums["whole"].try_cast("decimal(19,0)") + sums["part"])
 
 
 def _too_long(col: Column, limit: int) -> Column:
     return F.coalesce(F.length(col) > limit, F.lit(False))
 
 
+def _too_large(value: Column, scale: int, limit: int) -> Column:
+    """Whether an exact value misses its column once it is rounded, as it is when written.  A value
+    too large for an exact one is NULL."""
+    return F.coalesce(F.abs(F.round(value, scale)) >= limit, F.lit(True))
+
+
 def checked_requests(requests: DataFrame) -> DataFrame:
     """Decoded requests with ``total`` (exact) and ``reason`` for the checks that come before
     stock allocation (NULL for candidates)."""
-    decoded = decode_requests(requests)
-    total = exact_total(F.col("items"))
-    # Values are compared as their columns round them, or one could pass and then not fit.
+    decoded = decode_requests(requests).withColumn("total", exact_total(F.col("items")))
+    rough_total = F.aggregate("items", F.lit(0.0), lambda acc, i: acc + i["price_dbl"] * i["qty"])
     constraint = (
         _too_long(F.col("name"), NAME_MAX) | _too_long(F.col("email"), EMAIL_MAX)
         | _too_long(F.col("phone"), PHONE_MAX)
         | F.exists("items", lambda i: _too_long(i["name"], NAME_MAX)
-                   | _too_long(i["unit"], UNIT_MAX)
-                   | (F.abs(F.round(i["price_dbl"], 2)) >= MONEY_LIMIT))
-        | (F.abs(F.round(F.col("total"), 2)) >= MONEY_LIMIT)
-        | F.coalesce(F.abs(F.round(F.col("lat"), 8)) >= LAT_LIMIT, F.lit(False))
-        | F.coalesce(F.abs(F.round(F.col("lng"), 8)) >= LNG_LIMIT, F.lit(False)))
-    with_total = decoded.withColumn("total", total)
-    return with_total.withColumn(
+                   | _too_long(i["unit"], UNIT_MAX) | _too_large(i["price"], 2, MONEY_LIMIT))
+        | _too_large(F.col("total"), 2, MONEY_LIMIT)
+        | (F.col("lat").isNotNull() & _too_large(F.col("lat_exact"), 8, LAT_LIMIT))
+        | (F.col("lng").isNotNull() & _too_large(F.col("lng_exact"), 8, LNG_LIMIT)))
+    return decoded.withColumn(
         "reason",
         F.when(F.col("malformed"), F.lit("malformed"))
-        .when(F.col("total") < MINIMUM_ORDER_AMOUNT, F.lit("below_minimum"))
+        .when(F.coalesce(F.col("total") < MINIMUM_ORDER_AMOUNT, rough_total < MINIMUM_ORDER_AMOUNT),
+              F.lit("below_minimum"))
         .when(constraint, F.lit("constraint")))
 
 
@@ -117,7 +130,7 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
         "*", F.coalesce(F.col("accepted"), F.lit(False)).alias("_ok"), reason.alias("_why"))
     outcomes = full.select(
         "seq", "received_at", F.col("_ok").alias("accepted"), F.col("_why").alias("reason"),
-        F.round("total", 2).cast("decimal(20,2)").alias("total"))
+        F.round("total", 2).try_cast("decimal(20,2)").alias("total"))
     accepted = materialize(full.filter(F.col("_ok")).drop("accepted", "reason", "_ok", "_why"),
                            "intake-accepted")
     new_customers, phone_ids = customer_upsert(customers, accepted, customer_base)

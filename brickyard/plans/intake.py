@@ -21,14 +21,11 @@ def run_intake(spark: SparkSession, data_dir: str) -> ops.Intake:
 
 
 def publish_intake(spark: SparkSession, result: ops.Intake, root: str, version: str | int = 0) -> str:
-    """Write the intake's tables as one version: the customers it inserted or updated
-    (overlaying the customers table by id), the new materials snapshot, the orders and lines
-    appended, the rejected requests with their reason and every request's outcome.  The
+    """Write the intake's tables as one version: the new customers and materials tables, the orders
+    and lines appended, the rejected requests with their reason and every request's outcome.  The
     version becomes visible only once all are written."""
-    changed = result.customers.join(result.phone_ids.select("phone"), "phone",
-                                    "left_semi").select(*result.customers.columns)
     return pub.publish(spark, {
-        "customer_changes": changed,
+        "customers": result.customers,
         "materials": result.materials,
         "orders_added": result.orders_added,
         "order_items_added": result.items_added,
@@ -84,7 +81,7 @@ def _published_intake(spark: SparkSession, data_dir: str) -> tuple[ops.Intake, s
 
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers after intake, whose tables are published together."""
-    return _published_intake(spark, data_dir)[0].customers
+    return pub.read_published(spark, _published_intake(spark, data_dir)[1], 0, "customers")
 
 
 def append_orders(spark: SparkSession, data_dir: str) -> DataFrame:

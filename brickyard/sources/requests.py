@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from brickyard.functions.text import WHITE_SPACE, trim_ws
 
 ITEM_TYPE = "array<struct<id:bigint,name:string,qty:int,unit:string,price:decimal(20,6)>>"
-# Wider than the view shows, so that a cart with an absurd price still has its exact total.
-PRICE_TYPE = "decimal(28,6)"
+# Wider than the view and the columns, so that a price is rounded only once, where it is written.
+PRICE_TYPE = "decimal(38,18)"
 _INT_LITERAL = f"^{WHITE_SPACE}*[+-]?[0-9]+{WHITE_SPACE}*$"
 _NUM_LITERAL = (f"^{WHITE_SPACE}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
                 f"{WHITE_SPACE}*$")
@@ -64,7 +64,7 @@ def _price(x: Column) -> tuple[Column, Column]:
     s = F.try_variant_get(x, "$", "string")
     numeric_text = _is_string(x) & s.rlike(_NUM_LITERAL)
     dec = (F.when(_is_number(x), F.try_variant_get(x, "$", PRICE_TYPE))
-           .when(numeric_text, trim_ws(s).try_cast("decimal(20,6)")))
+           .when(numeric_text, trim_ws(s).try_cast(PRICE_TYPE)))
     dbl = (F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
            .when(numeric_text, trim_ws(s).try_cast("double")))
     finite = dbl.isNotNull() & (F.abs(dbl) < F.lit(float("inf")))
@@ -94,7 +94,8 @@ def decode_requests(requests: DataFrame) -> DataFrame:
 
     Columns: seq, received_at, malformed, name, phone, address, email, notes,
     payment_method, lat, lng (doubles), lat_exact, lng_exact (decimals as sent), and items
-    (id, name, qty, unit, price as ``PRICE_TYPE``, price_dbl).  Fields are NULL when malformed.
+    (id, name, qty, unit, price as ``PRICE_TYPE`` or NULL beyond it, price_dbl).  Fields are NULL when
+    malformed.
     """
     v = F.try_parse_json(F.col("body"))
     parsed = requests.select("seq", "received_at", v.alias("_v"))

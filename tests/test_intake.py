@@ -1,7 +1,8 @@
 import datetime as dt
 import json
 import os
-from decimal import Decimal
+import random
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import duckdb
 import pytest
@@ -187,11 +188,8 @@ def test_published_intake_version(spark, sf0001):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     plan.publish_intake(spark, result, root, 0)
     assert pub.published_versions(spark, root) == ["0"]
-    changed = {r.id: tuple(r) for r in pub.read_published(spark, root, 0, "customer_changes").collect()}
-    full = {r.id: tuple(r) for r in result.customers.collect()}
-    accepted_phones = {r.phone for r in result.accepted.select("phone").collect()}
-    assert {v[2] for v in changed.values()} == accepted_phones
-    assert all(full[k] == v for k, v in changed.items())
+    written = pub.read_published(spark, root, 0, "customers")
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, result.customers.collect()))
     outcomes = pub.read_published(spark, root, 0, "outcomes")
     assert outcomes.filter("accepted").count() == pub.read_published(
         spark, root, 0, "orders_added").count()
@@ -209,3 +207,34 @@ def test_values_that_round_over_their_column_are_refused_alone(spark):
     assert {seq: reason for seq, (reason, _) in found.items()} == {
         0: "constraint", 1: "constraint", 2: None, 3: "constraint"}
     assert found[3][1] == 20 * 10 ** 14
+
+
+def test_prices_near_every_limit_stop_no_other_request(spark):
+    # Made-up requests whose prices only fit a column before, or after, they are rounded.
+    rng = random.Random(11)
+    carts = [[(10 ** 19, 1)], [("100000000000000", 1)], [("1000.0049999", 1)], [("99999999.9949999", 0), (1000, 1)],
+             [("99999999.995", 0), (1000, 1)], [("1e300", 2)], [(-10 ** 30, 2)], [("0.004999999999", 1), (1000, 1)]]
+    for _ in range(150):
+        limit = Decimal(rng.choice(["1000", "100000000", "10000000000000000000"]))
+        step = Decimal(1).scaleb(-rng.randrange(13))
+        carts.append([(str(limit + rng.choice([-1, 0, 1]) * step * rng.choice([1, 5])), rng.choice([0, 1, 1]))
+                      for _ in range(rng.randrange(1, 3))])
+    bodies = [_order([_item(1, qty, price) for price, qty in cart], phone=str(i)) for i, cart in enumerate(carts)]
+    result = _run(spark, bodies, [(1, 10 ** 6, 1)])
+    outcomes = {r.seq: (r.reason, r.total) for r in result.outcomes.collect()}
+    lines = {r.id: [] for r in result.orders_added.collect()}
+    for r in sorted(result.items_added.collect(), key=lambda r: r.id):
+        lines[r.order_id].append(r.price)
+    accepted = []
+    cents = lambda x: x.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    with localcontext() as context:
+        context.prec = 400
+        for i, cart in enumerate(carts):
+            exact = [(Decimal(str(price)), qty) for price, qty in cart]
+            total = sum(price * qty for price, qty in exact)
+            reason = ("below_minimum" if total < 1000 else "constraint" if any(
+                abs(cents(x)) >= 10 ** 8 for x in [total, *(price for price, _ in exact)]) else None)
+            assert outcomes[i + 1] == (reason, cents(total) if abs(cents(total)) < 10 ** 18 else None), cart
+            if reason is None:
+                accepted.append([cents(price) for price, _ in exact])
+    assert [lines[order] for order in sorted(lines)] == accepted
