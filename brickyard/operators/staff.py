@@ -1,19 +1,19 @@
 """Staff access upkeep: logins, approvals, revocations and deletions applied in ``seq``
 order to the staff table, and the access queue listing.
 
-Per email, a login inserts an absent email (new id, unapproved), refreshes ``requested_at``
-of an unapproved one and sets ``last_login`` of an approved one; a decision acts only on the
-id it names while that row exists.  The job is built from grouped aggregates:
+A login inserts an absent email (new id, unapproved); of each row that has the email it
+refreshes ``requested_at`` if that is unapproved, else ``last_login``.  A decision acts only on
+the row whose id it names, while that row exists.  The job is built from grouped aggregates:
 
-* An email's rows form a chain of *epochs*: the snapshot row (if any), then a new row born
-  at the first login after the previous row was deleted.  A row ends at the first delete
+* An email's rows form a chain of *epochs*: the snapshot rows (if any), then a new row born
+  at the first login after all earlier ones were deleted.  A row ends at the first delete
   naming its id.  Epochs are found in rounds, one link per email per round (rounds = the
   most deletions of one email, plus one), with ``min`` aggregates per email.
 * New ids are global - one above the largest so far in seq order of inserting logins - and
   decisions may name those new ids, so the id assignment is iterated until it no longer
   changes; every pass fixes at least the earliest disagreement.
-* The live row's approval state at each login is a forward fill over seq, computed block-wise
-  so one very busy email is spread over many tasks.
+* A live row's approval state at each login is a forward fill over seq, computed block-wise
+  so one very busy row is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from brickyard.session import materialize
 
 EMAIL_MAX = 120
 DECISIONS = ("approve", "revoke", "delete")
-MAX_PASSES = 1000
-MAX_EPOCHS = 100_000
 
 
 def _same(a: DataFrame, b: DataFrame) -> bool:
@@ -56,9 +54,11 @@ def _epochs(snapshot: DataFrame, logins: DataFrame, deletes: DataFrame) -> DataF
     dead_from_start = (logins.select("email").distinct()
                        .join(snapshot.select("email"), "email", "left_anti")
                        .select("email", F.lit(-1).cast("bigint").alias("ended")))
-    frontier = (current.filter(F.col("ended").isNotNull()).select("email", "ended")
-                .unionByName(dead_from_start))
-    for _ in range(MAX_EPOCHS):
+    all_ended = (current.groupBy("email")
+                 .agg(F.max("ended").alias("ended"), F.bool_and(F.col("ended").isNotNull()).alias("_all"))
+                 .filter("_all").drop("_all"))
+    frontier = all_ended.unionByName(dead_from_start)
+    while True:
         births = (logins.join(frontier, "email")
                   .filter(F.col("seq") > F.col("ended"))
                   .groupBy("email").agg(F.min("seq").alias("born")))
@@ -70,13 +70,12 @@ def _epochs(snapshot: DataFrame, logins: DataFrame, deletes: DataFrame) -> DataF
             return epochs
         epochs = epochs.unionByName(born)
         frontier = born.filter(F.col("ended").isNotNull()).select("email", "ended")
-    raise RuntimeError("staff rows kept being re-created beyond the epoch limit")
 
 
 def _final_rows(staff: DataFrame, epochs: DataFrame, logins: DataFrame,
                 decisions: DataFrame, login_ts: DataFrame) -> DataFrame:
     """Values of every live row after replaying its logins and approval decisions."""
-    live = epochs.filter(F.col("ended").isNull())
+    live = epochs.filter(F.col("ended").isNull()).withColumn("row", F.concat("ref_kind", "ref"))
     start = (live.alias("e").join(
         staff.select(F.col("id").alias("_sid"), F.col("approved").alias("_a0"),
                      F.col("requested_at").alias("_r0"), F.col("approved_at").alias("_t0"),
@@ -84,7 +83,7 @@ def _final_rows(staff: DataFrame, epochs: DataFrame, logins: DataFrame,
         (F.col("e.ref_kind") == "old") & (F.col("e.ref") == F.col("s._sid")), "left")
         .join(login_ts.select(F.col("seq").alias("_bseq"), F.col("ts").alias("_bts")),
               (F.col("e.ref_kind") == "new") & (F.col("e.born") == F.col("_bseq")), "left")
-        .select("email", "ref_kind", "ref", "born",
+        .select("row", "email", "ref_kind", "ref", "born",
                 F.when(F.col("ref_kind") == "old", F.col("_a0")).otherwise(F.lit(0))
                 .alias("a0"),
                 F.when(F.col("ref_kind") == "old", F.col("_r0")).otherwise(F.col("_bts"))
@@ -92,30 +91,30 @@ def _final_rows(staff: DataFrame, epochs: DataFrame, logins: DataFrame,
                 F.when(F.col("ref_kind") == "old", F.col("_t0")).alias("t0"),
                 F.when(F.col("ref_kind") == "old", F.col("_l0")).alias("l0")))
     on_row = decisions.filter(F.col("kind") != "delete").join(
-        live.select("ref_kind", "ref", "born"), ["ref_kind", "ref"])
+        live.select("row", "ref_kind", "ref", "born"), ["ref_kind", "ref"])
     on_row = on_row.filter(F.col("seq") > F.col("born"))
-    later_logins = (logins.join(live.select("email", "born"), "email")
+    later_logins = (logins.join(live.select("row", "email", "born"), "email")
                     .filter(F.col("seq") > F.col("born")))
     decision_value = F.struct(F.when(F.col("kind") == "approve", F.lit(1)).otherwise(F.lit(0))
                               .alias("a"))
-    events = (on_row.select("email", "seq", "ts", F.lit(False).alias("is_login"),
+    events = (on_row.select("row", "seq", "ts", F.lit(False).alias("is_login"),
                       decision_value.alias("_set"))
               .unionByName(later_logins.select(
-                  "email", "seq", "ts", F.lit(True).alias("is_login"),
+                  "row", "seq", "ts", F.lit(True).alias("is_login"),
                   F.lit(None).cast("struct<a:int>").alias("_set"))))
-    filled = carry_last(events, "email", "seq", "_set", "_state")
+    filled = carry_last(events, "row", "seq", "_set", "_state")
     approved_now = F.when(F.col("_state").isNull(), F.col("a0")).otherwise(F.col("_state.a"))
-    per_email = (filled.join(start.select("email", "a0"), "email")
-                 .withColumn("_approved", approved_now)
-                 .groupBy("email").agg(
-                     F.max_by(F.struct(F.col("_set.a").alias("a"), F.col("ts")),
-                              F.when(~F.col("is_login"), F.col("seq"))).alias("_last_decision"),
-                     F.max_by("ts", F.when(F.col("is_login")
-                                           & F.coalesce(F.col("_approved") != 1, F.lit(True)),
-                                           F.col("seq"))).alias("_req"),
-                     F.max_by("ts", F.when(F.col("is_login") & (F.col("_approved") == 1),
-                                           F.col("seq"))).alias("_login")))
-    rows = start.join(per_email, "email", "left")
+    per_row = (filled.join(start.select("row", "a0"), "row")
+               .withColumn("_approved", approved_now)
+               .groupBy("row").agg(
+                   F.max_by(F.struct(F.col("_set.a").alias("a"), F.col("ts")),
+                            F.when(~F.col("is_login"), F.col("seq"))).alias("_last_decision"),
+                   F.max_by("ts", F.when(F.col("is_login")
+                                         & F.coalesce(F.col("_approved") != 1, F.lit(True)),
+                                         F.col("seq"))).alias("_req"),
+                   F.max_by("ts", F.when(F.col("is_login") & (F.col("_approved") == 1),
+                                         F.col("seq"))).alias("_login")))
+    rows = start.join(per_row, "row", "left")
     decided = F.col("_last_decision").isNotNull()
     return rows.select(
         "email", "ref_kind", "ref",
@@ -139,7 +138,7 @@ def maintain_staff(staff: DataFrame, events: DataFrame) -> DataFrame:
                            F.lit("old").alias("ref_kind"), F.col("id").alias("ref"),
                            F.lit(None).cast("bigint").alias("born"))
     assigned, previous = None, None
-    for _ in range(MAX_PASSES):
+    while True:
         ids = old_ids
         if assigned is not None:
             ids = ids.unionByName(assigned.select(
@@ -159,8 +158,6 @@ def maintain_staff(staff: DataFrame, events: DataFrame) -> DataFrame:
         if previous is not None and _same(previous, assigned):
             break
         previous = assigned
-    else:
-        raise RuntimeError("staff id assignment did not settle")
     rows = _final_rows(staff, epochs, login_rows, mapped, login_rows)
     new_ids = assigned.select(F.col("born").alias("ref"), F.col("id").alias("_new_id"))
     resolved = rows.join(new_ids, "ref", "left")

@@ -90,3 +90,23 @@ def test_delete_relogin_and_stale_ids(spark):
     assert rows == {k: tuple(v[c] for c in cols) for k, v in want.items()}
     assert sorted(rows) == [2, 3]
     assert rows[3][2:] == (1, t(4), t(6), t(7))
+
+
+def test_rows_that_share_an_email_keep_their_own_state(spark):
+    import datetime as dt
+    from brickyard.sources.tables import SCHEMAS
+    t = lambda d: dt.datetime(2025, 1, d)
+    # Made-up staff accounts and events for the test.
+    users = [(1, "a@x.io", 0, t(1), None, None), (2, "a@x.io", 0, t(1), None, None),
+             (3, "b@x.io", 1, t(1), t(1), None), (4, "b@x.io", None, t(1), None, None)]
+    events = [(1, t(2), "approve", None, 1),
+              (2, t(3), "login", "a@x.io", None),        # id 1: last_login, id 2: requested_at
+              (3, t(4), "delete", None, 3),
+              (4, t(5), "login", "b@x.io", None),        # id 4 still has the email
+              (5, t(6), "delete", None, 4),
+              (6, t(7), "login", "b@x.io", None)]        # now it is absent: id 5
+    got = staff.maintain_staff(spark.createDataFrame(users, SCHEMAS["staff_users"]),
+                               spark.createDataFrame(events, SCHEMAS["staff_events"]))
+    assert sorted(map(tuple, got.collect())) == [
+        (1, "a@x.io", 1, t(1), t(2), t(3)), (2, "a@x.io", 0, t(3), None, None),
+        (5, "b@x.io", 0, t(7), None, None)]
