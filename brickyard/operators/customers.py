@@ -3,7 +3,7 @@ phone-spelling duplicates."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.phones import dial_number
@@ -11,6 +11,7 @@ from brickyard.functions.text import billable, rupee_text, timestamp_text
 from brickyard.operators.nesting import attach_lines
 from brickyard.operators.ranking import (newest_first, report_pos, top_n_per_key,
                                          with_position)
+from brickyard.session import materialize
 
 HISTORY_LIMIT = 30  # orders shown on a customer's profile page
 
@@ -96,6 +97,50 @@ def phone_duplicate_customers(customers: DataFrame) -> DataFrame:
                                               "keep_id")
 
 
+def _side(seeks: Column) -> Column:
+    """A second join key: 0 for rows that seek a match.  All others get many values, or their null
+    keys would meet in one task."""
+    return F.when(seeks, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(1024)).cast("int") + 1)
+
+
+def merge_duplicates(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(persons, orders with the ids of persons).
+
+    Customers whose dialable numbers are equal and contain a digit are one person, who keeps id,
+    phone, email and created_at of the record with the smallest id, and takes name, address and
+    coordinates of the newest.  Their other ids are ``merged_ids``.  An order goes to its customer's
+    person; without a known customer, to the person whom its phone belongs to; else its customer_id
+    stays.
+
+    Records are combined before they meet, so of a number that very many share, only the ids come
+    together, in the row that lists them."""
+    def shared_dial(phone: str) -> Column:
+        dial = dial_number(F.col(phone))
+        return F.when(dial.rlike(r"\p{Nd}"), dial)
+
+    first, last = ["phone", "email", "created_at"], ["name", "address", "lat", "lng"]
+    keyed = customers.withColumn("_dial", shared_dial("phone"))
+    newest = F.struct(F.col("created_at").isNotNull(), "created_at", "id")
+    persons = materialize(
+        keyed.groupBy("_dial", F.when(F.col("_dial").isNull(), F.col("id")).alias("_alone")).agg(
+            F.min_by(F.struct("id", *first), "id").alias("_first"), F.max_by(F.struct(*last), newest).alias("_last"),
+            F.array_sort(F.collect_list("id")).alias("_ids"))
+        .select("_first.*", "_last.*", "_dial", F.slice("_ids", F.lit(2), F.size("_ids")).alias("merged_ids")), "persons")
+    every_id = F.explode(F.concat(F.array("id"), "merged_ids"))
+    by_id = persons.select(F.col("id").alias("_person"), every_id.alias("_customer"), F.lit(0).alias("_side"))
+    by_dial = persons.filter("_dial is not null").select(F.col("id").alias("_owner"), "_dial", F.lit(0).alias("_side"))
+
+    has_customer = F.col("customer_id").isNotNull()
+    known = (orders.withColumn("_customer", F.col("customer_id")).withColumn("_side", _side(has_customer))
+             .join(by_id, ["_customer", "_side"], "left").drop("_customer", "_side"))
+    unknown = known.withColumn("_dial", F.when(F.col("_person").isNull(), shared_dial("customer_phone")))
+    routed = (unknown.withColumn("_side", _side(F.col("_dial").isNotNull()))
+              .join(by_dial, ["_dial", "_side"], "left"))
+    person = F.coalesce("_person", "_owner", "customer_id").alias("customer_id")
+    return (persons.select(*customers.columns, "merged_ids"),
+            routed.select(*[person if c == "customer_id" else c for c in orders.columns]))
+
+
 SECONDS_PER_DAY = 86_400.0
 
 

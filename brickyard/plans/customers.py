@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.operators import customers as ops
+from brickyard.sources.publish import publish_tables
 from brickyard.sources.tables import read_table
 
 
@@ -47,3 +48,14 @@ def customer_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cumulative spend by months since the first order, to compare customer cohorts."""
     return ops.customer_lifetime_value(read_table(spark, data_dir, "customers"),
                                        read_table(spark, data_dir, "shop_orders"))
+
+
+def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge customers recorded under spellings of one phone, publish them with the orders that now
+    carry their ids, and return each person with the number of orders."""
+    persons, orders = ops.merge_duplicates(read_table(spark, data_dir, "customers"),
+                                           read_table(spark, data_dir, "shop_orders"))
+    written = publish_tables(spark, "merge", {"customers": persons, "shop_orders": orders})
+    placed = (written["shop_orders"].filter("customer_id is not null").groupBy(F.col("customer_id").alias("id"))
+              .agg(F.count(F.lit(1)).alias("orders")))
+    return persons.join(placed, "id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
