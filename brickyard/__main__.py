@@ -10,7 +10,7 @@ import argparse
 import sys
 
 from brickyard.plans import (catalog, customers, exports, intake, order_events, order_views,
-                             profiles, quality, revenue, staff, streams)
+                             profiles, quality, refresh, revenue, sales, staff, streams)
 from brickyard.session import build_session
 
 JOBS = {
@@ -25,6 +25,11 @@ JOBS = {
     "normalize_phones": customers.normalize_phones,
     "phone_duplicate_customers": customers.phone_duplicate_customers,
     "customer_reorder_gaps": customers.customer_reorder_gaps,
+    "customer_lifetime_value": customers.customer_lifetime_value,
+    "merge_duplicate_customers": customers.merge_duplicate_customers,
+    "bought_together": sales.bought_together,
+    "material_sales": sales.material_sales,
+    "refresh_shop_tables": refresh.refresh_shop_tables,
     "daily_revenue": revenue.daily_revenue,
     "admin_dashboard": revenue.admin_dashboard,
     "track_orders": order_views.track_orders,

@@ -10,8 +10,10 @@ written again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickyard.session import new_run_dir
+from brickyard.sources.tables import DEFAULTS, write_table
 
 MARKER = "_PUBLISHED"
 
@@ -28,13 +30,19 @@ def version_path(root: str, version: str | int) -> str:
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             version: str | int) -> str:
-    """Write every table of one version, then mark the version complete."""
+    """Write every table of one version, then mark the version complete.
+
+    The shop's tables are written under their declared schema, columns that are missing with their
+    default; all others are written as they are."""
     base = version_path(root, version)
     fs, marker = _fs(spark, f"{base}/{MARKER}")
     if fs.exists(marker):
         fs.delete(marker, False)
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{base}/{name}")
+        if name in DEFAULTS:
+            write_table(df, f"{base}/{name}", name, F.localtimestamp(), mode="overwrite")
+        else:
+            df.write.mode("overwrite").parquet(f"{base}/{name}")
     fs.create(marker, True).close()
     return base
 

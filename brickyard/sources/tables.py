@@ -6,7 +6,8 @@ type fails at the scan instead of deep inside a job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, _parse_datatype_string
 
 from brickyard.session import apply_job_conf
@@ -99,11 +100,10 @@ DEFAULTS = {
 }
 
 
-def with_defaults(df: DataFrame, name: str, now) -> DataFrame:
+def with_defaults(df: DataFrame, name: str, now: Column) -> DataFrame:
     """Shape ``df`` as table ``name``: omitted columns take their default (``now`` for the
     time columns, NULL where none is declared); a present column keeps its values, NULL
     included.  Columns are cast to the declared types."""
-    from pyspark.sql import functions as F
     out = []
     for field in table_schema(name).fields:
         if field.name in df.columns:
@@ -115,7 +115,7 @@ def with_defaults(df: DataFrame, name: str, now) -> DataFrame:
     return df.select(*out)
 
 
-def write_table(df: DataFrame, path: str, name: str, now, partition_by: list[str] | None = None,
+def write_table(df: DataFrame, path: str, name: str, now: Column, partition_by: list[str] | None = None,
                 mode: str = "append") -> None:
     """Persist rows of table ``name`` under ``path`` with omitted columns defaulted."""
     writer = with_defaults(df, name, now).write.mode(mode)
