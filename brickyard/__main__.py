@@ -69,6 +69,7 @@ JOBS = {
     "stream_order_state": streams.stream_order_state,
     "stream_daily_revenue": streams.stream_daily_revenue,
     "stream_catalog_changes": streams.stream_catalog_changes,
+    "stream_low_stock_alerts": streams.stream_low_stock_alerts,
 }
 
 

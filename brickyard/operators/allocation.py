@@ -93,3 +93,15 @@ def allocate_stock(materials: DataFrame, lines: DataFrame) -> Allocation:
                                  .otherwise((F.col("stock") - F.col("_taken")).cast("int")))
                      .select(*materials.columns))
     return Allocation(decisions, decided, new_materials, len(paths) - 1)
+
+
+def low_stock_crossings(materials: DataFrame, lines: DataFrame, threshold: int) -> DataFrame:
+    """(material_id, name, seq, stock_before, stock_after) of the accepted line that takes a listed
+    material's stock below ``threshold``.  ``materials`` hold the stock before all ``lines``."""
+    taken = exclusive_running_sums(lines.filter("accepted"), key="material_id", order="seq", values={"_taken": "qty"})
+    listed = materials.filter("active = 1").select(F.col("id").alias("material_id"), "name", "stock")
+    before = F.col("stock") - F.col("_taken")
+    return (taken.join(listed, "material_id").select(
+        "material_id", "name", "seq", before.cast("int").alias("stock_before"),
+        (before - F.col("qty")).cast("int").alias("stock_after"))
+        .filter((F.col("stock_before") >= threshold) & (F.col("stock_after") < threshold)))

@@ -8,15 +8,12 @@ trigger below ``root`` (checkpoint and published versions) and returns the final
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from brickyard.operators.revenue import daily_totals
-from brickyard.functions.text import billable
 from brickyard.session import new_run_dir
 from brickyard.sources.tables import read_table, table_path
 from brickyard.streaming import catalog as catalog_stream
 from brickyard.streaming import intake as intake_stream
-from brickyard.streaming import order_state
+from brickyard.streaming import low_stock, order_state
 
 
 def stream_order_intake(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -48,10 +45,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, source: str | None
     order_state.run_order_state_stream(
         spark, source or table_path(data_dir, "order_events"), root, orders, True,
         files_per_batch)
-    daily = order_state.current_daily(spark, root)
-    if daily is None:
-        daily = daily_totals(orders.filter(billable(F.col("status"))))
-    return daily.select("date", "revenue", "orders")
+    return order_state.current_daily(spark, root, orders).select("date", "revenue", "orders")
 
 
 def stream_catalog_changes(spark: SparkSession, data_dir: str, source: str | None = None,
@@ -62,3 +56,11 @@ def stream_catalog_changes(spark: SparkSession, data_dir: str, source: str | Non
         spark, source or table_path(data_dir, "material_changes"), root, materials,
         files_per_batch)
     return catalog_stream.current_materials(spark, root, materials)
+
+
+def stream_low_stock_alerts(spark: SparkSession, data_dir: str, source: str | None = None, root: str | None = None,
+                            files_per_batch: int = 1, threshold: int = 50) -> DataFrame:
+    root = root or new_run_dir(spark, "stream-low-stock")
+    low_stock.run_low_stock_stream(spark, source or table_path(data_dir, "order_requests"), root,
+                                   read_table(spark, data_dir, "materials"), threshold, files_per_batch)
+    return low_stock.published_alerts(spark, root)

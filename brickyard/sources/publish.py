@@ -9,6 +9,8 @@ written again.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,18 +60,26 @@ def is_published(spark: SparkSession, root: str, version: str | int) -> bool:
     return bool(fs.exists(marker))
 
 
-def published_versions(spark: SparkSession, root: str) -> list[str]:
-    """Versions below ``root`` that carry the completion marker, oldest first."""
+def newest_versions(spark: SparkSession, root: str) -> Iterator[str]:
+    """Versions below ``root`` that carry the completion marker, newest first.  Markers are looked for
+    one by one, so a reader that stops early asks for few, however many versions there are."""
     fs, jroot = _fs(spark, root)
     if not fs.exists(jroot):
-        return []
-    found = []
-    for status in fs.listStatus(jroot):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and \
-                fs.exists(status.getPath().suffix(f"/{MARKER}")):
-            found.append(name[2:])
-    return sorted(found, key=lambda v: (len(v), v))
+        return
+    names = [status.getPath().getName() for status in fs.listStatus(jroot) if status.isDirectory()]
+    for version in sorted((n[2:] for n in names if n.startswith("v=")), key=lambda v: (len(v), v), reverse=True):
+        if is_published(spark, root, version):
+            yield version
+
+
+def published_versions(spark: SparkSession, root: str) -> list[str]:
+    """All versions below ``root`` that carry the completion marker, oldest first."""
+    return [*newest_versions(spark, root)][::-1]
+
+
+def holds_table(spark: SparkSession, root: str, version: str | int, table: str) -> bool:
+    fs, path = _fs(spark, f"{version_path(root, version)}/{table}")
+    return bool(fs.exists(path))
 
 
 def read_published(spark: SparkSession, root: str, version: str | int, table: str) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from brickyard.operators.catalog import largest_id, maintain_catalog
 from brickyard.sources.tables import SCHEMAS
-from brickyard.streaming.common import StateTables, run_snapshot_stream
-from brickyard.streaming.intake import _changes, _overlay
+from brickyard.streaming.common import StateTables, changes, overlay, run_snapshot_stream
 
 
 def catalog_step(materials: DataFrame, root: str):
@@ -22,10 +21,7 @@ def catalog_step(materials: DataFrame, root: str):
         base = largest_id(materials) if state is None else int(state["ids"].first()[0])
         named = (batch.select(F.col("material_id").alias("id"))
                  .filter(F.col("id").isNotNull()).distinct())
-        earlier = _changes(spark, root, "materials", before=batch_id)
-        touched = _overlay(materials.join(named, "id", "left_semi"),
-                           None if earlier is None else earlier.join(named, "id", "left_semi"),
-                           materials.columns)
+        touched = overlay(materials, changes(spark, root, "materials", batch_id), named)
         result = maintain_catalog(touched, batch, id_base=base)
         changed = result.exceptAll(touched)
         top = changed.agg(F.max("id")).first()[0]
@@ -37,13 +33,9 @@ def catalog_step(materials: DataFrame, root: str):
 def run_catalog_stream(spark: SparkSession, source: str, root: str, materials: DataFrame,
                        files_per_batch: int = 1):
     return run_snapshot_stream(spark, source, SCHEMAS["material_changes"], root, ["ids"],
-                               catalog_step(materials, root), files_per_batch)
+                               catalog_step(materials, root), files_per_batch, changing=("materials",))
 
 
-def current_materials(spark: SparkSession, root: str,
-                      materials: DataFrame | None = None) -> DataFrame | None:
+def current_materials(spark: SparkSession, root: str, materials: DataFrame) -> DataFrame:
     """The starting materials overlaid by every published batch's changed rows."""
-    changes = _changes(spark, root, "materials")
-    if materials is None:
-        return None if changes is None else changes.drop("_v")
-    return _overlay(materials, changes, materials.columns)
+    return overlay(materials, changes(spark, root, "materials"))

@@ -1,10 +1,16 @@
-"""The micro-batch runner shared by the streams."""
+"""The micro-batch runner shared by the streams, and the tables that batches change row by row.
+
+A batch publishes only the rows it changed.  The current table is the starting snapshot overlaid by
+each id's latest change.  Every ``FOLD_EVERY`` batches the changes so far are folded into one row per
+id, so that a batch never reads more change sets than that, however long the stream has run.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brickyard.sources import publish as pub
 
@@ -16,13 +22,57 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 
 def previous_version(spark: SparkSession, root: str, batch_id: int) -> int | None:
     """The newest published version older than ``batch_id``."""
-    older = [int(v) for v in pub.published_versions(spark, root) if int(v) < batch_id]
-    return max(older) if older else None
+    return next((int(v) for v in pub.newest_versions(spark, root) if int(v) < batch_id), None)
 
 
 def latest_version(spark: SparkSession, root: str) -> int | None:
-    versions = [int(v) for v in pub.published_versions(spark, root)]
-    return max(versions) if versions else None
+    return next((int(v) for v in pub.newest_versions(spark, root)), None)
+
+
+FOLD_EVERY = 16
+_FOLDED = "_folded"
+
+
+def changes(spark: SparkSession, root: str, table: str, before: int | None = None) -> DataFrame | None:
+    """Rows of ``table`` that batches older than ``before`` changed, each with its batch as ``_v``.  Of
+    changes that were folded, only an id's latest is left."""
+    paths = []
+    for version in pub.newest_versions(spark, root):
+        if before is not None and int(version) >= before:
+            continue
+        folded = pub.holds_table(spark, root, version, table + _FOLDED)
+        paths.append(f"{pub.version_path(root, version)}/{table}{_FOLDED if folded else ''}")
+        if folded:
+            break
+    if not paths:
+        return None
+    return spark.read.parquet(*paths).withColumn(
+        "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
+
+
+def _latest(stacked: DataFrame, columns: list[str]) -> DataFrame:
+    rest = [c for c in columns if c != "id"]
+    latest = stacked.groupBy("id").agg(F.max_by(F.struct(*rest), "_v").alias("_c"))
+    return latest.select(*[F.col("id") if c == "id" else F.col(f"_c.{c}").alias(c) for c in columns])
+
+
+def overlay(base: DataFrame, changed: DataFrame | None, ids: DataFrame | None = None) -> DataFrame:
+    """``base`` overlaid by each id's latest change, new ids included; with ``ids``, only those."""
+    def named(rows: DataFrame) -> DataFrame:
+        return rows if ids is None else rows.join(ids, ids.columns, "left_semi")
+
+    if changed is None:
+        return named(base).select(*base.columns)
+    stacked = (named(base).select(*base.columns, F.lit(-1).cast("bigint").alias("_v"))
+               .unionByName(named(changed).select(*base.columns, "_v")))
+    return _latest(stacked, base.columns)
+
+
+def _fold(spark: SparkSession, root: str, table: str, changed: DataFrame, batch_id: int) -> DataFrame:
+    """One row per id from all changes up to and with this batch's."""
+    newest = changed.withColumn("_v", F.lit(batch_id).cast("bigint"))
+    earlier = changes(spark, root, table, before=batch_id)
+    return _latest(newest if earlier is None else newest.unionByName(earlier), changed.columns)
 
 
 def read_state(spark: SparkSession, root: str, version: int, names: list[str]) -> StateTables:
@@ -31,12 +81,13 @@ def read_state(spark: SparkSession, root: str, version: int, names: list[str]) -
 
 def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str,
                         state_names: list[str], step: Step, files_per_batch: int = 1,
-                        available_now: bool = True):
+                        available_now: bool = True, changing: tuple[str, ...] = ()):
     """Run ``step`` over the log files in ``source`` until they are consumed.
 
     ``step(batch, state, batch_id)`` gets the batch (one row per new seq), the previous
     published tables (None before the first batch) and the batch id, and returns the tables
-    to publish; those named in ``state_names`` are handed to the next batch.
+    to publish; those named in ``state_names`` are handed to the next batch.  Tables named in
+    ``changing`` hold changed rows by ``id`` and are folded from time to time.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -49,7 +100,10 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str
         session = batch.sparkSession
         prev = previous_version(session, root, batch_id)
         state = read_state(session, root, prev, state_names) if prev is not None else None
-        pub.publish(session, step(batch, state, batch_id), root, batch_id)
+        tables = step(batch, state, batch_id)
+        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
+            tables |= {name + _FOLDED: _fold(session, root, name, tables[name], batch_id) for name in changing}
+        pub.publish(session, tables, root, batch_id)
 
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{root}/_checkpoint"))

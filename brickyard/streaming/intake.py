@@ -18,33 +18,9 @@ from brickyard.operators.catalog import largest_id
 from brickyard.sources import publish as pub
 from brickyard.sources.requests import decode_requests
 from brickyard.sources.tables import SCHEMAS
-from brickyard.streaming.common import StateTables, run_snapshot_stream
+from brickyard.streaming.common import StateTables, changes, overlay, run_snapshot_stream
 
 STATE = ["ids", "second_counts"]
-CUSTOMER_COLUMNS = ["id", "name", "phone", "email", "address", "lat", "lng", "created_at"]
-
-
-def _changes(spark: SparkSession, root: str, table: str,
-             before: int | None = None) -> DataFrame | None:
-    """Rows of ``table`` published by the batches older than ``before``, with their batch."""
-    versions = [v for v in pub.published_versions(spark, root)
-                if before is None or int(v) < before]
-    if not versions:
-        return None
-    return spark.read.parquet(*[f"{pub.version_path(root, v)}/{table}"
-                                for v in versions]).withColumn(
-        "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
-
-
-def _overlay(base: DataFrame, changes: DataFrame | None,
-             columns: list[str] = CUSTOMER_COLUMNS) -> DataFrame:
-    """Base rows overlaid by each id's latest change (new ids included)."""
-    if changes is None:
-        return base.select(*columns)
-    stacked = (base.select(*columns).withColumn("_v", F.lit(-1).cast("bigint"))
-               .unionByName(changes.select(*columns, "_v")))
-    latest = stacked.groupBy("id").agg(F.max_by(F.struct(*columns[1:]), "_v").alias("_c"))
-    return latest.select("id", *[F.col(f"_c.{c}").alias(c) for c in columns[1:]])
 
 
 def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
@@ -64,21 +40,14 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
         phones = (batch.select(F.try_variant_get(F.try_parse_json("body"), "$.phone", "string")
                                .alias("phone"))
                   .filter(F.col("phone").isNotNull()).distinct())
-        changes = _customer_changes(spark, root, before=batch_id)
-        touched = _overlay(
-            customers.join(phones, "phone", "left_semi"),
-            None if changes is None else changes.join(phones, "phone", "left_semi"))
+        touched = overlay(customers, changes(spark, root, "customer_changes", batch_id), phones)
         named = (decode_requests(batch).select(F.explode("items").alias("i"))
                  .select(F.col("i.id").alias("id")).filter(F.col("id").isNotNull()).distinct())
-        stock_changes = _changes(spark, root, "material_changes", before=batch_id)
-        stock = _overlay(
-            materials.join(named, "id", "left_semi"),
-            None if stock_changes is None else stock_changes.join(named, "id", "left_semi"),
-            materials.columns)
+        stock = overlay(materials, changes(spark, root, "material_changes", batch_id), named)
         result = intake.place_orders(batch, stock, touched, order_base,
                                      item_base, state["second_counts"], customer_base)
         changed = result.customers.join(result.phone_ids.select("phone"), "phone",
-                                        "left_semi").select(*CUSTOMER_COLUMNS)
+                                        "left_semi").select(*customers.columns)
         added = result.orders_added
         counts = (state["second_counts"].unionByName(
             added.groupBy(F.substring("order_number", 4, 14).alias("second"))
@@ -104,22 +73,17 @@ def run_order_intake_stream(spark: SparkSession, source: str, root: str, materia
                             files_per_batch: int = 1):
     return run_snapshot_stream(spark, source, SCHEMAS["order_requests"], root, STATE,
                                intake_step(materials, customers, orders, items, root),
-                               files_per_batch)
-
-
-def _customer_changes(spark: SparkSession, root: str,
-                      before: int | None = None) -> DataFrame | None:
-    return _changes(spark, root, "customer_changes", before)
+                               files_per_batch, changing=("customer_changes", "material_changes"))
 
 
 def current_customers(spark: SparkSession, root: str, customers: DataFrame) -> DataFrame:
     """The starting customers overlaid by every published batch's customer changes."""
-    return _overlay(customers, _customer_changes(spark, root))
+    return overlay(customers, changes(spark, root, "customer_changes"))
 
 
 def current_materials(spark: SparkSession, root: str, materials: DataFrame) -> DataFrame:
     """The starting materials overlaid by every published batch's new stock."""
-    return _overlay(materials, _changes(spark, root, "material_changes"), materials.columns)
+    return overlay(materials, changes(spark, root, "material_changes"))
 
 
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:

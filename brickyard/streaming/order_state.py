@@ -1,101 +1,56 @@
 """Order state and daily revenue kept current from the order event stream.
 
-Events are mapped to the orders they touch (a stream-static join with the orders
-snapshot) and folded per order in Spark's state store with ``applyInPandasWithState``: only
-orders that receive events are read or written in a micro-batch, whatever the size of the
-orders table.  Each batch publishes the changed orders (the current state is the snapshot
-overlaid by each order's latest change) and, for daily revenue, each changed order's
-billable contribution before and after the batch, from which the per-date totals are
-revised.  The per-date table holds one row per calendar day, so it is rewritten whole.
+Each batch reads the orders its events name, folds the events into them with the same grouped
+aggregates as the batch job, and publishes the changed orders only.  For daily revenue it compares
+what each changed order added to its date before the batch and after, and revises the per-date
+totals by the difference.  That table holds one row per calendar day, so it is rewritten whole.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from brickyard.functions.text import NON_BILLABLE_STATUSES, billable
-from brickyard.operators.order_events import event_effects
+from brickyard.functions.text import billable
+from brickyard.operators.order_events import event_effects, fold_effects
 from brickyard.operators.revenue import daily_totals
+from brickyard.session import materialize
 from brickyard.sources import publish as pub
 from brickyard.sources.tables import SCHEMAS
-from brickyard.streaming.common import ROCKSDB_PROVIDER, latest_version, previous_version
-
-STATE_TYPE = ("status string, notes string, updated_at timestamp_ntz, "
-              "created_at timestamp_ntz, total_amount decimal(10,2)")
-CHANGE_TYPE = ("id bigint, status string, notes string, updated_at timestamp_ntz, "
-               "created_at timestamp_ntz, total_amount decimal(10,2), was_billable boolean, "
-               "is_billable boolean")
-SNAPSHOT_COLUMNS = ["status", "notes", "updated_at", "created_at", "total_amount"]
-
-
-def _none(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def _billable(status) -> bool:
-    return status is not None and status not in NON_BILLABLE_STATUSES
-
-
-def fold_order(key: tuple, frames: Iterator[pd.DataFrame],
-               state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one order's new effects in seq order to its state (or to its snapshot values
-    the first time the order is seen) and emit the order's new values."""
-    effects = pd.concat(list(frames)).sort_values("seq")
-    if state.exists:
-        status, notes, updated_at, created_at, total = state.get
-    else:
-        first = effects.iloc[0]
-        status, notes, updated_at, created_at, total = (
-            _none(first[f"_snap_{c}"]) for c in SNAPSHOT_COLUMNS)
-    was = _billable(status)
-    for e in effects.itertuples(index=False):
-        if e.sets_status:
-            status = _none(e.new_status)
-        if _none(e.note) is not None:
-            notes = (notes or "") + "\n" + e.note
-        updated_at = e.ts
-    state.update((status, notes, updated_at, created_at, total))
-    yield pd.DataFrame([{"id": key[0], "status": status, "notes": notes,
-                         "updated_at": updated_at, "created_at": created_at,
-                         "total_amount": total, "was_billable": was,
-                         "is_billable": _billable(status)}])
-
-
-def order_changes(events: DataFrame, orders: DataFrame) -> DataFrame:
-    """Streaming per-order changes from a (deduplicated) event stream."""
-    effects = event_effects(orders, events)
-    snap = orders.select(F.col("id").alias("order_id"),
-                         *[F.col(c).alias(f"_snap_{c}") for c in SNAPSHOT_COLUMNS])
-    with_snapshot = effects.join(snap, "order_id")
-    return with_snapshot.groupBy("order_id").applyInPandasWithState(
-        fold_order, CHANGE_TYPE, STATE_TYPE, "update", GroupStateTimeout.NoTimeout)
-
-
-def revenue_deltas(changes: DataFrame) -> DataFrame:
-    """Per date: revenue and order-count change caused by a batch of order changes."""
-    amount = F.coalesce(F.col("total_amount"), F.lit(0))
-    return (changes.groupBy(F.to_date("created_at").alias("date"))
-            .agg(F.sum(F.when(F.col("is_billable"), amount).otherwise(F.lit(0))
-                       - F.when(F.col("was_billable"), amount).otherwise(F.lit(0)))
-                 .alias("d_revenue"),
-                 F.sum(F.col("is_billable").cast("int") - F.col("was_billable").cast("int"))
-                 .alias("d_orders")))
-
-
-def revise_daily(daily: DataFrame, deltas: DataFrame) -> DataFrame:
-    """Per-date totals after applying deltas; dates left without billable orders vanish."""
-    merged = (daily.select("date", F.col("revenue").alias("r"), F.col("orders").alias("n"))
-              .unionByName(deltas.select("date", F.col("d_revenue").alias("r"),
-                                         F.col("d_orders").alias("n")))
-              .groupBy("date").agg(F.sum("r").alias("revenue"), F.sum("n").alias("orders")))
+from brickyard.streaming.common import StateTables, changes, latest_version, overlay, run_snapshot_stream
+
+#: What events change, and what daily revenue is made of.
+STATE = ["id", "status", "notes", "updated_at", "created_at", "total_amount"]
+
+
+def dated_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue and count of billable orders per date; orders without one belong to none."""
+    return daily_totals(orders.filter(billable(F.col("status")) & F.col("created_at").isNotNull()))
+
+
+def revise_daily(daily: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Per-date totals once orders have gone from ``before`` to ``after``; dates left without
+    billable orders vanish."""
+    left = dated_revenue(before).select("date", (-F.col("revenue")).alias("revenue"), (-F.col("orders")).alias("orders"))
+    merged = (daily.select("date", "revenue", "orders").unionByName(left).unionByName(dated_revenue(after))
+              .groupBy("date").agg(F.sum("revenue").alias("revenue"), F.sum("orders").alias("orders")))
     return merged.filter(F.col("orders") > 0).select(
-        "date", F.col("revenue").cast("decimal(20,2)").alias("revenue"),
-        F.col("orders").cast("bigint").alias("orders"))
+        "date", F.col("revenue").cast("decimal(20,2)").alias("revenue"), F.col("orders").cast("bigint").alias("orders"))
+
+
+def order_step(orders: DataFrame, root: str, with_revenue: bool):
+    """The batch function, closed over the orders that the stream starts from."""
+    def step(batch: DataFrame, state: StateTables | None, batch_id: int) -> StateTables:
+        effects = materialize(event_effects(orders, batch), "stream-effects")
+        touched = materialize(overlay(orders.select(*STATE), changes(batch.sparkSession, root, "changes", batch_id),
+                                      effects.select(F.col("order_id").alias("id")).distinct()), "stream-orders")
+        changed = materialize(fold_effects(touched, effects).select(*STATE), "stream-changes")
+        if not with_revenue:
+            return {"changes": changed}
+        daily = dated_revenue(orders) if state is None else state["daily"]
+        return {"changes": changed, "daily": revise_daily(daily, touched, changed)}
+
+    return step
 
 
 def run_order_state_stream(spark: SparkSession, source: str, root: str, orders: DataFrame,
@@ -103,53 +58,17 @@ def run_order_state_stream(spark: SparkSession, source: str, root: str, orders:
     """Run the order-event stream over ``source`` until it is consumed.  Each batch
     publishes version ``batch_id`` with ``changes`` (orders changed by the batch) and, with
     ``with_revenue``, ``daily`` (the revised per-date totals)."""
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    events = (spark.readStream.schema(SCHEMAS["order_events"])
-              .option("maxFilesPerTrigger", files_per_batch).parquet(source)
-              .dropDuplicates(["seq"]))
-    changes = order_changes(events, orders)
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        tables = {"changes": batch}
-        if with_revenue:
-            prev = previous_version(session, root, batch_id)
-            daily = (pub.read_published(session, root, prev, "daily") if prev is not None
-                     else daily_totals(orders.filter(billable(F.col("status")))))
-            tables["daily"] = revise_daily(daily, revenue_deltas(batch))
-        pub.publish(session, tables, root, batch_id)
-
-    query = (changes.writeStream.foreachBatch(handle).outputMode("update")
-             .option("checkpointLocation", f"{root}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"stream failed: {query.exception()}")
-    return query
+    return run_snapshot_stream(spark, source, SCHEMAS["order_events"], root, ["daily"] if with_revenue else [],
+                               order_step(orders, root, with_revenue), files_per_batch, changing=("changes",))
 
 
 def current_orders(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
     """The orders snapshot overlaid by each order's latest published change."""
-    versions = pub.published_versions(spark, root)
-    if not versions:
-        return orders
-    changes = spark.read.parquet(*[f"{pub.version_path(root, v)}/changes" for v in versions]) \
-        .withColumn("_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
-    latest = changes.groupBy("id").agg(
-        F.max_by(F.struct("status", "notes", "updated_at"), "_v").alias("_c"))
-    joined = orders.join(latest, "id", "left")
-    hit = F.col("_c").isNotNull()
-    return joined.select(*[
-        F.when(hit, F.col(f"_c.{c}")).otherwise(F.col(c)).alias(c)
-        if c in ("status", "notes", "updated_at") else F.col(c) for c in orders.columns])
-
-
-def current_daily(spark: SparkSession, root: str) -> DataFrame | None:
-    version = latest_version(spark, root)
-    return None if version is None else pub.read_published(spark, root, version, "daily")
+    state = overlay(orders.select(*STATE), changes(spark, root, "changes"))
+    return orders.drop(*STATE[1:]).join(state, "id").select(*orders.columns)
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+def current_daily(spark: SparkSession, root: str, orders: DataFrame) -> DataFrame:
+    """The revised per-date totals, or those of ``orders`` before any batch."""
     version = latest_version(spark, root)
-    return None if version is None else pub.read_published(spark, root, version, name)
+    return dated_revenue(orders) if version is None else pub.read_published(spark, root, version, "daily")
