@@ -14,6 +14,7 @@ the order of the rows, so a lost partition that Spark reads again gives the same
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -36,15 +37,34 @@ PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tok
           "sequence_id bigint, offset bigint")
 
 
-@lru_cache(maxsize=2)
-def load_encoding(ranks_path: str) -> tiktoken.Encoding:
+#: Every text is one piece to merge.
+WHOLE = r"[\s\S]+"
+#: White space that is too long for ``PATTERN``, which looks ahead from each of its characters.
+_LONG_SPACE = re.compile(r"[^\S\x1C-\x1F]{10000,}")
+
+
+@lru_cache(maxsize=4)
+def load_encoding(ranks_path: str, pattern: str = PATTERN) -> tiktoken.Encoding:
     """The byte-level BPE vocabulary of a file with one base64 token and its rank per line."""
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks,
+    return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks,
                              special_tokens={END_OF_TEXT: len(ranks)})
 
 
+def token_ids(text: str, ranks_path: str) -> np.ndarray:
+    """The token ids of a text.  Very long white space is cut by hand as ``PATTERN`` would: all of it but
+    the last character, which belongs to what follows, is one piece."""
+    encoding, found, at = load_encoding(ranks_path), [], 0
+    for space in _LONG_SPACE.finditer(text):
+        ends = space.end() == len(text) or text.startswith(END_OF_TEXT, space.end())
+        end = space.end() if ends else space.end() - 1
+        found += [encoding.encode_to_numpy(text[at:space.start()], allowed_special="all"),
+                  load_encoding(ranks_path, WHOLE).encode_to_numpy(text[space.start():end])]
+        at = end
+    return np.concatenate([*found, encoding.encode_to_numpy(text[at:], allowed_special="all")])
+
+
 class Packer:
     """Packs documents in the order they come; ``take`` returns the finished pieces."""
 
@@ -120,11 +140,10 @@ def pack_documents(documents: DataFrame, ranks_path: str, capacity: int = 1024,
     rows.  Every executor reads the vocabulary from ``ranks_path``.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(ranks_path)
         packer = Packer(capacity, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for doc, text in zip(batch.column("id").to_pylist(), batch.column("text"), strict=True):
-                ids = encoding.encode_to_numpy(text.as_py() or "", allowed_special="all")
+                ids = token_ids(text.as_py() or "", ranks_path)
                 packer.add(doc, np.append(ids, end_id).astype("<u4"))
             yield packer.take()
         packer.finish()

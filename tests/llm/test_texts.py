@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from brickyard.llm.jobs import vocabulary_file
 from brickyard.llm.main_text import extract_main_text, parse_page
 from brickyard.llm.mixing import copies_to_take, mix_sources
-from brickyard.llm.packing import pack_documents
+from brickyard.llm.packing import pack_documents, token_ids
 from brickyard.llm.personal_data import find_personal_data, hide_personal_data, learn_patterns
 from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.simhash import fingerprint_links, keep_one_of_each, near_duplicates, tree_links
@@ -209,3 +209,12 @@ def test_a_small_blocked_section_seeds_distrust(spark):
     rules = [Rule("com", "/de/", "block"), Rule("com", "/fr/", "allow")]
     found = {r["page_id"]: r["verdict"] for r in judge_urls(pages, rules).collect()}
     assert found[10] == found[5] == "block" and found[9] == found[13] == "allow"
+
+
+def test_very_long_white_space_has_the_ids_of_the_plain_tokenizer():
+    plain = Tokenizer.from_file(vocabulary_file("byte_bpe_50k.json"))
+    for space in (" ", "\n", "\t ", "\u3000\n"):
+        run = space * (1_000_000 // len(space))
+        for text in (run, "a" + run + "b" + run, run + "<|endoftext|>" + run + "\n1", "x" + run + "\x1f."):
+            ids = token_ids(text, vocabulary_file("byte_bpe_50k.tiktoken"))
+            assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
