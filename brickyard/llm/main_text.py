@@ -6,7 +6,8 @@ counts per host beside how many different texts each one stands, and subtrees th
 many of the host's pages are deleted.  Copies of one page count once, so they never make its
 article a template.  On small hosts nothing repeats often enough, so elements that say what
 they are, by their tag, role or class, go as well.  Those that wrap the page's article stay, and
-their children are judged one by one.
+their children are judged one by one.  In an article, some of these names also mark its own parts;
+there running text goes only if most of it is links.
 
 The number of pages that make a template is the same for hosts of every size.  Each page is
 joined with those of its own subtrees that are templates, so no list per host is ever built.
@@ -15,6 +16,7 @@ joined with those of its own subtrees that are templates, so no list per host is
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -52,6 +54,8 @@ BESIDE_NAMES = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments complementary "
     "contentinfo cookie cookies disqus footer masthead menu nav navbar navigation newsletter notice popup "
     "promo promoted promotion related share sharing sidebar social sponsor sponsored subscribe".split())
+#: Those that parts of an article carry as well.
+ALSO_ARTICLE = frozenset("notice promotion related share sharing social".split())
 #: What an open element of the first kind is closed by.
 CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 "
                             "header hr main nav ol p pre section table ul".split()),
@@ -61,23 +65,28 @@ CLOSED_BY = {"p": frozenset("address article aside blockquote div dl fieldset fo
 
 class Element:
     __slots__ = ("tag", "parent", "place", "apart", "beside", "main", "text", "length", "pieces", "digest",
-                 "holds_main")
+                 "holds_main", "depth", "block", "link", "linked", "maybe_article")
 
     def __init__(self, tag: str, attributes: str, parent: Element | None, place: int = -1,
                  wraps: bool = False):
         self.tag, self.parent, self.place = tag, parent, place
         self.main = tag in MAIN or parent is not None and parent.main
         self.apart = parent is not None and parent.apart or tag in BESIDE or tag == "header" and not self.main
-        self.beside = self.apart or parent is not None and parent.beside or not wraps and (
-            tag == "form" or tag not in PAGE and self._named_beside(attributes))
+        self.depth = 0 if parent is None else parent.depth + 1
+        self.block = parent.block if tag in INLINE else self
+        self.link, self.linked = tag == "a" or parent is not None and parent.link, 0
+        outside = self.apart or parent is not None and parent.beside
+        names = frozenset() if wraps or outside or tag in PAGE else self._names_beside(attributes)
+        self.beside = outside or not wraps and tag == "form" or bool(names)
+        self.maybe_article = self.main and tag != "form" and bool(names) and names <= ALSO_ARTICLE
         self.text, self.length = tag in TEXT, 0
         self.holds_main = tag in PAGE
         self.pieces, self.digest = [tag, attributes], 0
 
     @staticmethod
-    def _named_beside(attributes: str) -> bool:
-        return "=" in attributes and any(
-            name in BESIDE_NAMES for m in _NAME.finditer(attributes)
+    def _names_beside(attributes: str) -> frozenset[str]:
+        return frozenset() if "=" not in attributes else BESIDE_NAMES.intersection(
+            name for m in _NAME.finditer(attributes)
             for name in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower()))
 
     def close(self) -> None:
@@ -87,6 +96,7 @@ class Element:
             self.parent.pieces.append(str(self.digest))
             self.parent.text |= self.text
             self.parent.length += self.length
+            self.parent.linked += self.linked
             self.parent.holds_main |= self.holds_main
         self.pieces = []
 
@@ -116,6 +126,9 @@ def parse_page(html: str) -> tuple[list[tuple[Element, str]], list[Element]]:
     elements.  The page is read again where an element that wraps its article had hidden it."""
     wraps: set[int] = set()
     blocks, elements = _parse(html, wraps)
+    wraps |= {e.place for e in elements if e.maybe_article and e.text and 2 * e.linked < e.length}
+    if wraps:
+        blocks, elements = _parse(html, wraps)
     for tag in ("main", "article", "form"):
         around = _hidden_article(blocks, elements, tag)
         if around is not None:
@@ -132,22 +145,25 @@ def _parse(html: str, wraps: set[int]) -> tuple[list[tuple[Element, str]], list[
     parent."""
     root = Element("html", "", None)
     stack, elements, blocks, line = [root], [], [], []
+    still_open: Counter[str] = Counter()
 
     def end_block() -> None:
         text = " ".join(unescape("".join(line)).split())
         line.clear()
         if text:
-            blocks.append((next(e for e in reversed(stack) if e.tag not in INLINE), text))
+            blocks.append((stack[-1].block, text))
 
     def say(text: str) -> None:
         if text:
             stack[-1].pieces.append(text)
             stack[-1].length += len(text)
+            stack[-1].linked += len(text) * stack[-1].link
             if not stack[-1].beside:
                 line.append(text)
 
     def pop(to: int) -> None:
         while len(stack) > to:
+            still_open[stack[-1].tag] -= 1
             stack.pop().close()
 
     at = 0
@@ -162,20 +178,16 @@ def _parse(html: str, wraps: set[int]) -> tuple[list[tuple[Element, str]], list[
         elif name == "br":
             line.append(" ")
         if tag[1]:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name), 0)
-            if depth:
-                pop(depth)
+            if still_open[name] > 0:
+                pop(next(i for i in range(len(stack) - 1, 0, -1) if stack[i].tag == name))
         elif name in _RAW:
             raw = _RAW[name].search(html, at)
             at = raw.end() if raw else len(html)
         elif name not in VOID and name != "html":
-            for i in range(len(stack) - 1, 0, -1):
-                if name in CLOSED_BY.get(stack[i].tag, ()):
-                    pop(i)
-                    break
-                if stack[i].tag not in INLINE:
-                    break
+            if name in CLOSED_BY.get(stack[-1].block.tag, ()):
+                pop(stack[-1].block.depth)
             stack.append(Element(name, tag[3], stack[-1], len(elements), len(elements) in wraps))
+            still_open[name] += 1
             elements.append(stack[-1])
     say(html[at:])
     end_block()
@@ -196,25 +208,35 @@ def page_subtrees(html: str) -> list[dict[str, int]]:
     blocks, elements = parse_page(html)
     held = [0] * (len(elements) + 1)  # The last is the root's, whose place is -1.
     for element, text in blocks:
-        digest, inside = xxhash.xxh64_intdigest(text.encode("utf-8", "replace")), element
-        while inside is not None:
-            held[inside.place] += digest
-            inside = inside.parent
+        held[element.place] += xxhash.xxh64_intdigest(text.encode("utf-8", "replace"))
+    for element in reversed(elements):  # Parents come before their children.
+        held[element.parent.place] += held[element.place]
     around = {e.digest: held[-1] - held[e.place] & _BITS for e in elements if _may_repeat(e)}
     return [{"subtree": s, "around": a} for s, a in around.items()]
 
 
-def text_blocks(html: str | None) -> list[dict]:
-    """The text blocks of a page, each with the subtrees around it that may be templates."""
-    found = []
-    for element, text in parse_page(html or "")[0]:
-        within, inside = [], element
-        while inside is not None:
-            if _may_repeat(inside):
-                within.append(inside.digest)
-            inside = inside.parent
-        found.append({"text": text, "within": within})
-    return found
+def text_blocks(html: str | None) -> dict:
+    """The text blocks of a page, and the tree of its subtrees that may be templates.
+
+    ``inside`` is a subtree's place in that tree, or -1: for a block the smallest around it, for a
+    subtree the next larger one."""
+    blocks, elements = parse_page(html or "")
+    tree, place = [], {-1: -1}
+    for element in elements:
+        place[element.place] = outer = place[element.parent.place]
+        if _may_repeat(element):
+            place[element.place] = len(tree)
+            tree.append({"subtree": element.digest, "inside": outer})
+    return {"blocks": [{"text": text, "inside": place[element.place]} for element, text in blocks], "tree": tree}
+
+
+def kept_text(page: dict, templates: list[int] | None) -> str:
+    """The blocks that stand in none of the templates, with an empty line between them."""
+    known, gone = frozenset(templates or ()), []
+    for node in page["tree"]:
+        gone.append(node["subtree"] in known or node["inside"] >= 0 and gone[node["inside"]])
+    gone.append(False)  # Blocks at -1 are in no subtree.
+    return "\n\n".join(block["text"] for block in page["blocks"] if not gone[block["inside"]])
 
 
 def page_templates(pages: DataFrame, url_col: str, html_col: str, min_pages: int) -> DataFrame:
@@ -253,18 +275,23 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
     templates = materialize(page_templates(in_small_batches(pages), url_col, html_col, min_pages), "templates")
     host, page, found, blocks, text = (unused(pages, c) for c in ("_host", "_page", "_templates", "_blocks", "text"))
 
-    @F.arrow_udf("array<struct<text: string, within: array<bigint>>>")
+    @F.arrow_udf("blocks array<struct<text: string, inside: int>>, tree array<struct<subtree: bigint, inside: int>>")
     def split(html: pa.Array) -> pa.Array:
-        kind = pa.list_(pa.struct({"text": pa.string(), "within": pa.list_(pa.int64())}))
-        return pa.array([text_blocks(x) for x in html.to_pylist()], kind)
+        node = pa.list_(pa.struct({"subtree": pa.int64(), "inside": pa.int32()}))
+        block = pa.list_(pa.struct({"text": pa.string(), "inside": pa.int32()}))
+        return pa.array([text_blocks(x) for x in html.to_pylist()], pa.struct({"blocks": block, "tree": node}))
+
+    @F.arrow_udf("string")
+    def join_kept(parts: pa.Array, templates: pa.Array) -> pa.Array:
+        return pa.array([kept_text(page, gone) for page, gone in
+                         zip(parts.to_pylist(), templates.to_pylist(), strict=True)], pa.string())
 
     templates = templates.select(F.col("host").alias(host), F.col("page").alias(page), F.col("templates").alias(found))
     html = F.col(html_col).cast("string")
     # Pages are split ahead of the join, so that it moves their text and not their markup.
     parts = pages.withColumn(blocks, split(html)).withColumn("_at" + host, host_of(F.col(url_col))).withColumn(
         "_at" + page, F.md5(html))
-    kept = F.filter(blocks, lambda b: ~F.coalesce(F.arrays_overlap(b["within"], F.col(found)), F.lit(False)))
     return (parts.join(templates.hint("merge"), (F.col("_at" + host) == F.col(host))
                        & (F.col("_at" + page) == F.col(page)), "left")
-            .withColumn(text, F.array_join(F.transform(kept, lambda b: b["text"]), "\n\n"))
+            .withColumn(text, join_kept(F.col(blocks), F.col(found)))
             .select(*[F.col(f"`{c}`") for c in pages.columns], text))

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import time
 import zlib
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from brickyard.llm.jobs import vocabulary_file
-from brickyard.llm.main_text import extract_main_text, parse_page
+from brickyard.llm.main_text import extract_main_text, kept_text, page_subtrees, parse_page, text_blocks
 from brickyard.llm.mixing import copies_to_take, mix_sources
 from brickyard.llm.packing import pack_documents, token_ids
 from brickyard.llm.personal_data import find_personal_data, hide_personal_data, learn_patterns
@@ -218,3 +219,27 @@ def test_very_long_white_space_has_the_ids_of_the_plain_tokenizer():
         for text in (run, "a" + run + "b" + run, run + "<|endoftext|>" + run + "\n1", "x" + run + "\x1f."):
             ids = token_ids(text, vocabulary_file("byte_bpe_50k.tiktoken"))
             assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
+def test_names_alone_remove_no_running_text_of_an_article():
+    cases = {
+        '<article><h1>Big sale</h1><p class="share">The share price fell.</p><p>More.</p></article>':
+            ["Big sale", "The share price fell.", "More."],
+        '<article><p>One.</p><section class="related-work"><h2>Others</h2><p>Two.</p></section></article>':
+            ["One.", "Others", "Two."],
+        '<article><p>One.</p><div class="notice"><p>Mind the <a href="#">step</a> here.</p></div></article>':
+            ["One.", "Mind the step here."],
+        '<article><p>One.</p><p class="share">Share: <a>by mail</a> <a>as a link</a></p></article>': ["One."],
+        '<article><p>One.</p><div class="comments"><p>First!</p></div></article>': ["One."],
+        '<body><div class="notice"><p>We use cookies.</p></div><article><p>One.</p></article>': ["One."]}
+    for html, want in cases.items():
+        assert kept_text(text_blocks(html), None).split("\n\n") == want
+
+
+def test_unclosed_elements_take_linear_time():
+    start = time.process_time()
+    for html in ("<div>x" * 20_000, "<b>x" * 20_000, "<b>" * 20_000 + "<div>x</div>" * 20_000,
+                 "<div>" * 20_000 + "</p>" * 20_000 + "y"):
+        page = text_blocks(html)
+        assert len(kept_text(page, [])) >= 1 and page_subtrees(html) is not None
+    assert time.process_time() - start < 30
