@@ -29,11 +29,15 @@ JOBS = {
     "merge_duplicate_customers": customers.merge_duplicate_customers,
     "bought_together": sales.bought_together,
     "material_sales": sales.material_sales,
+    "restock_plan": sales.restock_plan,
+    "underpriced_sales": sales.underpriced_sales,
+    "return_cancelled_stock": order_events.return_cancelled_stock,
     "refresh_shop_tables": refresh.refresh_shop_tables,
     "daily_revenue": revenue.daily_revenue,
     "admin_dashboard": revenue.admin_dashboard,
     "track_orders": order_views.track_orders,
     "order_board": order_views.order_board,
+    "plan_delivery_rounds": order_views.plan_delivery_rounds,
     "order_lines_flat": order_views.order_lines_flat,
     "pack_order_items": order_views.pack_order_items,
     "unpack_items": order_views.unpack_items,

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.ranking import report_pos, with_position
+from brickyard.session import materialize
 
 MATERIAL_COLUMNS = ["id", "name", "category", "price", "unit", "stock", "image_url",
                     "description", "active", "created_at", "updated_at"]
@@ -86,20 +87,10 @@ def _valid_listing(changes: DataFrame) -> Column:
             & (F.coalesce(F.length("unit"), F.lit(0)) <= UNIT_MAX))
 
 
-def maintain_catalog(materials: DataFrame, changes: DataFrame,
-                     id_base: int | None = None) -> DataFrame:
-    """Apply a change log (one row per distinct ``seq``) to the materials snapshot.
-
-    The result equals applying the changes one at a time in ``seq`` order: valid adds get
-    ids above the largest so far in seq order; an edit or hide only reaches a material that
-    exists when it is applied (in the snapshot, or added by an earlier change); the last
-    edit sets the listing fields, the last edit-or-hide sets ``active`` and ``updated_at``.
-    ``id_base`` is the largest id so far, for a caller that passes only the rows the
-    changes name.
-    """
+def _grown_catalog(materials: DataFrame, changes: DataFrame, id_base: int | None = None) -> DataFrame:
+    """The materials and those that ``changes`` add, whose ``_born`` is the seq of their change."""
     base = materials.select(*MATERIAL_COLUMNS)
-    valid = _valid_listing(changes)
-    adds = changes.filter((F.col("action") == "add") & valid)
+    adds = changes.filter((F.col("action") == "add") & _valid_listing(changes))
     numbered = with_position(adds, [F.col("seq").asc()], name="_n")
     added = numbered.select(
         (F.lit(largest_id(materials) if id_base is None else id_base)
@@ -109,13 +100,41 @@ def maintain_catalog(materials: DataFrame, changes: DataFrame,
         F.coalesce("description", F.lit("")).alias("description"),
         F.lit(1).alias("active"), F.col("ts").alias("created_at"),
         F.col("ts").alias("updated_at"), F.col("seq").alias("_born"))
-    rows = base.withColumn("_born", F.lit(None).cast("bigint")).unionByName(added)
+    return base.withColumn("_born", F.lit(None).cast("bigint")).unionByName(added)
 
+
+def _effective_changes(rows: DataFrame, changes: DataFrame) -> DataFrame:
+    """The edits and hides that reach a material which exists when they are applied."""
     targeted = changes.filter(
-        ((F.col("action") == "edit") & valid) | (F.col("action") == "hide"))
+        ((F.col("action") == "edit") & _valid_listing(changes)) | (F.col("action") == "hide"))
     born = rows.select(F.col("id").alias("material_id"), "_born")
-    applied = (targeted.join(born, "material_id")
-               .filter(F.col("_born").isNull() | (F.col("_born") < F.col("seq"))))
+    return (targeted.join(born, "material_id")
+            .filter(F.col("_born").isNull() | (F.col("_born") < F.col("seq"))))
+
+
+def price_changes(materials: DataFrame, changes: DataFrame) -> DataFrame:
+    """(material_id, seq, ts, price) of every add and edit that takes effect, new materials with the
+    ids they are given."""
+    rows = materialize(_grown_catalog(materials, changes), "grown-catalog")
+    added = rows.filter("_born is not null").select(
+        F.col("id").alias("material_id"), F.col("_born").alias("seq"), F.col("created_at").alias("ts"), "price")
+    edits = _effective_changes(rows, changes).filter("action = 'edit'")
+    return added.unionByName(edits.select("material_id", "seq", "ts", "price"))
+
+
+def maintain_catalog(materials: DataFrame, changes: DataFrame,
+                     id_base: int | None = None) -> DataFrame:
+    """Apply a change log (one row per distinct ``seq``) to the materials snapshot.
+
+    The result equals applying the changes one at a time in ``seq`` order: valid adds get
+    ids above the largest so far in seq order; an edit or hide only reaches a material that
+    exists when it is applied (in the snapshot, or added by an earlier change); the last
+    edit sets the listing fields, the last edit-or-hide sets ``active`` and ``updated_at``.
+    ``id_base`` is the largest id so far, for a caller that passes only the rows the
+    changes name.
+    """
+    rows = _grown_catalog(materials, changes, id_base)
+    applied = _effective_changes(rows, changes)
     is_edit = F.col("action") == "edit"
     listing = F.struct(
         F.col("name"), F.col("category"), F.col("price"), F.col("unit"), F.col("stock"),

@@ -1,11 +1,14 @@
-"""Sales analysis over order lines: materials ordered together, and sales with subtotals."""
+"""Sales analysis over order lines: materials ordered together, sales with subtotals, a purchase plan
+and an audit of prices."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.functions.text import billable
+from brickyard.operators.catalog import price_changes
+from brickyard.operators.running import carry_last
 from brickyard.session import materialize
 
 BLOCK = 500  # materials of a basket that are paired in one go
@@ -68,3 +71,50 @@ def material_sales(orders: DataFrame, items: DataFrame, materials: DataFrame) ->
     return grouped.filter("orders > 0").withColumn("level", level).select(
         "level", "month", "category", "material_id", "quantity", "sales", "orders",
         F.rank().over(within.orderBy(F.desc("sales"))).alias("rank"))
+
+
+PERIOD, PERIODS = 28, 13  # days of a period, and periods looked back on
+
+
+def restock_plan(materials: DataFrame, orders: DataFrame, items: DataFrame, as_of: Column) -> DataFrame:
+    """(material_id, stock, forecast, buy) of every listed material for the 28 days from ``as_of``.
+
+    The forecast is the mean of the 13 periods of 28 days before, a year in all: single orders are
+    large and rare, so one period alone says little.  Later orders play no part."""
+    start = as_of - F.make_dt_interval(F.lit(PERIOD * PERIODS))
+    recent = orders.filter(billable(F.col("status")) & (F.col("created_at") >= start) & (F.col("created_at") < as_of))
+    sold = (items.join(recent.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+            .groupBy("material_id").agg(F.sum("quantity").alias("_sold")))
+    listed = materials.filter("active = 1").select(F.col("id").alias("material_id"), "stock")
+    forecast = F.greatest(F.lit(0.0), F.coalesce(F.col("_sold") / PERIODS, F.lit(0.0)))
+    buy = F.greatest(F.lit(0), F.ceil(F.col("forecast") - F.coalesce("stock", F.lit(0))))
+    return (listed.join(sold, "material_id", "left").withColumn("forecast", forecast)
+            .select("material_id", "stock", "forecast", buy.cast("bigint").alias("buy")))
+
+
+def underpriced_sales(items: DataFrame, orders: DataFrame, materials: DataFrame, changes: DataFrame) -> DataFrame:
+    """Order lines sold below the catalog price of the moment of their order, and the money lost.
+
+    The catalog price is that of the last change in the log whose time had come, else that of the
+    materials table.  Lines and prices of a material are laid on one time line and prices carried
+    forward, in blocks, so that neither a material of very many lines nor one of many prices is a
+    hot key."""
+    def instant(ts: str, after: int) -> Column:
+        return F.unix_micros(F.col(ts).cast("timestamp")) * 2 + after
+
+    priced = (price_changes(materials, changes).groupBy("material_id", "ts")
+              .agg(F.max(F.struct("seq", "price")).alias("_last")))
+    so_far = F.max("_last").over(Window.partitionBy("material_id").orderBy("ts"))
+    steps = priced.select("material_id", instant("ts", 0).alias("_at"), so_far.alias("_price"))
+    placed = orders.filter("created_at is not null").select(F.col("id").alias("order_id"), "created_at")
+    lines = items.filter("price is not null and material_id is not null").join(placed, "order_id").select(
+        "material_id", instant("created_at", 1).alias("_at"),
+        F.struct(F.col("id").alias("line_id"), "order_id", "quantity", "price").alias("_line"))
+    line = materialize(lines.unionByName(steps, allowMissingColumns=True), "priced-lines")
+    carried = carry_last(line, "material_id", "_at", "_price", "_then").filter("_line is not null")
+    listed = materials.select(F.col("id").alias("material_id"), F.col("price").alias("_listed"))
+    compared = carried.join(listed, "material_id", "left").select(
+        "_line.line_id", "_line.order_id", "material_id", "_line.quantity", "_line.price",
+        F.coalesce("_then.price", "_listed").alias("catalog_price"))
+    loss = (F.col("catalog_price") - F.col("price")) * F.col("quantity")
+    return compared.filter("price < catalog_price").withColumn("loss", loss.cast("decimal(22,2)"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brickyard.operators import order_views as ops
+from brickyard.operators.deliveries import delivery_rounds
 from brickyard.sources.tables import read_log, read_table
 
 
@@ -45,3 +46,8 @@ def order_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.line_amounts(read_table(spark, data_dir, "order_items"))
+
+
+def plan_delivery_rounds(spark: SparkSession, data_dir: str, stops: int = 20) -> DataFrame:
+    """Rounds of neighbouring places, with at most ``stops`` orders each, for all confirmed orders."""
+    return delivery_rounds(read_table(spark, data_dir, "shop_orders"), stops)
