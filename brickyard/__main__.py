@@ -27,6 +27,7 @@ JOBS = {
     "customer_reorder_gaps": customers.customer_reorder_gaps,
     "customer_lifetime_value": customers.customer_lifetime_value,
     "merge_duplicate_customers": customers.merge_duplicate_customers,
+    "erase_inactive_customers": customers.erase_inactive_customers,
     "bought_together": sales.bought_together,
     "material_sales": sales.material_sales,
     "restock_plan": sales.restock_plan,

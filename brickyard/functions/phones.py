@@ -25,3 +25,9 @@ def dial_number(phone: Column) -> Column:
         .when(trimmed.startswith("+"), trimmed)
         .otherwise(phone)
     )
+
+
+def shared_dial(phone: str) -> Column:
+    """The dialable form of column ``phone`` by which people are told apart; NULL without a digit."""
+    dial = dial_number(F.col(phone))
+    return F.when(dial.rlike(r"\p{Nd}"), dial)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from brickyard.functions.phones import dial_number
+from brickyard.functions.phones import dial_number, shared_dial
 from brickyard.functions.text import billable, rupee_text, timestamp_text
 from brickyard.operators.nesting import attach_lines
 from brickyard.operators.ranking import (newest_first, report_pos, top_n_per_key,
@@ -97,7 +97,7 @@ def phone_duplicate_customers(customers: DataFrame) -> DataFrame:
                                               "keep_id")
 
 
-def _side(seeks: Column) -> Column:
+def seeking_side(seeks: Column) -> Column:
     """A second join key: 0 for rows that seek a match.  All others get many values, or their null
     keys would meet in one task."""
     return F.when(seeks, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(1024)).cast("int") + 1)
@@ -114,10 +114,6 @@ def merge_duplicates(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame
 
     Records are combined before they meet, so of a number that very many share, only the ids come
     together, in the row that lists them."""
-    def shared_dial(phone: str) -> Column:
-        dial = dial_number(F.col(phone))
-        return F.when(dial.rlike(r"\p{Nd}"), dial)
-
     first, last = ["phone", "email", "created_at"], ["name", "address", "lat", "lng"]
     keyed = customers.withColumn("_dial", shared_dial("phone"))
     newest = F.struct(F.col("created_at").isNotNull(), "created_at", "id")
@@ -131,10 +127,10 @@ def merge_duplicates(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame
     by_dial = persons.filter("_dial is not null").select(F.col("id").alias("_owner"), "_dial", F.lit(0).alias("_side"))
 
     has_customer = F.col("customer_id").isNotNull()
-    known = (orders.withColumn("_customer", F.col("customer_id")).withColumn("_side", _side(has_customer))
+    known = (orders.withColumn("_customer", F.col("customer_id")).withColumn("_side", seeking_side(has_customer))
              .join(by_id, ["_customer", "_side"], "left").drop("_customer", "_side"))
     unknown = known.withColumn("_dial", F.when(F.col("_person").isNull(), shared_dial("customer_phone")))
-    routed = (unknown.withColumn("_side", _side(F.col("_dial").isNotNull()))
+    routed = (unknown.withColumn("_side", seeking_side(F.col("_dial").isNotNull()))
               .join(by_dial, ["_dial", "_side"], "left"))
     person = F.coalesce("_person", "_owner", "customer_id").alias("customer_id")
     return (persons.select(*customers.columns, "merged_ids"),

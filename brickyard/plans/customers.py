@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyard.operators import customers as ops
+from brickyard.operators.erasure import erase_inactive
+from brickyard.session import materialize
 from brickyard.sources.publish import publish_tables
-from brickyard.sources.tables import read_table
+from brickyard.sources.tables import read_log, read_table
 
 
 def customer_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +61,16 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = (written["shop_orders"].filter("customer_id is not null").groupBy(F.col("customer_id").alias("id"))
               .agg(F.count(F.lit(1)).alias("orders")))
     return persons.join(placed, "id", "left").withColumn("orders", F.coalesce("orders", F.lit(0)).cast("bigint"))
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2025, 12, 31),
+                             months: int = 12) -> DataFrame:
+    """Erase the personal data of people inactive for ``months``, publish the four tables that held it
+    together, and return each record removed or blanked."""
+    cutoff = F.add_months(F.lit(as_of.date()), -months).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(as_of.hour), F.lit(as_of.minute), F.lit(as_of.second))
+    found = erase_inactive(read_table(spark, data_dir, "customers"), read_table(spark, data_dir, "shop_orders"),
+                           read_log(spark, data_dir, "profile_edits"), read_log(spark, data_dir, "order_lookups"), cutoff)
+    erased = materialize(found.erased, "erased")
+    publish_tables(spark, "erasure", found.tables)
+    return erased
