@@ -15,7 +15,7 @@ from brickyard.llm.manifest import fold, merkle_proofs, proof_text, record_diges
 from brickyard.llm.mixing import copies_to_take
 from brickyard.llm.nearest_vectors import nearest_by_inner_product
 from brickyard.llm.packing import pack_documents
-from brickyard.llm.personal_data import find_personal_data, learn_patterns
+from brickyard.llm.personal_data import find_personal_data, learn_spans
 from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.similar_vectors import similar_vectors
 from brickyard.llm.simhash import near_duplicates
@@ -88,7 +88,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every document, of fixed form and announced by learned patterns."""
     documents = _table(spark, data_dir, "documents")
-    return find_personal_data(documents, learn_patterns(documents)).withColumnRenamed("id", "doc_id")
+    return find_personal_data(documents, learn_spans(documents)).withColumnRenamed("id", "doc_id")
 
 
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:

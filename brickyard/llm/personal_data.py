@@ -1,15 +1,15 @@
 """Personal data in texts: fixed forms, and identifiers found by bootstrapped patterns.
 
 E-mail addresses, IP addresses, card numbers and telephone numbers are found by their form.
-They are also the seeds that teach how such data is announced: the word before a seed is a
-lexical pattern of its kind.  All texts are searched again for what follows those words.  On
-the graph of patterns and the instances they extract, a pattern is believed as far as its
-instances are, and an unseen instance as far as the patterns that extract it.  Words that
-announce anything else as well score low; what a believed pattern announces is marked even if
-its form is unknown.
-
-A pattern must announce a fixed share of all seeds of its kind, so there are at most
-``kinds / min_share`` of them, however large the corpus is.
+They are also the seeds that teach how such data is announced: the one, two and three words
+before a seed are lexical patterns of its kind.  On the graph of patterns and the instances
+that follow them, a pattern is believed as far as its instances are, and an unseen instance as
+far as the best pattern before it.  Words that announce anything else as well score low; what a
+believed pattern announces is marked even if its form is unknown.
+
+``find_mentions`` lists all identifiers with the words before them, ``learn_patterns`` scores
+the patterns, and ``announced_spans`` joins both.  Patterns and instances stay in Spark tables,
+however many there are.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import re
 import string
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -25,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brickyard.llm.frames import in_small_batches
+from brickyard.llm.frames import in_small_batches, unused
 from brickyard.session import materialize
 
 KINDS = ("email", "ip", "card", "phone")
@@ -38,7 +39,13 @@ _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 _REST_OF_WORD = re.compile(r"[0-9@]\S*")
-_LOOK_BACK = 80
+_DIGIT_GROUP = re.compile(r"[+(]*[0-9][0-9()./-]*")
+_MORE_GROUPS = re.compile(r"(?:\x20\(?[0-9][0-9()./-]*+(?=[\s,;:!?]|\Z))++")
+_FEWEST_DIGITS, _MOST_DIGITS = 5, 20
+_WORDS_BEFORE = 3
+# Bits of the filter that tells which words may be a pattern: 256 bitmaps of 32768 bits, 1 MB.
+_FILTER_BITS = 1 << 23
+SPANS = "array<struct<start:int,kind:int,end:int>>"
 
 
 class Span(NamedTuple):
@@ -93,146 +100,227 @@ def base_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-def _announced_by(text: str, start: int) -> str | None:
-    """The word before ``start`` in small letters, if white space ends it there."""
-    before = text[max(0, start - _LOOK_BACK):start]
-    words = before.split() if before[-1:].isspace() else []
-    return words[-1].lower() if words and len(words[-1]) < _LOOK_BACK - 1 else None
+def _patterns_before(text: str, start: int) -> list[str]:
+    """The last word, two words and three words before ``start`` in small letters, as far as the
+    text has them and white space parts them from ``start``."""
+    if not text[start - 1:start].isspace():
+        return []
+    reach = 64
+    while len(words := text[max(0, start - reach):start].split()) <= _WORDS_BEFORE and reach < start:
+        reach *= 2
+    words = [word.lower() for word in words[-_WORDS_BEFORE:]]
+    return [" ".join(words[-n:]) for n in range(1, len(words) + 1)]
 
 
-def _unseen(text: str, known: list[Span]) -> Iterator[tuple[int, int, str]]:
-    """Words that may be an identifier, having an at sign or five digits, and touch no known
-    span: start, end and the word before."""
-    floor = at = 0
+def _unseen(text: str, known: list[Span]) -> Iterator[tuple[int, int]]:
+    """Start and end of what may be an identifier and touches no known span: a word with an at
+    sign or at least five digits, or such digits in groups, as in ``(555) 123-4567``.  More than
+    20 digits in groups are a list of numbers, whose words are taken one by one."""
+    floor = at = listed = 0
     for rest in _REST_OF_WORD.finditer(text):
         start, end = rest.span()
-        if "@" not in rest[0] and len(_DIGIT.findall(rest[0])) < 5:
+        if start < floor:
             continue
         while start > floor and not text[start - 1].isspace():
             start -= 1
+        digits = len(_DIGIT.findall(rest[0]))
+        if end > listed and _DIGIT_GROUP.fullmatch(text, start, end) and (more := _MORE_GROUPS.match(text, end)):
+            both = digits + len(_DIGIT.findall(more[0]))
+            if both <= _MOST_DIGITS:
+                end, digits = more.end(), both
+            else:
+                listed = more.end()
         floor = end
+        if "@" not in rest[0] and digits < _FEWEST_DIGITS:
+            continue
+        while text[end - 1] in ".,;:!?":
+            end -= 1
         while at < len(known) and known[at].end <= start:
             at += 1
         if not any(s.start < end and s.end > start for s in known[at:at + 2 * len(KINDS)]):
-            word = _announced_by(text, start)
-            if word:
-                yield start, end, word
-
-
-def all_spans(text: str, patterns: dict[str, int]) -> list[Span]:
-    """``base_spans`` and the identifiers that ``patterns`` announce."""
-    known = base_spans(text)
-    if not patterns:
-        return known
-    return sorted(known + [Span(a, patterns[word], b) for a, b, word in _unseen(text, known)
-                           if word in patterns])
+            yield start, end
 
 
 def _texts(documents: DataFrame, text_col: str) -> DataFrame:
     return in_small_batches(documents).select(F.col(text_col).cast("string").alias("text")).filter("text is not null")
 
 
-def learn_patterns(documents: DataFrame, text_col: str = "text", min_share: float = 1e-3,
-                   min_seeds: int = 3, min_score: float = 0.5, passes: int = 4) -> dict[str, int]:
-    """Words that announce personal data, with the position of its kind in ``KINDS``.
+def _text_key(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
 
-    A pattern needs ``min_seeds`` different seeds and ``min_share`` of all seeds of its kind.
+def find_mentions(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """Every identifier that words announce, once per distinct text and with the number ``n`` of
+    rows that hold this text: ``text_key`` (SHA-256 of the text), ``start, end``, ``kind`` (position
+    in ``KINDS``, null if its form is unknown), ``instance`` and ``patterns``, the words before it.
+
+    Null and empty texts have none; an empty table gives no rows.
     """
-    def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(s.order, _announced_by(text, s.start), text[s.start:s.end])
-                    for text in batch.column("text").to_pylist() for s in base_spans(text)]
-            yield pa.record_batch({"kind": pa.array([r[0] for r in rows], pa.int32()),
-                                   "word": pa.array([r[1] for r in rows], pa.string()),
-                                   "instance": pa.array([r[2] for r in rows], pa.string())})
-
-    texts = _texts(documents, text_col)
-    seen = materialize(texts.mapInArrow(seeds, "kind int, word string, instance string")
-                       .groupBy("kind", "word", "instance").agg(F.count(F.lit(1)).alias("n")), "seeds")
-    totals = seen.groupBy("kind").agg(F.sum("n").alias("all"))
-    words = (seen.filter("word is not null").groupBy("kind", "word")
-             .agg(F.count(F.lit(1)).alias("seeds"), F.sum("n").alias("n")).join(totals, "kind")
-             .filter((F.col("seeds") >= min_seeds) & (F.col("n") >= min_share * F.col("all"))))
-    candidates = {r["word"] for r in words.select("word").distinct().collect()}
-    if not candidates:
-        return {}
-
-    def extractions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            rows = []
+            for text in batch.column("text").to_pylist():
+                known = base_spans(text)
+                spans = [(s.start, s.end, s.order) for s in known] + [(*s, None) for s in _unseen(text, known)]
+                key = _text_key(text) if spans else None
+                rows += [(key, a, b, kind, text[a:b], before) for a, b, kind in spans
+                         if (before := _patterns_before(text, a))]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([row[i] for row in rows], type_) for i, type_ in enumerate(types)], names)
+
+    names = ["text_key", "start", "end", "kind", "instance", "patterns"]
+    types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.string(), pa.list_(pa.string())]
+    found = _texts(documents, text_col).mapInArrow(
+        search, "text_key string, start int, end int, kind int, instance string, patterns array<string>")
+    return materialize(found.groupBy(*names).agg(F.count(F.lit(1)).alias("n")), "mentions")
+
+
+def _count_said(texts: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(pattern, said)``: how often the texts hold each pattern, whatever follows.
+
+    A bit filter of fixed size goes to the tasks instead of the patterns, so that few other words
+    are counted; the join with the patterns drops those.
+    """
+    place = F.crc32("pattern") % _FILTER_BITS
+    maps = (patterns.select(F.shiftright(place, 15).alias("part"), (place % 32768).alias("bit"))
+            .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    parts = {row["part"]: bytes(row["bits"]) for row in maps}
+    bits = b"".join(parts.get(i, bytes(4096)) for i in range(_FILTER_BITS >> 15))
+
+    def may_be_pattern(words: str) -> bool:
+        at = zlib.crc32(words.encode()) % _FILTER_BITS
+        return bool(bits[at >> 3] >> (at & 7) & 1)
+
+    class Listed(dict):
+        def __missing__(self, word: str) -> bool:
+            self[word] = found = may_be_pattern(word)
+            return found
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            said, found = Counter(), Counter()
+            listed, said = Listed(), Counter()
             for text in batch.column("text").to_pylist():
-                said.update(filter(candidates.__contains__, text.lower().split()))
-                found.update((word, text[a:b]) for a, b, word in _unseen(text, base_spans(text))
-                             if word in candidates)
-            rows = [(w, None, n) for w, n in said.items()] + [(*k, n) for k, n in found.items()]
-            yield pa.record_batch({"word": pa.array([r[0] for r in rows], pa.string()),
-                                   "instance": pa.array([r[1] for r in rows], pa.string()),
-                                   "n": pa.array([r[2] for r in rows], pa.int64())})
-
-    found = materialize(texts.mapInArrow(extractions, "word string, instance string, n bigint")
-                        .groupBy("word", "instance").agg(F.sum("n").alias("n")), "extractions")
-    said = found.filter("instance is null").select("word", F.col("n").alias("said"))
-    patterns = words.select("kind", "word", F.col("n").alias("sure")).join(said, "word")
-    edges = patterns.select("kind", "word").join(found.filter("instance is not null"), "word")
-    score = patterns.withColumn("score", F.least(F.lit(1.0), F.col("sure") / F.col("said")))
-    for _ in range(passes):
-        doubt = F.log(F.greatest(F.lit(1e-9), 1 - F.col("score")))
-        believed = (edges.join(score, ["kind", "word"]).groupBy("kind", "instance")
-                    .agg((1 - F.exp(F.sum(doubt))).alias("belief")))
-        gained = (edges.join(believed, ["kind", "instance"]).groupBy("kind", "word")
+                words = text.lower().split()
+                # The last words of a pattern are a pattern too, so longer ones end where shorter do.
+                ends = [i for i, word in enumerate(words) if listed[word]]
+                said.update([words[i] for i in ends])
+                for size in range(2, _WORDS_BEFORE + 1):
+                    runs = [(i, " ".join(words[i - size + 1:i + 1])) for i in ends if i >= size - 1]
+                    runs = [(i, run) for i, run in runs if may_be_pattern(run)]
+                    said.update([run for _, run in runs])
+                    ends = [i for i, _ in runs]
+            yield pa.record_batch({"pattern": pa.array(list(said), pa.string()),
+                                   "said": pa.array(list(said.values()), pa.int64())})
+
+    counted = texts.mapInArrow(count, "pattern string, said bigint").groupBy("pattern").agg(F.sum("said").alias("said"))
+    return counted.join(patterns.select("pattern").distinct(), "pattern", "left_semi")
+
+
+def learn_patterns(documents: DataFrame, mentions: DataFrame, text_col: str = "text", min_seeds: int = 3,
+                   min_score: float = 0.5, passes: int = 4) -> DataFrame:
+    """One row ``(pattern, kind, score)`` per run of words that announces personal data.
+
+    ``mentions`` are those of ``documents``.  A pattern needs ``min_seeds`` different seeds of its
+    kind and a score of ``min_score``: the share of its places in the texts that a seed or a
+    believed instance follows.  Without seeds, as in an empty table, there are none.
+    """
+    placed = mentions.select("kind", "instance", "n", F.explode("patterns").alias("pattern"))
+    seeds = (placed.filter("kind is not null").groupBy("kind", "pattern", "instance").agg(F.sum("n").alias("n"))
+             .groupBy("kind", "pattern").agg(F.count(F.lit(1)).alias("seeds"), F.sum("n").alias("sure"))
+             .filter(F.col("seeds") >= min_seeds).drop("seeds"))
+    seeds = materialize(seeds, "seeds")
+    said = _count_said(_texts(documents, text_col), seeds)
+    patterns = materialize(seeds.join(said, "pattern"), "patterns")
+    unsure = materialize(placed.filter("kind is null").groupBy("pattern", "instance").agg(F.sum("n").alias("n")),
+                         "instances")
+    edges = materialize(unsure.join(patterns.select("kind", "pattern"), "pattern"), "edges")
+    share = F.least(F.lit(1.0), (F.col("sure") + F.coalesce("gained", F.lit(0.0))) / F.col("said"))
+    score = patterns.withColumn("gained", F.lit(0.0)).withColumn("score", share)
+    for _ in range(passes if edges.take(1) else 0):
+        believed = materialize(edges.join(score.select("kind", "pattern", "score"), ["kind", "pattern"])
+                               .groupBy("kind", "instance").agg(F.max("score").alias("belief")), "beliefs")
+        gained = (edges.join(believed, ["kind", "instance"]).groupBy("kind", "pattern")
                   .agg(F.sum(F.col("n") * F.col("belief")).alias("gained")))
-        score = materialize(patterns.join(gained, ["kind", "word"], "left").withColumn(
-            "score", F.least(F.lit(1.0), (F.col("sure") + F.coalesce("gained", F.lit(0.0)))
-                             / F.col("said"))).select("kind", "word", "sure", "said", "score"), "scores")
-    best = score.filter(F.col("score") >= min_score).orderBy("score", "sure", F.desc("kind")).collect()
-    return {r["word"]: r["kind"] for r in best}
+        score = materialize(patterns.join(gained, ["kind", "pattern"], "left").withColumn("score", share), "scores")
+    best = F.max(F.struct("score", "sure", (-F.col("kind")).alias("kind")))
+    return materialize(score.filter(F.col("score") >= min_score).groupBy("pattern").agg(best.alias("best"))
+                       .select("pattern", (-F.col("best.kind")).alias("kind"), "best.score"), "believed")
+
+
+def announced_spans(mentions: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``(text_key, announced)``: per distinct text, the spans of unknown form that a pattern
+    announces, each with the kind of its best and then longest pattern."""
+    best = F.max(F.struct("score", F.length("pattern").alias("length"), "pattern", "kind")).getField("kind")
+    spans = (mentions.filter("kind is null").select("text_key", "start", "end", F.explode("patterns").alias("pattern"))
+             .join(patterns, "pattern").groupBy("text_key", "start", "end").agg(best.alias("kind")))
+    return materialize(spans.groupBy("text_key").agg(
+        F.collect_list(F.struct("start", "kind", "end")).alias("announced")), "announced")
+
 
+def learn_spans(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """``announced_spans`` of ``documents`` by the patterns that they teach themselves."""
+    mentions = find_mentions(documents, text_col)
+    return announced_spans(mentions, learn_patterns(documents, mentions, text_col))
 
-def find_personal_data(documents: DataFrame, patterns: dict[str, int], id_col: str = "doc_id",
+
+def find_personal_data(documents: DataFrame, announced: DataFrame, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: ``id``, the number of spans of fixed form by kind (``n_email,
-    n_ip, n_card, n_phone``), ``base_sha256`` of their list, and ``spans``, the list of all.
+    n_ip, n_card, n_phone``), ``base_sha256`` of their list, and ``spans``, the list of all,
+    those of ``announced`` included.
 
     A list names ``kind:start:end`` by start and then kind, joined by commas; positions are
     code points, ``end`` exclusive.  A null text is empty and has no spans.  Repeated rows and
     rows without an id are searched like any other; an empty table gives no rows.
     """
-    def listed(spans: list[Span]) -> str:
-        return ",".join(f"{s.kind}:{s.start}:{s.end}" for s in spans)
-
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = {"id": batch.column("id")}
             texts = [x or "" for x in batch.column("text").to_pylist()]
             base = [base_spans(text) for text in texts]
+            out = {"id": batch.column("id"), "text_key": pa.array(map(_text_key, texts), pa.string())}
             for order, kind in enumerate(KINDS):
                 out[f"n_{kind}"] = pa.array([sum(s.order == order for s in b) for b in base], pa.int64())
-            out["base_sha256"] = pa.array([hashlib.sha256(listed(b).encode()).hexdigest() for b in base])
-            out["spans"] = pa.array([listed(all_spans(text, patterns)) for text in texts] if patterns
-                                    else [listed(b) for b in base], pa.string())
+            lists = [",".join(f"{s.kind}:{s.start}:{s.end}" for s in b) for b in base]
+            out["base_sha256"] = pa.array(map(_text_key, lists), pa.string())
+            out["base"] = pa.array([[{"start": s.start, "kind": s.order, "end": s.end} for s in b] for b in base],
+                                   pa.list_(pa.struct({"start": pa.int32(), "kind": pa.int32(), "end": pa.int32()})))
             yield pa.record_batch(out)
 
-    counts = ", ".join(f"n_{kind} bigint" for kind in KINDS)
-    return in_small_batches(documents).select(F.col(id_col).cast("bigint").alias("id"),
-                            F.col(text_col).cast("string").alias("text")).mapInArrow(
-        search, f"id bigint, {counts}, base_sha256 string, spans string")
+    counts = [f"n_{kind}" for kind in KINDS]
+    found = in_small_batches(documents).select(
+        F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
+        search, f"id bigint, text_key string, {', '.join(f'{n} bigint' for n in counts)}, base_sha256 string, "
+                f"base {SPANS}")
+    kinds = F.array(*map(F.lit, KINDS))
+    spans = F.array_sort(F.concat("base", F.coalesce("announced", F.array().cast(SPANS))))
+    named = F.transform(spans, lambda s: F.concat_ws(":", kinds[s["kind"]], s["start"], s["end"]))
+    return found.join(announced, "text_key", "left").select(
+        "id", *counts, "base_sha256", F.array_join(named, ",").alias("spans"))
 
 
-def hide_personal_data(documents: DataFrame, patterns: dict[str, int], text_col: str = "text") -> DataFrame:
-    """``documents`` with every span in the text replaced by its kind in angle brackets.
+def hide_personal_data(documents: DataFrame, announced: DataFrame, text_col: str = "text") -> DataFrame:
+    """``documents`` with every span in the text replaced by its kind in angle brackets, those of
+    ``announced`` included.
 
     Spans that overlap are replaced as one, by the kind of the first.  A null text stays null.
     """
-    def hide(text: str | None) -> str | None:
+    def hide(text: str | None, more: list[dict] | None) -> str | None:
+        spans = base_spans(text) if text else []
+        if more:
+            spans = sorted(spans + [Span(s["start"], s["kind"], s["end"]) for s in more])
         parts, at = [], 0
-        for span in all_spans(text, patterns) if text else ():
+        for span in spans:
             if span.start >= at:
                 parts += [text[at:span.start], f"<{span.kind}>"]
             at = max(at, span.end)
         return "".join(parts) + text[at:] if parts else text
 
     @F.arrow_udf("string")
-    def hidden(texts: pa.Array) -> pa.Array:
-        return pa.array([hide(x) for x in texts.to_pylist()], pa.string())
-
-    return in_small_batches(documents).withColumn(text_col, hidden(F.col(text_col).cast("string")))
+    def hidden(texts: pa.Array, more: pa.Array) -> pa.Array:
+        return pa.array(map(hide, texts.to_pylist(), more.to_pylist()), pa.string())
+
+    key, spans = unused(documents, "_text_key"), unused(documents, "_announced")
+    text = F.col(text_col).cast("string")
+    marked = in_small_batches(documents).join(
+        announced.select(F.col("text_key").alias(key), F.col("announced").alias(spans)), F.sha2(text, 256) == F.col(key), "left")
+    return marked.withColumn(text_col, hidden(text, F.col(spans))).select(*documents.columns)

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 import time
 import zlib
 
@@ -13,7 +14,8 @@ from brickyard.llm.jobs import vocabulary_file
 from brickyard.llm.main_text import extract_main_text, kept_text, page_subtrees, parse_page, text_blocks
 from brickyard.llm.mixing import copies_to_take, mix_sources
 from brickyard.llm.packing import pack_documents, token_ids
-from brickyard.llm.personal_data import find_personal_data, hide_personal_data, learn_patterns
+from brickyard.llm.personal_data import (announced_spans, base_spans, find_mentions, find_personal_data,
+                                         hide_personal_data, learn_patterns, learn_spans)
 from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.simhash import fingerprint_links, keep_one_of_each, near_duplicates, tree_links
 from brickyard.llm.site_trust import Rule, judge_urls
@@ -104,16 +106,52 @@ def test_personal_data_of_known_and_learned_form(spark):
     texts += [f"write to contact: user{n}@mail.org today" for n in range(20)]
     texts += ["write to contact: user(at)12345 today", "ip 1.2.3.4 and 1.2.3.999, +1 (411) 555-1507", None, ""]
     docs = documents(spark, texts)
-    patterns = learn_patterns(docs)
-    assert patterns == {"contact:": 0, "mail": 0}
-    found = {r["id"]: r for r in find_personal_data(docs, patterns).collect()}
+    mentions = find_mentions(docs)
+    patterns = learn_patterns(docs, mentions)
+    assert {r["pattern"]: r["kind"] for r in patterns.collect()} == {
+        "contact:": 0, "to contact:": 0, "write to contact:": 0, "mail": 0, "and mail": 0}
+    announced = announced_spans(mentions, patterns)
+    found = {r["id"]: r for r in find_personal_data(docs, announced).collect()}
     assert found[28]["spans"] == "email:18:31" and found[28]["n_email"] == 0
     assert found[29]["spans"] == "ip:3:10,phone:26:43"
     assert found[30]["spans"] == found[31]["spans"] == ""
-    hidden = {r["doc_id"]: r["text"] for r in hide_personal_data(docs, patterns).collect()}
+    hidden = {r["doc_id"]: r["text"] for r in hide_personal_data(docs, announced).collect()}
     assert hidden[28] == "write to contact: <email> today" and hidden[30] is None
 
 
+def test_learned_words_reveal_numbers_in_groups(spark):
+    texts = [f"item {n} Phone: +49 30 {1234560 + n} or my number is +1 411 555 {1000 + n}, Tel: +44 20 {7654320 + n}"
+             for n in range(9)]
+    texts += ["Phone: (555) 123-4567, or ask", "see Tel: 030 1234 567.", "my number is 555 123 4567", "this is 12345678",
+              "Tel: " + "1234 " * 9 + "end", "w" * 500 + " 12345 is what it is " + "and is " * 9] * 2
+    docs = documents(spark, texts)
+    announced = learn_spans(docs)
+    found = [r["spans"] for r in find_personal_data(docs, announced).orderBy("id").collect()]
+    assert found[9:15] == found[15:] == ["phone:7:21", "phone:9:21", "phone:13:25", "", "", ""]
+    hidden = hide_personal_data(docs.withColumnRenamed("source", "_text_key"), announced).orderBy("doc_id").collect()
+    assert hidden[9]["text"] == "Phone: <phone>, or ask" and hidden[10]["text"] == "see Tel: <phone>."
+    empty = docs.limit(0)
+    assert find_personal_data(empty, learn_spans(empty)).count() == hide_personal_data(empty, announced).count() == 0
+
+
+def test_fixed_forms_equal_plain_expressions():
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+    digits = lambda text: re.sub("[^0-9]", "", text)
+    plain = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15)]
+    rng = random.Random(8)
+    for _ in range(20_000):
+        text = "".join(rng.choices("0123456789+-. ()@ab", weights=[3] * 10 + [1, 1, 3, 1, 1, 1, 1, 1, 1], k=rng.randrange(40)))
+        expected = sorted((m.start(), kind, m.end()) for kind, (form, holds) in enumerate(plain)
+                          for m in re.finditer(form, text) if holds(m[0]))
+        assert [tuple(s) for s in base_spans(text)] == expected, text
+
+
 def test_quality_separates_held_out_documents(spark):
     rng = random.Random(2)
     say = lambda: " ".join("".join(rng.choices("aeioumnrst", k=rng.randrange(2, 9))) for _ in range(60))
