@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from brickyard.llm.jobs import SOURCE_WEIGHTS, vocabulary_file
 from brickyard.llm.mixing import mix_sources
 from brickyard.llm.packing import pack_documents
-from brickyard.llm.personal_data import hide_personal_data, learn_patterns
+from brickyard.llm.personal_data import hide_personal_data, learn_spans
 from brickyard.llm.quality import judge_quality, learn_quality
 from brickyard.llm.simhash import keep_one_of_each
 from brickyard.session import materialize
@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def hide_personal(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data in their text replaced by its kind."""
-    hidden = hide_personal_data(docs, learn_patterns(docs))
+    hidden = hide_personal_data(docs, learn_spans(docs))
     return hidden.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
