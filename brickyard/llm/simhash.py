@@ -139,7 +139,8 @@ def fingerprint_links(points: DataFrame, radius: int, tree_size: int = 512) -> D
                  .withColumn("shard", F.xxhash64("shard", "block",
                                                  F.col("fingerprint").bitwiseAND(F.col("block"))))
                  .withColumn("free", F.col("free").bitwiseXOR(F.col("block"))).drop("block"))
-        sizes = dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("members")).filter("members > 1")
+        sizes = materialize(dealt.groupBy("shard").agg(F.count(F.lit(1)).alias("members")).filter("members > 1"),
+                            "shard-sizes")
         dealt = materialize(dealt.join(sizes, "shard"), "shards")
         shards = (dealt.filter(F.col("members") <= tree_size).groupBy("shard")
                   .agg(F.collect_list(F.struct("id", "fingerprint")).alias("shard_"))
@@ -164,8 +165,9 @@ def near_duplicates(documents: DataFrame, words_per_shingle: int = 3, max_bits:
     hashed = materialize(fingerprints(documents, words_per_shingle, id_col, text_col), "fingerprints")
     points = hashed.groupBy("fingerprint").agg(F.min("id").alias("id")).filter("id is not null")
     groups = linked_components(fingerprint_links(points, max_bits))
-    known = (points.join(groups, "id", "left")
-             .select("fingerprint", F.coalesce("component_id", "id").alias("component_id")))
+    # Written first, so that Spark can split the rows of a fingerprint that very many texts share.
+    known = materialize(points.join(groups, "id", "left").select(
+        "fingerprint", F.coalesce("component_id", "id").alias("component_id")), "groups")
     return (hashed.join(known, "fingerprint", "left")
             .select("id", "fingerprint", F.when(F.col("id").isNotNull(), F.col("component_id"))
                     .alias("component_id")))
