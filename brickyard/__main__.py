@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="brickyard", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job to run")
     parser.add_argument("data_dir", nargs="?", help="folder with one Parquet file per table")
-    parser.add_argument("--out", help="write the result as Parquet to this folder")
+    parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=20, help="rows to print without --out")
     parser.add_argument("--master", help="Spark master, e.g. local[8]")
     parser.add_argument("--list", action="store_true", help="list the jobs")
@@ -95,7 +95,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"brickyard-{args.job}", master=args.master)
     result = JOBS[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(args.show, truncate=60)
     return 0

@@ -70,17 +70,25 @@ def materialize(df, label: str):
     return materialize_at(df, label)[0]
 
 
+_STAGES_WRITTEN: set[str] = set()
+
+
 def materialize_at(df, label: str):
     """``materialize`` that also returns the folder written, for a caller that discards it
     once a later stage replaces it."""
     spark = df.sparkSession
     path = new_run_dir(spark, f"stage/{label}")
     df.write.parquet(path)
+    _STAGES_WRITTEN.add(path)
     return spark.read.parquet(path), path
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a stage folder this run wrote and no longer reads."""
+    """Delete a stage folder that ``materialize_at`` wrote in this run and nothing reads any more;
+    any other path is refused."""
+    if path not in _STAGES_WRITTEN:
+        raise ValueError(f"not a stage folder of this run: {path}")
+    _STAGES_WRITTEN.remove(path)
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)

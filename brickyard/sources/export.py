@@ -31,9 +31,8 @@ def order_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def export_orders_json(orders: DataFrame, items: DataFrame, path: str) -> None:
-    """Write one JSON document per line into ``path``, replacing any previous export."""
-    order_documents(orders, items).select(F.col("json").alias("value")).write.mode(
-        "overwrite").text(path)
+    """Write one JSON document per line into ``path``, a folder that must not exist yet."""
+    order_documents(orders, items).select(F.col("json").alias("value")).write.text(path)
 
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:
@@ -54,10 +53,10 @@ def upgrade_orders(frame: DataFrame) -> DataFrame:
 
 def upgrade_order_files(spark: SparkSession, paths: list[str], out_path: str) -> DataFrame:
     """Read order files written under older and current schemas, upgrade each, and write
-    one table in the current schema to ``out_path``."""
+    one table in the current schema to ``out_path``, a folder that must not exist yet."""
     frames = [upgrade_orders(spark.read.parquet(p)) for p in paths]
     table = frames[0]
     for f in frames[1:]:
         table = table.unionByName(f)
-    table.write.mode("overwrite").parquet(out_path)
+    table.write.parquet(out_path)
     return spark.read.parquet(out_path)

@@ -37,6 +37,6 @@ def write_jdbc_table(df: DataFrame, url: str, table: str, properties: dict | Non
 
 def copy_snapshots_in(spark: SparkSession, url: str, out_dir: str, partitions: int,
                       properties: dict | None = None) -> None:
+    """Copy every snapshot table into ``out_dir``, which must not hold them yet."""
     for table in SNAPSHOTS:
-        read_jdbc_table(spark, url, table, partitions, properties).write.mode(
-            "overwrite").parquet(f"{out_dir}/{table}.parquet")
+        read_jdbc_table(spark, url, table, partitions, properties).write.parquet(f"{out_dir}/{table}.parquet")

@@ -3,12 +3,13 @@
 Plain Parquet folders have no multi-table transactions, so a job writes each table of a
 version below ``<root>/<version>/`` and only then writes the ``_PUBLISHED`` marker.  Readers
 take the newest version that has the marker; a version whose writer died half-way is never
-read.  Rewriting a version (a retried batch) overwrites its folders before the marker is
-written again.
+read.  A batch that is retried leaves a version that was completed as it is, and writes one
+that was not into a folder of its own, ``v=<version>-retry<n>``.  Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,20 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
-def version_path(root: str, version: str | int) -> str:
-    return f"{root.rstrip('/')}/v={version}"
+def _find(spark: SparkSession, root: str, version: str | int) -> tuple[str, bool]:
+    """The folder of a completed version and True, else the first free folder for it and False."""
+    first = path = f"{root.rstrip('/')}/v={version}"
+    for retry in itertools.count(1):
+        fs, folder = _fs(spark, path)
+        if not fs.exists(folder):
+            return path, False
+        if fs.exists(_fs(spark, f"{path}/{MARKER}")[1]):
+            return path, True
+        path = f"{first}-retry{retry}"
+
+
+def version_path(spark: SparkSession, root: str, version: str | int) -> str:
+    return _find(spark, root, version)[0]
 
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
@@ -36,16 +49,16 @@ def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
 
     The shop's tables are written under their declared schema, columns that are missing with their
     default; all others are written as they are."""
-    base = version_path(root, version)
-    fs, marker = _fs(spark, f"{base}/{MARKER}")
-    if fs.exists(marker):
-        fs.delete(marker, False)
+    base, complete = _find(spark, root, version)
+    if complete:
+        return base
     for name, df in tables.items():
         if name in DEFAULTS:
-            write_table(df, f"{base}/{name}", name, F.localtimestamp(), mode="overwrite")
+            write_table(df, f"{base}/{name}", name, F.localtimestamp(), mode="error")
         else:
-            df.write.mode("overwrite").parquet(f"{base}/{name}")
-    fs.create(marker, True).close()
+            df.write.parquet(f"{base}/{name}")
+    fs, marker = _fs(spark, f"{base}/{MARKER}")
+    fs.create(marker, False).close()
     return base
 
 
@@ -56,8 +69,7 @@ def publish_tables(spark: SparkSession, job: str, tables: dict[str, DataFrame])
 
 
 def is_published(spark: SparkSession, root: str, version: str | int) -> bool:
-    fs, marker = _fs(spark, f"{version_path(root, version)}/{MARKER}")
-    return bool(fs.exists(marker))
+    return _find(spark, root, version)[1]
 
 
 def newest_versions(spark: SparkSession, root: str) -> Iterator[str]:
@@ -67,7 +79,7 @@ def newest_versions(spark: SparkSession, root: str) -> Iterator[str]:
     if not fs.exists(jroot):
         return
     names = [status.getPath().getName() for status in fs.listStatus(jroot) if status.isDirectory()]
-    for version in sorted((n[2:] for n in names if n.startswith("v=")), key=lambda v: (len(v), v), reverse=True):
+    for version in sorted((n[2:] for n in names if n.startswith("v=") and "-" not in n), key=lambda v: (len(v), v), reverse=True):
         if is_published(spark, root, version):
             yield version
 
@@ -78,9 +90,9 @@ def published_versions(spark: SparkSession, root: str) -> list[str]:
 
 
 def holds_table(spark: SparkSession, root: str, version: str | int, table: str) -> bool:
-    fs, path = _fs(spark, f"{version_path(root, version)}/{table}")
+    fs, path = _fs(spark, f"{version_path(spark, root, version)}/{table}")
     return bool(fs.exists(path))
 
 
 def read_published(spark: SparkSession, root: str, version: str | int, table: str) -> DataFrame:
-    return spark.read.parquet(f"{version_path(root, version)}/{table}")
+    return spark.read.parquet(f"{version_path(spark, root, version)}/{table}")

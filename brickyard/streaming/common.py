@@ -41,13 +41,13 @@ def changes(spark: SparkSession, root: str, table: str, before: int | None = Non
         if before is not None and int(version) >= before:
             continue
         folded = pub.holds_table(spark, root, version, table + _FOLDED)
-        paths.append(f"{pub.version_path(root, version)}/{table}{_FOLDED if folded else ''}")
+        paths.append(f"{pub.version_path(spark, root, version)}/{table}{_FOLDED if folded else ''}")
         if folded:
             break
     if not paths:
         return None
     return spark.read.parquet(*paths).withColumn(
-        "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)/", 1).cast("bigint"))
+        "_v", F.regexp_extract(F.input_file_name(), r"/v=(\d+)(?:-retry\d+)?/", 1).cast("bigint"))
 
 
 def _latest(stacked: DataFrame, columns: list[str]) -> DataFrame:

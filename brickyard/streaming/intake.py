@@ -89,7 +89,7 @@ def current_materials(spark: SparkSession, root: str, materials: DataFrame) -> D
 def stream_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Every request's outcome over all published batches."""
     versions = pub.published_versions(spark, root)
-    paths = [f"{pub.version_path(root, v)}/outcomes" for v in versions]
+    paths = [f"{pub.version_path(spark, root, v)}/outcomes" for v in versions]
     if not paths:
         return spark.createDataFrame([], "seq bigint, accepted boolean, reason string, "
                                          "total decimal(20,2)")

@@ -43,7 +43,7 @@ def run_low_stock_stream(spark: SparkSession, source: str, root: str, materials:
 
 def published_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Every alert of all published batches."""
-    paths = [f"{pub.version_path(root, v)}/alerts" for v in pub.published_versions(spark, root)]
+    paths = [f"{pub.version_path(spark, root, v)}/alerts" for v in pub.published_versions(spark, root)]
     columns = "material_id bigint, name string, seq bigint, received_at timestamp_ntz, stock_before int, stock_after int"
     found = spark.read.schema(columns).parquet(*paths) if paths else spark.createDataFrame([], columns)
     return found.select("material_id", "name", "seq", "received_at", "stock_before", "stock_after")

@@ -3,6 +3,8 @@ import os
 import tempfile
 
 import duckdb
+import pytest
+from pyspark.errors import AnalysisException
 
 from brickyard.sources import export
 from brickyard.sources.tables import read_table
@@ -13,7 +15,8 @@ def test_export_round_trip(spark, sf0001):
     orders = read_table(spark, sf0001, "shop_orders")
     items = read_table(spark, sf0001, "order_items")
     export.export_orders_json(orders, items, path)
-    export.export_orders_json(orders, items, path)  # a second export replaces the first
+    with pytest.raises(AnalysisException):
+        export.export_orders_json(orders, items, path)  # never replaces what a folder holds
     back = {r.id: json.loads(r.json) for r in export.read_exported(spark, path).collect()}
     con = duckdb.connect()
     n_orders, n_lines = con.execute(
