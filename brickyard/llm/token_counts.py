@@ -3,7 +3,8 @@
 A word's tokens are the pieces with the largest sum of scores that spell it.  The forward
 score of a prefix depends on the prefix alone, so words that begin alike share it: distinct
 words enter a trie, each new node is scored once from its ancestors, and the node where a word
-ends holds the word's count.  Every task keeps a trie of its own across the texts it reads,
+ends holds the word's count.  Letters beyond the ``max_depth``-th get no nodes, as hardly any words
+share them: the scores of as many prefixes as the longest piece has letters are enough to go on.  Every task keeps a trie of its own across the texts it reads,
 emptied when it has ``max_nodes`` nodes, and the counts of the words it has met, emptied at
 ``max_words``.  Either is only computed anew after that; nothing is shuffled.
 
@@ -45,8 +46,10 @@ class PieceTrie:
     looks up only spans that may be pieces.
     """
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = 300_000, max_words: int = 600_000):
-        self.scores, self.max_nodes, self.max_words = scores, max_nodes, max_words
+    def __init__(self, scores: dict[str, float], max_nodes: int = 300_000, max_words: int = 600_000,
+                 max_depth: int = 100):
+        self.scores, self.max_nodes, self.max_words, self.max_depth = scores, max_nodes, max_words, max_depth
+        self.longest = max(map(len, scores), default=1)
         lengths = defaultdict(lambda: {1})
         for piece in scores:
             lengths[piece[-2:]].add(len(piece))
@@ -62,7 +65,9 @@ class PieceTrie:
                 self.root, self.nodes = (0.0, 0, {}), 1
             if len(self.counts) >= self.max_words:
                 self.counts.clear()
-            found = self.counts[word] = self._insert(SPACE + word.decode("utf-8", "replace"))
+            found = self._insert(SPACE + word.decode("utf-8", "replace"))
+            if len(word) <= self.max_depth:
+                self.counts[word] = found
         return found
 
     def _insert(self, text: str) -> int:
@@ -72,23 +77,27 @@ class PieceTrie:
             below = node[2]
             node = below.get(letter)
             if node is None:
-                node = below[letter] = self._score(text, end, path)
-                self.nodes += 1
+                node = self._score(text, end, path)
+                if end <= self.max_depth:
+                    below[letter] = node
+                    self.nodes += 1
             path.append(node)
+            if len(path) > 2 * self.longest + self.max_depth:
+                del path[:-self.longest]
         return node[1]
 
     def _score(self, text: str, end: int, path: list) -> tuple[float, int, dict]:
         """The best way to spell ``text[:end]``: the larger score, then the fewer tokens.  A
-        letter that no piece holds falls back to one token for each of its bytes."""
-        letter, before = len(text[end - 1].encode("utf-8", "replace")), path[end - 1]
+        letter that no piece holds falls back to one token for each of its bytes.  ``path`` ends with the node before."""
+        letter, before = len(text[end - 1].encode("utf-8", "replace")), path[-1]
         best, tokens = before[0] + letter * self.unknown, before[1] + letter
         for length in self.lengths.get(text[max(0, end - 2):end], (1,)):
             start = end - length
             score = self.scores.get(text[start:end]) if start >= 0 else None
             if score is not None:
-                score += path[start][0]
-                if score > best or score == best and path[start][1] + 1 < tokens:
-                    best, tokens = score, path[start][1] + 1
+                score += path[-length][0]
+                if score > best or score == best and path[-length][1] + 1 < tokens:
+                    best, tokens = score, path[-length][1] + 1
         return best, tokens, {}
 
 

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 import time
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -169,7 +170,7 @@ def test_quality_separates_held_out_documents(spark):
 def test_trie_counts_match_plain_forward_scores(spark):
     rng = random.Random(4)
     scores = {"".join(rng.choices("ab▁", k=rng.randrange(1, 4))): -rng.random() * 9 for _ in range(12)}
-    trie = PieceTrie(scores, max_nodes=50, max_words=40)
+    trie, shallow = PieceTrie(scores, max_nodes=50, max_words=40), PieceTrie(scores, max_depth=3)
     for _ in range(300):
         word = "".join(rng.choices("abc", k=rng.randrange(1, 9)))
         text, best = "▁" + word, [(0.0, 0)]
@@ -178,11 +179,20 @@ def test_trie_counts_match_plain_forward_scores(spark):
             ways = [(best[end - 1][0] + size * trie.unknown, -best[end - 1][1] - size)]
             ways += [(best[a][0] + scores[text[a:end]], -best[a][1] - 1) for a in range(end) if text[a:end] in scores]
             best.append((max(ways)[0], -max(ways)[1]))
-        assert trie.count(word.encode()) == best[-1][1]
+        assert trie.count(word.encode()) == shallow.count(word.encode()) == best[-1][1]
     rows = {r["id"]: r for r in count_tokens(documents(spark, ODD), vocabulary_file("piece_bpe_32k.model")).collect()}
     assert rows[0]["n_tokens"] == rows[2]["n_tokens"] == 0 and rows[5]["n_words"] == 30_000
 
 
+def test_very_long_words_take_little_memory():
+    scores = {"a": -1.0, "ab": -1.5, "▁ab": -1.2}
+    trie = PieceTrie(scores)
+    tracemalloc.start()
+    assert trie.count(b"ab" * 200_000) == 200_000
+    assert tracemalloc.get_traced_memory()[1] < 5_000_000
+    tracemalloc.stop()
+
+
 def test_main_text_leaves_out_what_repeats_on_a_site(spark):
     page = ("<html><head><title>t</title></head><body><div>Our shop, open daily</div><article><h1>A &amp; b</h1>"
             "<p>Line\n one<br>two <b>bold<p>Next {0}<div class='comments'><p>I liked it</p></div></article>"
