@@ -6,6 +6,9 @@ requests covers the request's total quantity of that material.  A rejected reque
 nothing, so later requests may still fit - which is why a plain running sum (counting
 demand of rejected requests too) is wrong.
 
+A material whose whole demand fits its stock refuses nobody, so only the lines of the others, the
+scarce ones, take part in the search; the rest follow their request.
+
 The serial process is computed in rounds over the lines still open.  Every open line carries
 ``free``, the stock that earlier accepted requests leave it.  A request is rejected when it
 asks for more than ``free`` of any material, and accepted when all its lines fit even if every
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brickyard.operators.running import block_edges, exclusive_running_sums
-from brickyard.session import materialize_at
+from brickyard.session import materialize, materialize_at
 
 
 @dataclass
@@ -65,12 +68,21 @@ def allocate_stock(materials: DataFrame, lines: DataFrame) -> Allocation:
 
     Requests naming an unknown material or one with NULL stock are rejected up front.
     """
-    stock = materials.select(F.col("id").alias("material_id"), F.col("stock").cast("bigint").alias("free"))
-    missing = F.bool_or(F.col("free").isNull()).over(Window.partitionBy("seq"))
-    state, path = materialize_at(
+    demand = lines.groupBy("material_id").agg(F.sum("qty").alias("_asked"))
+    # Written first, so that the lines of a material in high demand can be split over tasks.
+    stock = materialize(
+        materials.select(F.col("id").alias("material_id"), F.col("stock").cast("bigint").alias("free"))
+        .join(demand, "material_id")
+        .select("material_id", "free", (F.col("_asked") > F.col("free")).alias("scarce")), "allocation-stock")
+    request = Window.partitionBy("seq")
+    first, path = materialize_at(
         lines.join(stock, "material_id", "left").select(
-            "seq", "material_id", "qty", "free", F.when(missing, F.lit(False)).alias("accepted")),
+            "seq", "material_id", "qty", "free", "scarce",
+            F.when(F.bool_or(F.col("free").isNull()).over(request), F.lit(False))
+            .when(~F.bool_or("scarce").over(request), F.lit(True)).alias("accepted")),
         "allocation")
+    open_lines = first.filter(F.col("accepted").isNull())
+    state = open_lines.filter("scarce").drop("scarce")
     paths, undecided = [path], F.count_if(F.col("accepted").isNull())
     edges = block_edges(state, "seq")
     left = state.agg(undecided).first()[0]
@@ -82,10 +94,12 @@ def allocate_stock(materials: DataFrame, lines: DataFrame) -> Allocation:
         before, left = left, state.agg(undecided).first()[0]
         if left == before:
             raise RuntimeError(f"stock allocation is stuck with {left} undecided lines")
-    # Every line is decided in one round only, and no later one writes it again.
+    # Every scarce line is decided in one round only, and no later one writes it again.
     decided = (lines.sparkSession.read.parquet(*paths).filter(F.col("accepted").isNotNull())
                .select("seq", "material_id", "qty", "accepted"))
     decisions = decided.groupBy("seq").agg(F.bool_and("accepted").alias("accepted"))
+    followers = open_lines.filter("not scarce").select("seq", "material_id", "qty")
+    decided = decided.unionByName(followers.join(decisions, "seq"))
     taken = (decided.filter(F.col("accepted"))
              .groupBy("material_id").agg(F.sum("qty").alias("_taken")))
     new_materials = (materials.join(taken, materials["id"] == taken["material_id"], "left")

@@ -23,69 +23,44 @@ from brickyard.functions.text import WHITE_SPACE, trim_ws
 ITEM_TYPE = "array<struct<id:bigint,name:string,qty:int,unit:string,price:decimal(20,6)>>"
 # Wider than the view and the columns, so that a price is rounded only once, where it is written.
 PRICE_TYPE = "decimal(38,18)"
+_RAW_ITEMS = "array<struct<id:variant,name:string,qty:variant,unit:string,price:variant>>"
 _INT_LITERAL = f"^{WHITE_SPACE}*[+-]?[0-9]+{WHITE_SPACE}*$"
 _NUM_LITERAL = (f"^{WHITE_SPACE}*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
                 f"{WHITE_SPACE}*$")
 _NUMERIC_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.try_variant_get(v, f"$.{name}", "variant")
+def _text(v: Column, name: str) -> Column:
+    """A field as text: a string as sent, any other value as its JSON; NULL when absent or null."""
+    return F.try_variant_get(v, f"$.{name}", "string")
 
 
-def _present(x: Column) -> Column:
-    return x.isNotNull() & ~F.is_variant_null(x)
-
-
-def _is_number(x: Column) -> Column:
+def _typed(x: Column) -> Column:
+    """A value with what decides how it is read, each worked out once: whether it is a JSON number,
+    and its text when it is a string."""
     kind = F.schema_of_variant(x)
-    return kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")
-
-
-def _is_string(x: Column) -> Column:
-    return F.schema_of_variant(x) == "STRING"
-
-
-def _text(x: Column) -> Column:
-    """The value as text when it is a JSON string or number; NULL otherwise."""
-    return F.when(_is_string(x) | _is_number(x), F.try_variant_get(x, "$", "string"))
-
-
-def _integral(x: Column) -> Column:
-    """Integer value of a JSON number (truncated toward zero) or integer-literal string."""
-    s = F.try_variant_get(x, "$", "string")
-    from_string = F.when(s.rlike(_INT_LITERAL), trim_ws(s).try_cast("bigint"))
-    return (F.when(_is_number(x), F.try_variant_get(x, "$", "bigint"))
-            .when(_is_string(x), from_string))
+    return F.struct(x.alias("value"), (kind.isin(*_NUMERIC_TYPES) | kind.startswith("DECIMAL")).alias("number"),
+                    F.when(kind == "STRING", F.try_variant_get(x, "$", "string")).alias("text"))
 
 
-def _price(x: Column) -> tuple[Column, Column]:
-    """(decimal value, double value) of a finite JSON number or numeric string."""
-    s = F.try_variant_get(x, "$", "string")
-    numeric_text = _is_string(x) & s.rlike(_NUM_LITERAL)
-    dec = (F.when(_is_number(x), F.try_variant_get(x, "$", PRICE_TYPE))
-           .when(numeric_text, trim_ws(s).try_cast(PRICE_TYPE)))
-    dbl = (F.when(_is_number(x), F.try_variant_get(x, "$", "double"))
-           .when(numeric_text, trim_ws(s).try_cast("double")))
-    finite = dbl.isNotNull() & (F.abs(dbl) < F.lit(float("inf")))
-    return dec, F.when(finite, dbl)
+def _read(x: Column, literal: str, kind: str) -> Column:
+    """A typed value as ``kind``, from a JSON number or a string that matches ``literal``."""
+    return (F.when(x["number"], F.try_variant_get(x["value"], "$", kind))
+            .when(x["text"].rlike(literal), trim_ws(x["text"]).try_cast(kind)))
 
 
-def _item(x: Column) -> Column:
-    idv, namev, qtyv, unitv, pricev = (_field(x, k) for k in ("id", "name", "qty", "unit",
-                                                               "price"))
-    item_id = _integral(idv)
-    qty = _integral(qtyv).try_cast("int")
-    name, unit = _text(namev), _text(unitv)
-    price, price_dbl = _price(pricev)
-    return F.struct(item_id.alias("id"), name.alias("name"), qty.alias("qty"),
-                    unit.alias("unit"), price.alias("price"), price_dbl.alias("price_dbl"))
+def _item(i: Column) -> Column:
+    price = _read(i["price"], _NUM_LITERAL, "double")
+    return F.struct(_read(i["id"], _INT_LITERAL, "bigint").alias("id"), i["name"].alias("name"),
+                    _read(i["qty"], _INT_LITERAL, "bigint").try_cast("int").alias("qty"),
+                    i["unit"].alias("unit"), _read(i["price"], _NUM_LITERAL, PRICE_TYPE).alias("price"),
+                    (F.abs(price) < F.lit(float("inf"))).alias("finite"), price.alias("price_dbl"))
 
 
 def _item_ok(i: Column) -> Column:
     """A typed item is well formed when every field decoded and qty is not negative."""
     return F.coalesce(i["id"].isNotNull() & i["name"].isNotNull() & i["qty"].isNotNull()
-                      & (i["qty"] >= 0) & i["unit"].isNotNull() & i["price_dbl"].isNotNull(),
+                      & (i["qty"] >= 0) & i["unit"].isNotNull() & i["finite"],
                       F.lit(False))
 
 
@@ -101,15 +76,16 @@ def decode_requests(requests: DataFrame) -> DataFrame:
     parsed = requests.select("seq", "received_at", v.alias("_v"))
     v = F.col("_v")
     is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    raw_items = F.try_variant_get(v, "$.items", "array<variant>")
+    raw_items = F.transform(F.try_variant_get(v, "$.items", _RAW_ITEMS), lambda i: F.struct(
+        i["name"].alias("name"), i["unit"].alias("unit"), *[_typed(i[k]).alias(k) for k in ("id", "qty", "price")]))
     typed = parsed.select(
         "seq", "received_at", is_object.alias("_obj"),
-        _text(_field(v, "name")).alias("name"),
-        _text(_field(v, "phone")).alias("phone"),
-        _text(_field(v, "address")).alias("address"),
-        _text(_field(v, "email")).alias("email"),
-        _text(_field(v, "notes")).alias("notes"),
-        _text(_field(v, "payment_method")).alias("payment_method"),
+        _text(v, "name").alias("name"),
+        _text(v, "phone").alias("phone"),
+        _text(v, "address").alias("address"),
+        _text(v, "email").alias("email"),
+        _text(v, "notes").alias("notes"),
+        _text(v, "payment_method").alias("payment_method"),
         F.try_variant_get(v, "$.lat", "double").alias("lat"),
         F.try_variant_get(v, "$.lng", "double").alias("lng"),
         F.try_variant_get(v, "$.lat", "decimal(38,18)").alias("lat_exact"),

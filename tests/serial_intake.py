@@ -21,9 +21,7 @@ def _is_num(x):
 def _text(x):
     if isinstance(x, str):
         return x
-    if _is_num(x):
-        return str(x)
-    return None
+    return str(x) if _is_num(x) else json.dumps(x, separators=(",", ":"))
 
 
 def _integral(x):

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from brickyard.operators import intake
+from brickyard.sources.requests import decode_requests, decoded_view
 from brickyard.sources.tables import SCHEMAS, read_log, read_table
 from tests import serial_intake
 
@@ -238,3 +239,28 @@ def test_prices_near_every_limit_stop_no_other_request(spark):
             if reason is None:
                 accepted.append([cents(price) for price, _ in exact])
     assert [lines[order] for order in sorted(lines)] == accepted
+
+
+def test_fields_of_another_json_type_are_read_as_text(spark):
+    # Made up for the test: no form sends these.
+    odd_item = {**_item(1, 1, "2000"), "unit": True}
+    bodies = [{**_order([_item(1, 1, "2000")]), "name": True}, {**_order([odd_item]), "address": ["a", 1]},
+              {**_order([_item(1, True, "2000")])}, _order(["brick"]), {**_order([_item(1, 1, "2000")]), "name": None}]
+    rows = decoded_view(decode_requests(_requests(spark, bodies))).orderBy("seq").collect()
+    assert [r["malformed"] for r in rows] == [False, False, True, True, True]
+    assert rows[0]["name"] == "true" and rows[1]["address"] == '["a",1]' and rows[1]["items"][0]["unit"] == "true"
+
+
+def test_totals_and_daily_outcomes_of_a_few_requests(spark):
+    bodies = [_order([_item(1, 2, "600.005")]), _order([_item(1, 1, "10")]), "{", _order([_item(9, 1, "5000")]),
+              _order([_item(1, 1, "1500")])]
+    requests = _requests(spark, bodies, start=dt.datetime(2026, 1, 1, 23, 59, 57))
+    totals = {r["seq"]: (r["items_count"], r["total"], r["meets_minimum"])
+              for r in intake.request_totals(intake.checked_requests(requests)).collect()}
+    assert totals == {1: (1, Decimal("1200.01"), True), 2: (1, Decimal(10), False), 4: (1, Decimal(5000), True),
+                      5: (1, Decimal(1500), True)}
+    outcomes = intake.place_orders(requests, _materials(spark, [(1, 9, 1)]), _empty(spark, "customers"), 0, 0).outcomes
+    daily = {(r["date"].day, r["outcome"]): (r["requests"], r["amount"]) for r in intake.outcomes_daily(outcomes).collect()}
+    assert daily == {(1, "accepted"): (1, Decimal("1200.01")), (1, "below_minimum"): (1, Decimal(10)),
+                     (1, "malformed"): (1, Decimal(0)), (2, "insufficient_stock"): (1, Decimal(5000)),
+                     (2, "accepted"): (1, Decimal(1500))}

@@ -1,11 +1,13 @@
+import datetime as dt
 import os
 
 import duckdb
 import pytest
 
 from brickyard.operators import order_events
+from brickyard.operators.order_events import callback_outcomes_daily
 from brickyard.sources.callbacks import parse_callbacks
-from brickyard.sources.tables import read_log, read_table
+from brickyard.sources.tables import SCHEMAS, read_log, read_table
 from tests import serial_events
 
 
@@ -53,3 +55,16 @@ def test_form_fields(spark):
     got = {r.seq: (r.value, r.action) for r in parse_callbacks(df).collect()}
     assert got == {1: ("1", "confirm"), 2: ("2", "cancel"), 3: ("7", "none"),
                    4: ("unknown", "note"), 5: ("no-answer", "note"), 6: ("", "none")}
+
+
+def test_callbacks_are_counted_by_day_and_value(spark):
+    day, night = dt.datetime(2026, 1, 1, 12), dt.datetime(2026, 1, 2)
+    rows = [(1, day, "keypress", "A", None, "Digits=+1", None, None), (2, day, "keypress", "A", None, "Digits=1", None, None),
+            (3, day, "keypress", None, None, "Digits=1", None, None), (4, day, "keypress", "a", None, None, None, None),
+            (5, night, "call_status", "A", None, "CallStatus=", None, None),
+            (6, night, "call_status", "B", None, "CallStatus=Busy", None, None),
+            (7, night, "status", None, 1, None, None, "delivered")]
+    got = callback_outcomes_daily(spark.createDataFrame(rows, SCHEMAS["order_events"])).collect()
+    assert {tuple(r) for r in got} == {
+        (day.date(), "keypress", "1", 3, 1), (day.date(), "keypress", "", 1, 1),
+        (night.date(), "call_status", "unknown", 1, 1), (night.date(), "call_status", "Busy", 1, 1)}
