@@ -122,7 +122,14 @@ def place_orders(requests: DataFrame, materials: DataFrame, customers: DataFrame
     requests accepted by earlier runs per arrival second, for order numbers.  A caller that
     passes only the customers it may touch gives the largest customer id so far as
     ``customer_base``."""
-    checked = materialize(checked_requests(requests), "intake-checked")
+    return place_checked(materialize(checked_requests(requests), "intake-checked"), materials, customers,
+                         orders, items, second_counts, customer_base)
+
+
+def place_checked(checked: DataFrame, materials: DataFrame, customers: DataFrame,
+                  orders: DataFrame | int, items: DataFrame | int,
+                  second_counts: DataFrame | None = None, customer_base: int | None = None) -> Intake:
+    """``place_orders`` for requests that went through ``checked_requests`` and were written."""
     allocation = allocate_stock(materials, candidate_lines(checked))
     decided = checked.join(allocation.decisions, "seq", "left")
     reason = F.coalesce(F.col("reason"), F.when(~F.col("accepted"), F.lit("insufficient_stock")))

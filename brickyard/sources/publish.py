@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from brickyard.session import new_run_dir
 from brickyard.sources.tables import DEFAULTS, write_table
 
 MARKER = "_PUBLISHED"
+WRITERS = 4  # tables of a version that are written at a time
 
 
 def _fs(spark: SparkSession, path: str):
@@ -45,18 +47,22 @@ def version_path(spark: SparkSession, root: str, version: str | int) -> str:
 
 def publish(spark: SparkSession, tables: dict[str, DataFrame], root: str,
             version: str | int) -> str:
-    """Write every table of one version, then mark the version complete.
+    """Write every table of one version, several at a time, then mark the version complete.
 
     The shop's tables are written under their declared schema, columns that are missing with their
     default; all others are written as they are."""
     base, complete = _find(spark, root, version)
     if complete:
         return base
-    for name, df in tables.items():
+
+    def write(name: str) -> None:
         if name in DEFAULTS:
-            write_table(df, f"{base}/{name}", name, F.localtimestamp(), mode="error")
+            write_table(tables[name], f"{base}/{name}", name, F.localtimestamp(), mode="error")
         else:
-            df.write.parquet(f"{base}/{name}")
+            tables[name].write.parquet(f"{base}/{name}")
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        list(pool.map(write, tables))
     fs, marker = _fs(spark, f"{base}/{MARKER}")
     fs.create(marker, False).close()
     return base

@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from brickyard.session import materialize_at
 from brickyard.sources import publish as pub
 
 StateTables = dict[str, DataFrame]
@@ -88,6 +89,10 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str
     published tables (None before the first batch) and the batch id, and returns the tables
     to publish; those named in ``state_names`` are handed to the next batch.  Tables named in
     ``changing`` hold changed rows by ``id`` and are folded from time to time.
+
+    A batch is written once and read back in the caller's session: each use of the batch itself would
+    look up the stream's state again, and the stream's own session plans without adaptive execution.
+    A batch of nothing but replays changes nothing, so it publishes no version.
     """
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != ROCKSDB_PROVIDER:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
@@ -97,13 +102,16 @@ def run_snapshot_stream(spark: SparkSession, source: str, schema: str, root: str
               .dropDuplicates(["seq"]))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        prev = previous_version(session, root, batch_id)
-        state = read_state(session, root, prev, state_names) if prev is not None else None
-        tables = step(batch, state, batch_id)
-        if batch_id % FOLD_EVERY == FOLD_EVERY - 1:
-            tables |= {name + _FOLDED: _fold(session, root, name, tables[name], batch_id) for name in changing}
-        pub.publish(session, tables, root, batch_id)
+        rows = spark.read.schema(schema).parquet(materialize_at(batch, "stream-batch")[1])
+        folding = batch_id % FOLD_EVERY == FOLD_EVERY - 1
+        if not folding and rows.isEmpty():
+            return
+        prev = previous_version(spark, root, batch_id)
+        state = read_state(spark, root, prev, state_names) if prev is not None else None
+        tables = step(rows, state, batch_id)
+        if folding:
+            tables |= {name + _FOLDED: _fold(spark, root, name, tables[name], batch_id) for name in changing}
+        pub.publish(spark, tables, root, batch_id)
 
     writer = (stream.writeStream.foreachBatch(handle)
               .option("checkpointLocation", f"{root}/_checkpoint"))

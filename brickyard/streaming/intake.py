@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from brickyard.operators import intake
 from brickyard.operators.catalog import largest_id
+from brickyard.session import materialize
 from brickyard.sources import publish as pub
-from brickyard.sources.requests import decode_requests
 from brickyard.sources.tables import SCHEMAS
 from brickyard.streaming.common import StateTables, changes, overlay, run_snapshot_stream
 
@@ -37,24 +37,26 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
                 "second_counts": spark.createDataFrame([], "second string, accepted bigint"),
             }
         order_base, item_base, customer_base = (int(v) for v in state["ids"].first())
-        phones = (batch.select(F.try_variant_get(F.try_parse_json("body"), "$.phone", "string")
-                               .alias("phone"))
-                  .filter(F.col("phone").isNotNull()).distinct())
-        touched = overlay(customers, changes(spark, root, "customer_changes", batch_id), phones)
-        named = (decode_requests(batch).select(F.explode("items").alias("i"))
+        checked = materialize(intake.checked_requests(batch), "intake-checked")
+        phones = checked.select("phone").filter(F.col("phone").isNotNull()).distinct()
+        touched = materialize(overlay(customers, changes(spark, root, "customer_changes", batch_id), phones),
+                              "stream-customers")
+        named = (checked.select(F.explode("items").alias("i"))
                  .select(F.col("i.id").alias("id")).filter(F.col("id").isNotNull()).distinct())
-        stock = overlay(materials, changes(spark, root, "material_changes", batch_id), named)
-        result = intake.place_orders(batch, stock, touched, order_base,
-                                     item_base, state["second_counts"], customer_base)
-        changed = result.customers.join(result.phone_ids.select("phone"), "phone",
-                                        "left_semi").select(*customers.columns)
+        stock = materialize(overlay(materials, changes(spark, root, "material_changes", batch_id), named),
+                            "stream-stock")
+        result = intake.place_checked(checked, stock, touched, order_base,
+                                      item_base, state["second_counts"], customer_base)
+        changed = materialize(result.customers.join(result.phone_ids.select("phone"), "phone",
+                                                    "left_semi").select(*customers.columns), "stream-changed")
         added = result.orders_added
+        items_added = materialize(result.items_added, "stream-items")
         counts = (state["second_counts"].unionByName(
             added.groupBy(F.substring("order_number", 4, 14).alias("second"))
             .agg(F.count(F.lit(1)).alias("accepted")))
             .groupBy("second").agg(F.sum("accepted").alias("accepted")))
         max_order = added.agg(F.max("id")).first()[0]
-        max_item = result.items_added.agg(F.max("id")).first()[0]
+        max_item = items_added.agg(F.max("id")).first()[0]
         max_customer = changed.agg(F.max("id")).first()[0]
         ids = spark.createDataFrame(
             [(int(max_order or order_base), int(max_item or item_base),
@@ -62,7 +64,7 @@ def intake_step(materials: DataFrame, customers: DataFrame, orders: DataFrame,
             "order_id bigint, item_id bigint, customer_id bigint")
         return {"material_changes": result.materials, "ids": ids, "second_counts": counts,
                 "customer_changes": changed, "orders_added": added,
-                "order_items_added": result.items_added, "rejects": result.rejects(),
+                "order_items_added": items_added, "rejects": result.rejects(),
                 "outcomes": result.outcomes}
 
     return step

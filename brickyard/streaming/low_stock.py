@@ -28,7 +28,8 @@ def low_stock_step(materials: DataFrame, root: str, threshold: int):
             materials.select(*STOCK), changes(batch.sparkSession, root, "material_changes", batch_id),
             lines.select(F.col("material_id").alias("id")).distinct()), "stream-stock")
         allocation = allocate_stock(stock, lines)
-        alerts = low_stock_crossings(stock, allocation.lines, threshold).join(
+        accepted = materialize(allocation.lines.filter("accepted"), "stream-accepted")
+        alerts = low_stock_crossings(stock, accepted, threshold).join(
             checked.select("seq", "received_at"), "seq")
         return {"alerts": alerts, "material_changes": allocation.materials}
     return step

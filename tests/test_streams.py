@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from brickyard.operators.catalog import maintain_catalog
 from brickyard.operators.intake import place_orders
 from brickyard.operators.order_events import apply_order_events
+from brickyard.sources import publish as pub
 from brickyard.sources.tables import SCHEMAS, read_log, read_table
 from brickyard.streaming.catalog import run_catalog_stream
 from brickyard.streaming.catalog import current_materials
@@ -142,3 +143,18 @@ def test_intake_and_alert_streams_equal_the_batch_job_for_any_cut(spark, sf0001,
     run_low_stock_stream(spark, source, root, tables[0], threshold)     # restart with nothing new
     got = published_alerts(spark, root).collect()
     assert {r.material_id: tuple(r)[1:] for r in got} == alerts and len(got) == len(alerts) > 0
+
+
+def test_a_batch_is_planned_adaptively_and_replays_alone_publish_nothing(spark):
+    source, root = _scratch(), _scratch()
+    seen = []
+
+    def step(batch, state, batch_id):
+        seen.append((batch.sparkSession.conf.get("spark.sql.adaptive.enabled"), batch.count()))
+        return {"rows": batch}
+
+    for _ in range(2):
+        spark.range(5).select(F.col("id").alias("seq")).coalesce(1).write.mode("append").parquet(source)
+    common.run_snapshot_stream(spark, source, "seq BIGINT", root, [], step)
+    assert seen == [("true", 5)]
+    assert pub.published_versions(spark, root) == ["0"]
