@@ -103,6 +103,12 @@ def seeking_side(seeks: Column) -> Column:
     return F.when(seeks, F.lit(0)).otherwise(F.pmod(F.xxhash64("id"), F.lit(1024)).cast("int") + 1)
 
 
+def sought_side() -> Column:
+    """The 0 that seeking rows look for.  It is computed for each row: Spark takes a constant out of the
+    join keys, and all rows without a key would meet in one task after all."""
+    return F.pmod(F.xxhash64("id"), F.lit(1)).cast("int").alias("_side")
+
+
 def merge_duplicates(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(persons, orders with the ids of persons).
 
@@ -123,8 +129,8 @@ def merge_duplicates(customers: DataFrame, orders: DataFrame) -> tuple[DataFrame
             F.array_sort(F.collect_list("id")).alias("_ids"))
         .select("_first.*", "_last.*", "_dial", F.slice("_ids", F.lit(2), F.size("_ids")).alias("merged_ids")), "persons")
     every_id = F.explode(F.concat(F.array("id"), "merged_ids"))
-    by_id = persons.select(F.col("id").alias("_person"), every_id.alias("_customer"), F.lit(0).alias("_side"))
-    by_dial = persons.filter("_dial is not null").select(F.col("id").alias("_owner"), "_dial", F.lit(0).alias("_side"))
+    by_id = persons.select(F.col("id").alias("_person"), every_id.alias("_customer"), sought_side())
+    by_dial = persons.filter("_dial is not null").select(F.col("id").alias("_owner"), "_dial", sought_side())
 
     has_customer = F.col("customer_id").isNotNull()
     known = (orders.withColumn("_customer", F.col("customer_id")).withColumn("_side", seeking_side(has_customer))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyard.functions.phones import shared_dial
-from brickyard.operators.customers import merge_duplicates, seeking_side
+from brickyard.operators.customers import merge_duplicates, seeking_side, sought_side
 from brickyard.session import materialize
 
 #: What an order says about its customer.
@@ -31,10 +31,9 @@ def erase_inactive(customers: DataFrame, orders: DataFrame, edits: DataFrame, lo
     figures, with all that is personal set to NULL.  A replayed log row counts once."""
     persons, routed = merge_duplicates(customers, orders)
     every_id = F.explode(F.concat(F.array("id"), "merged_ids"))
-    side = F.lit(0).alias("_side")
     of_customer = materialize(persons.select(F.col("id").alias("person"), every_id.alias("customer_id")), "erasure-ids")
     of_dial = persons.select(F.col("id").alias("person"), shared_dial("phone").alias("_dial")).filter("_dial is not null")
-    known = persons.select(F.col("id").alias("person"), F.col("id").alias("customer_id"), side)
+    known = persons.select(F.col("id").alias("person"), F.col("id").alias("customer_id"), sought_side())
 
     def of(table: str, key: str, at: str, rows: DataFrame) -> DataFrame:
         return rows.select(F.lit(table).alias("table_name"), F.col(key).alias("id"), F.col(at).alias("_at"), "person")

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from brickyard.operators.customers import merge_duplicates
 from brickyard.sources.tables import SCHEMAS
 
@@ -29,3 +31,21 @@ def test_spellings_of_one_number_become_one_person(spark):
     again, unmoved = merge_duplicates(persons.drop("merged_ids"), routed)
     assert sorted(map(tuple, again.drop("merged_ids").collect())) == sorted(map(tuple, persons.drop("merged_ids").collect()))
     assert all(not r.merged_ids for r in again.collect()) and unmoved.exceptAll(routed).isEmpty()
+
+
+def test_orders_that_seek_nobody_do_not_meet_in_one_task(spark):
+    # Made-up customer and orders for the test.
+    customers = spark.createDataFrame([(1, "Name", "9876543210", "", None, None, None, T[1])], SCHEMAS["customers"])
+    orders = spark.createDataFrame([(i, f"O{i}", 1, "Name", "9876543210", *[None] * 5, "pending", "", T[0], None)
+                                    for i in range(4000)], SCHEMAS["shop_orders"])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        routed = merge_duplicates(customers, orders)[1]
+        per_task = [r[1] for r in routed.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(per_task) == 4000 and max(per_task) < 2000
