@@ -31,8 +31,10 @@ def order_documents(orders: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def export_orders_json(orders: DataFrame, items: DataFrame, path: str) -> None:
-    """Write one JSON document per line into ``path``, a folder that must not exist yet."""
-    order_documents(orders, items).select(F.col("json").alias("value")).write.text(path)
+    """Write one JSON document per line into ``path``, a folder that must not exist yet.
+
+    The files are compressed: the column names, repeated in every document, are most of the text."""
+    order_documents(orders, items).select(F.col("json").alias("value")).write.text(path, compression="gzip")
 
 
 def read_exported(spark: SparkSession, path: str) -> DataFrame:

@@ -5,6 +5,7 @@ import tempfile
 import duckdb
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from brickyard.sources import export
 from brickyard.sources.tables import read_table
@@ -17,6 +18,9 @@ def test_export_round_trip(spark, sf0001):
     export.export_orders_json(orders, items, path)
     with pytest.raises(AnalysisException):
         export.export_orders_json(orders, items, path)  # never replaces what a folder holds
+    stored = sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path))
+    texts = export.read_exported(spark, path).agg(F.sum(F.octet_length("json"))).first()[0]
+    assert stored < texts / 2
     back = {r.id: json.loads(r.json) for r in export.read_exported(spark, path).collect()}
     con = duckdb.connect()
     n_orders, n_lines = con.execute(
