@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 # Settings every job relies on: UTC wall clock for TIMESTAMP_NTZ arithmetic, adaptive
 # execution for partition coalescing and skew splitting, and JSON objects with a repeated
 # key read (last value wins) instead of rejected.  Shuffles start from many partitions, which Spark
-# then merges up to the advisory size, so that a task gets no more rows as
+# then merges up to the advisory size, and files are read in pieces, so that a task gets no more rows as
 # tables grow; hashed and sorted rows take up to 50 times their stored size in memory.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,6 +17,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1024",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.files.maxPartitionBytes": "16m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
