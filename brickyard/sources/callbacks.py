@@ -17,33 +17,29 @@ def _decode(part: Column) -> Column:
     return F.coalesce(F.try_url_decode(part), part)
 
 
-def form_field(encoded: Column, key: str) -> tuple[Column, Column]:
-    """(present, value) of ``key`` in '&'-separated key=value text.  A pair without '='
+def form_field(encoded: Column, key: Column) -> Column:
+    """Value of ``key`` in '&'-separated key=value text, NULL when absent.  A pair without '='
     has an empty value, the first of repeated keys wins, NULL text has no pairs."""
     pairs = F.transform(F.split(encoded, "&", -1), lambda p: F.struct(
         _decode(F.when(F.instr(p, "=") > 0, F.substring_index(p, "=", 1)).otherwise(p))
         .alias("k"),
-        _decode(F.when(F.instr(p, "=") > 0,
-                       F.substring(p, F.instr(p, "=") + 1, F.lit(1 << 30)))
-                .otherwise(F.lit(""))).alias("v")))
-    hits = F.filter(pairs, lambda x: x["k"] == F.lit(key))
-    present = F.coalesce(F.size(hits) > 0, F.lit(False))
-    return present, F.try_element_at(hits, F.lit(1))["v"]
+        F.when(F.instr(p, "=") > 0, F.substring(p, F.instr(p, "=") + 1, F.lit(1 << 30)))
+        .otherwise(F.lit("")).alias("v")))
+    hits = F.filter(pairs, lambda x: x["k"] == key)
+    return F.try_element_at(F.transform(hits, lambda x: _decode(x["v"])), F.lit(1))
 
 
 def callback_value(kind: Column, form_body: Column, query_string: Column) -> Column:
     """Digits (keypress) or CallStatus (call_status): from the form body when present and
     non-empty, else from the query string when present, else empty.  A keypress value is
     trimmed; an empty call status reads 'unknown'."""
-    def pick(key: str) -> Column:
-        in_form, form_value = form_field(form_body, key)
-        in_query, query_value = form_field(query_string, key)
-        return (F.when(in_form & (form_value != ""), form_value)
-                .when(in_query, query_value).otherwise(F.lit("")))
-    digits = trim_ws(pick("Digits"))
-    status = pick("CallStatus")
-    status = F.when(status == "", F.lit("unknown")).otherwise(status)
-    return F.when(kind == "keypress", digits).when(kind == "call_status", status)
+    key = F.lit(None).cast("string")
+    for of_kind, field in FIELD_OF_KIND.items():
+        key = F.when(kind == of_kind, F.lit(field)).otherwise(key)
+    filled = F.filter(F.array(form_field(form_body, key), form_field(query_string, key)), lambda v: v != "")
+    sent = F.try_element_at(filled, F.lit(1))
+    return (F.when(kind == "keypress", trim_ws(F.coalesce(sent, F.lit(""))))
+            .when(kind == "call_status", F.coalesce(sent, F.lit("unknown"))))
 
 
 def callback_action(kind: Column, value: Column) -> Column:
@@ -55,8 +51,11 @@ def callback_action(kind: Column, value: Column) -> Column:
 
 def parse_callbacks(events: DataFrame) -> DataFrame:
     """One row per keypress or call-status event: seq, kind, order_number, value, action
-    (plus ts for downstream jobs)."""
+    (plus ts for downstream jobs).
+
+    The value is exploded from an array of one, so that it is decoded once however often a job uses
+    it: Spark copies a plain expression into every filter and column that names it."""
     calls = events.filter(F.col("kind").isin(*CALLBACK_KINDS))
     value = callback_value(F.col("kind"), F.col("form_body"), F.col("query_string"))
-    with_value = calls.select("seq", "ts", "kind", "order_number", value.alias("value"))
+    with_value = calls.select("seq", "ts", "kind", "order_number", F.explode(F.array(value)).alias("value"))
     return with_value.withColumn("action", callback_action(F.col("kind"), F.col("value")))

@@ -57,6 +57,13 @@ def test_form_fields(spark):
                    4: ("unknown", "note"), 5: ("no-answer", "note"), 6: ("", "none")}
 
 
+def test_a_callback_is_decoded_once(spark, capsys):
+    events = spark.createDataFrame([(1, None, "keypress", "A", None, "Digits=1", None, None)], SCHEMAS["order_events"])
+    parse_callbacks(events).filter("action != 'none'").explain()
+    steps = [step for step in capsys.readouterr().out.splitlines() if "split(" in step]
+    assert len(steps) == 1 and "Generate" in steps[0]
+
+
 def test_callbacks_are_counted_by_day_and_value(spark):
     day, night = dt.datetime(2026, 1, 1, 12), dt.datetime(2026, 1, 2)
     rows = [(1, day, "keypress", "A", None, "Digits=+1", None, None), (2, day, "keypress", "A", None, "Digits=1", None, None),
